@@ -1,0 +1,103 @@
+"""DuckDB statements that state what some queries return, used as their tests.
+
+Each statement runs over the input tables registered as views under their own
+names.  They are written for clarity, not speed; the Spark plans are the
+product.  Shared steps are kept as common-table-expression prefixes.
+"""
+
+# Distinct rich-topic records decoded with defaults (t in epoch milliseconds).
+DECODED_RICH_READINGS = r"""
+src AS (SELECT DISTINCT seq, payload FROM rich_messages),
+obj AS (
+  SELECT seq, CAST(payload AS JSON) AS j FROM src
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND NOT regexp_matches(payload, ',\s*[}\]]')
+),
+typed AS (
+  SELECT seq, j,
+         json_type(j, '$.n') AS nk, json_type(j, '$.t') AS tk, json_type(j, '$.v') AS vk,
+         json_type(j, '$.c') AS ck, json_type(j, '$.r') AS rk
+  FROM obj
+),
+rich AS (
+  SELECT seq,
+         j->>'$.n' AS sensor_id,
+         make_timestamp(TRY_CAST(j->>'$.t' AS BIGINT) * 1000) AS ts,
+         CAST(j->>'$.v' AS DOUBLE) AS raw_value,
+         coalesce(j->>'$.g', 'UNKNOWN') AS location,
+         coalesce(j->>'$.ty', 'UNKNOWN') AS type,
+         coalesce(j->>'$.u', 'UNKNOWN') AS unit,
+         CASE WHEN ck IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(j->>'$.c' AS DOUBLE) ELSE -99.0 END AS con_value,
+         coalesce(CASE WHEN rk IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.r' AS BIGINT)
+                       WHEN rk = 'VARCHAR' AND regexp_full_match(j->>'$.r', '[+-]?[0-9]+') THEN TRY_CAST(j->>'$.r' AS BIGINT)
+                  END, 999) AS grid_cell
+  FROM typed
+  WHERE nk IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') AND tk IN ('BIGINT', 'UBIGINT') AND TRY_CAST(j->>'$.t' AS BIGINT) IS NOT NULL AND vk IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+)
+"""
+
+# Moving average per (grid_cell, type) as a recursive fold in (ts, seq) order.
+AVERAGED_RICH_READINGS = DECODED_RICH_READINGS + r""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY grid_cell, type ORDER BY ts, seq) AS rn FROM rich
+),
+fold AS (
+  SELECT grid_cell, type, rn, raw_value AS average FROM ranked WHERE rn = 1
+  UNION ALL
+  SELECT r.grid_cell, r.type, r.rn, f.average + (r.raw_value - f.average) * 0.1
+  FROM fold f JOIN ranked r ON r.grid_cell = f.grid_cell AND r.type = f.type AND r.rn = f.rn + 1
+),
+averaged AS (
+  SELECT r.seq, r.sensor_id, r.ts, r.grid_cell, r.type, r.raw_value, f.average
+  FROM ranked r JOIN fold f USING (grid_cell, type, rn)
+)
+"""
+
+NEIGHBORHOOD_EWMA = "WITH RECURSIVE " + AVERAGED_RICH_READINGS + """
+SELECT seq, sensor_id, ts, grid_cell, type, raw_value, average FROM averaged
+"""
+
+DEVIATING_READINGS = "WITH RECURSIVE " + AVERAGED_RICH_READINGS + """
+SELECT *, abs(raw_value - average) AS deviation FROM averaged WHERE abs(raw_value - average) > 10
+"""
+
+_PAIRS = AVERAGED_RICH_READINGS + """,
+deviating AS (SELECT *, abs(raw_value - average) AS deviation FROM averaged WHERE abs(raw_value - average) > 10),
+paired AS (
+  SELECT *, lead(seq) OVER w AS second_seq, lead(ts) OVER w AS second_ts, lead(deviation) OVER w AS second_deviation
+  FROM deviating WINDOW w AS (PARTITION BY sensor_id ORDER BY ts, seq)
+),
+pairs AS (
+  SELECT * FROM paired WHERE second_seq IS NOT NULL AND second_ts < ts + INTERVAL 15 MINUTE
+)
+"""
+
+DEVIATION_PAIRS = "WITH RECURSIVE " + _PAIRS + """
+SELECT sensor_id, seq AS first_seq, ts AS first_ts, deviation AS first_deviation,
+       second_seq, second_ts, second_deviation, second_deviation > deviation AS rising
+FROM pairs
+"""
+
+NEIGHBOR_JOB = "WITH RECURSIVE " + _PAIRS + """
+SELECT seq, sensor_id, ts, raw_value AS value, average - 10 AS lower, average + 10 AS upper
+FROM pairs WHERE second_deviation > deviation
+"""
+
+ALERTS_WITHOUT_POOLED_CELL = NEIGHBOR_JOB.replace(
+    "FROM src)", "FROM src)").replace(
+    "SELECT *, row_number() OVER (PARTITION BY grid_cell, type ORDER BY ts, seq) AS rn FROM rich",
+    "SELECT *, row_number() OVER (PARTITION BY grid_cell, type ORDER BY ts, seq) AS rn FROM rich WHERE grid_cell <> 999")
+
+SENSOR_ALERT_SUMMARY = "WITH RECURSIVE " + _PAIRS + """,
+alerts AS (SELECT seq, sensor_id, ts FROM pairs WHERE second_deviation > deviation),
+r AS (SELECT sensor_id, count(*) AS readings FROM averaged GROUP BY sensor_id),
+d AS (SELECT sensor_id, count(*) AS deviations, max(deviation) AS max_deviation FROM deviating GROUP BY sensor_id),
+a AS (SELECT sensor_id, count(*) AS alerts, min(ts) AS first_alert, max(ts) AS last_alert FROM alerts GROUP BY sensor_id)
+SELECT r.sensor_id, r.readings, coalesce(d.deviations, 0) AS deviations, coalesce(a.alerts, 0) AS alerts,
+       a.first_alert, a.last_alert, d.max_deviation
+FROM r LEFT JOIN d USING (sensor_id) LEFT JOIN a USING (sensor_id)
+"""
+
+DECODE_READINGS = "WITH " + DECODED_RICH_READINGS + """
+SELECT seq, sensor_id, ts, raw_value, location, type, unit, con_value, grid_cell FROM rich
+"""
