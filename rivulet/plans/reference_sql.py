@@ -101,3 +101,265 @@ FROM r LEFT JOIN d USING (sensor_id) LEFT JOIN a USING (sensor_id)
 DECODE_READINGS = "WITH " + DECODED_RICH_READINGS + """
 SELECT seq, sensor_id, ts, raw_value, location, type, unit, con_value, grid_cell FROM rich
 """
+
+# ------------------------------------------------------------------ device packets
+
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+PACKET_OUTCOMES = r"""
+psrc AS (SELECT DISTINCT seq, payload FROM raw_packets),
+pobj AS (
+  SELECT seq, payload,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' AND NOT regexp_matches(payload, ',\s*[}\]]')
+              THEN CAST(payload AS JSON) END AS j
+  FROM psrc
+),
+pfmt AS (
+  SELECT seq, payload, j,
+         CASE WHEN j IS NULL THEN 'invalid'
+              WHEN json_type(j, '$.n') IS NOT NULL THEN 'senml'
+              WHEN json_type(j, '$.externalDeviceId') IS NOT NULL THEN 'atlas'
+              WHEN json_type(j, '$.hardware_serial') IS NOT NULL THEN 'ttn'
+              ELSE 'unknown' END AS format
+  FROM pobj
+),
+senml AS (
+  SELECT seq, payload, format,
+         CASE WHEN json_type(j, '$.n') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN lower(j->>'$.n') END AS sensor_id,
+         CASE WHEN json_type(j, '$.t') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(j->>'$.t' AS BIGINT) BETWEEN -62135596800 AND 253402300799
+              THEN make_timestamp(TRY_CAST(j->>'$.t' AS BIGINT) * 1000000) END AS ts,
+         CASE WHEN json_type(j, '$.v') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(j->>'$.v' AS DOUBLE)
+              WHEN json_type(j, '$.v') = 'VARCHAR' AND regexp_full_match(trim(j->>'$.v'), '""" + _NUMBER + r"""')
+              THEN TRY_CAST(trim(j->>'$.v') AS DOUBLE) END AS raw_value
+  FROM pfmt WHERE format = 'senml'
+),
+multi AS (
+  SELECT seq, payload, format,
+         CASE WHEN format = 'atlas' THEN j->'$.externalDeviceId' ELSE j->'$.hardware_serial' END AS dev,
+         j->'$.timestamp' AS stamp,
+         CASE WHEN format = 'atlas' THEN j->'$.decoded' ELSE j->'$.payload_fields' END AS chans
+  FROM pfmt WHERE format IN ('atlas', 'ttn')
+),
+multi_typed AS (
+  SELECT seq, payload, format, chans,
+         CASE WHEN json_type(dev) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN lower(dev->>'$') END AS device,
+         CASE WHEN json_type(stamp) = 'VARCHAR' AND regexp_full_match(stamp->>'$', '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
+              THEN TRY_CAST(left(stamp->>'$', 23) AS TIMESTAMP) END AS ts,
+         json_type(chans) = 'OBJECT' AS chans_ok
+  FROM multi
+),
+channels AS (
+  SELECT seq, payload, format, device, ts, key AS channel, chans->('$."' || key || '"') AS val
+  FROM (SELECT *, unnest(json_keys(chans)) AS key FROM multi_typed
+        WHERE device IS NOT NULL AND ts IS NOT NULL AND chans_ok)
+  WHERE NOT (format = 'atlas' AND key = 'Interrupt_status')
+),
+outcomes AS (
+  SELECT seq, payload, format, sensor_id, ts, raw_value, NULL AS channel,
+         CASE WHEN sensor_id IS NULL OR ts IS NULL OR raw_value IS NULL THEN 'bad_packet' END AS reason
+  FROM senml
+  UNION ALL
+  SELECT seq, payload, format, NULL, NULL, NULL, NULL, 'bad_packet'
+  FROM multi_typed WHERE device IS NULL OR ts IS NULL OR NOT coalesce(chans_ok, false)
+  UNION ALL
+  SELECT seq, payload, format, device || '-' || channel, ts,
+         CASE WHEN json_type(val) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(val->>'$' AS DOUBLE) END,
+         channel,
+         CASE WHEN json_type(val) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN NULL ELSE 'bad_channel' END
+  FROM channels
+  UNION ALL
+  SELECT seq, payload, format, NULL, NULL, NULL, NULL,
+         CASE WHEN format = 'invalid' THEN 'not_json_object' ELSE 'unknown_format' END
+  FROM pfmt WHERE format IN ('invalid', 'unknown')
+),
+packet_readings AS (
+  SELECT DISTINCT seq, sensor_id, ts, raw_value, format FROM outcomes WHERE reason IS NULL
+)
+"""
+
+VALID_JSON_OBJECTS = "WITH " + PACKET_OUTCOMES + "SELECT seq, payload FROM pfmt WHERE format <> 'invalid'"
+DETECT_PACKET_FORMAT = "WITH " + PACKET_OUTCOMES + "SELECT seq, format FROM pfmt"
+PARSE_SENML = "WITH " + PACKET_OUTCOMES + "SELECT seq, sensor_id, ts, raw_value FROM packet_readings WHERE format = 'senml'"
+PARSE_ATLAS = "WITH " + PACKET_OUTCOMES + "SELECT seq, sensor_id, ts, raw_value FROM packet_readings WHERE format = 'atlas'"
+PARSE_TTN = "WITH " + PACKET_OUTCOMES + "SELECT seq, sensor_id, ts, raw_value FROM packet_readings WHERE format = 'ttn'"
+PARSE_PACKETS = "WITH " + PACKET_OUTCOMES + "SELECT seq, sensor_id, ts, raw_value, format FROM packet_readings"
+REJECTED_PACKETS = "WITH " + PACKET_OUTCOMES + """
+SELECT DISTINCT seq, reason, CASE WHEN reason = 'bad_channel' THEN channel END AS channel, payload
+FROM outcomes WHERE reason IS NOT NULL
+"""
+
+# ------------------------------------------------------------------ updates and alerts
+
+DECODED_UPDATES = r"""
+usrc AS (SELECT DISTINCT seq, payload FROM update_messages),
+uobj AS (
+  SELECT seq, CAST(payload AS JSON) AS j FROM usrc
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND NOT regexp_matches(payload, ',\s*[}\]]')
+),
+updates AS (
+  SELECT seq, j->>'$.n' AS sensor_id, make_timestamp(TRY_CAST(j->>'$.t' AS BIGINT) * 1000000) AS ts,
+         j->>'$.p' AS parameter, j->>'$.v' AS value
+  FROM uobj
+  WHERE json_type(j, '$.n') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+    AND json_type(j, '$.t') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(j->>'$.t' AS BIGINT) BETWEEN -62135596800 AND 253402300799
+    AND json_type(j, '$.p') = 'VARCHAR' AND json_type(j, '$.v') = 'VARCHAR'
+)
+"""
+
+DECODE_UPDATES = "WITH " + DECODED_UPDATES + "SELECT seq, sensor_id, ts, parameter, value FROM updates"
+
+DECODED_ALERTS = r"""
+asrc AS (SELECT DISTINCT seq, regexp_replace(payload, ',(\s*)\}(\s*)$', '\1}\2') AS payload FROM alert_messages),
+aobj AS (
+  SELECT seq, CAST(payload AS JSON) AS j FROM asrc
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND NOT regexp_matches(payload, ',\s*[}\]]')
+),
+alerts AS (
+  SELECT seq, j->>'$.n' AS sensor_id, make_timestamp(TRY_CAST(j->>'$.t' AS BIGINT) * 1000) AS ts,
+         CAST(j->>'$.v' AS DOUBLE) AS value, CAST(j->>'$.min' AS DOUBLE) AS lower, CAST(j->>'$.max' AS DOUBLE) AS upper
+  FROM aobj
+  WHERE json_type(j, '$.n') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+    AND json_type(j, '$.t') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(j->>'$.t' AS BIGINT) IS NOT NULL
+    AND json_type(j, '$.v') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    AND json_type(j, '$.min') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    AND json_type(j, '$.max') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+)
+"""
+
+DECODE_ALERTS = "WITH " + DECODED_ALERTS + "SELECT seq, sensor_id, ts, value, lower, upper FROM alerts"
+
+ALERT_SEVERITY = "WITH " + DECODED_ALERTS + """
+SELECT seq, sensor_id, ts,
+       CASE WHEN upper = lower THEN NULL
+            WHEN value < lower THEN (lower - value) / (upper - lower)
+            ELSE (value - upper) / (upper - lower) END AS severity
+FROM alerts
+"""
+
+CONSTANT_ENRICH = "WITH " + DECODED_RICH_READINGS + """
+SELECT seq, sensor_id, ts, raw_value, 'HERE' AS location, 'WGS_DEV' AS type, unit, raw_value AS con_value, grid_cell FROM rich
+"""
+
+# ------------------------------------------------------------------ enrichment
+
+_ATTRS = ["geolocation", "cell", "type", "unit", "conversion"]
+
+
+def _asof_select(source: str) -> str:
+    """Readings joined as-of to the newest (ts, then priority) value of each attribute strictly before them."""
+    joins, cols = [], []
+    for i, name in enumerate(_ATTRS):
+        joins.append(f"ASOF LEFT JOIN (SELECT * FROM {source} WHERE parameter = '{name}') a{i} "
+                     f"ON r.sensor_id = a{i}.sensor_id AND r.ts > a{i}.ts")
+        cols.append(f"a{i}.value AS {name}")
+    return "SELECT r.seq, r.sensor_id, r.ts, r.raw_value, " + ", ".join(cols) + " FROM packet_readings r " + " ".join(joins)
+
+
+ASOF_VALUES = PACKET_OUTCOMES + "," + DECODED_UPDATES + """,
+latest_updates AS (
+  SELECT sensor_id, parameter, ts, arg_max(value, seq) AS value FROM updates GROUP BY ALL
+),
+with_values AS (""" + _asof_select("latest_updates") + ")\n"
+
+ASOF_ATTRIBUTES = "WITH " + ASOF_VALUES + """
+SELECT seq, sensor_id, ts, geolocation, cell, type, unit, conversion FROM with_values
+"""
+
+SEED_ATTRIBUTES = "WITH " + PACKET_OUTCOMES + "," + DECODED_UPDATES + r""",
+seeds AS (
+  SELECT sensor_id, parameter,
+         regexp_extract(value, '^([\s\S]*)@([+-]?[0-9]+)$', 1) AS value,
+         make_timestamp(TRY_CAST(regexp_extract(value, '^([\s\S]*)@([+-]?[0-9]+)$', 2) AS BIGINT) * 1000) AS ts
+  FROM initial_attributes
+  WHERE regexp_full_match(value, '[\s\S]*@[+-]?[0-9]+')
+),
+merged AS (
+  SELECT sensor_id, parameter, ts, value, 0 AS priority, seq FROM updates
+  UNION ALL
+  SELECT sensor_id, parameter, ts, value, 1, 0 FROM seeds WHERE sensor_id IS NOT NULL
+),
+latest_updates AS (
+  SELECT sensor_id, parameter, ts, arg_max(value, (priority, seq)) AS value FROM merged GROUP BY ALL
+),
+asof_values AS (""" + _asof_select("latest_updates") + """),
+global_seeds AS (SELECT parameter, value, ts FROM seeds WHERE sensor_id IS NULL)
+SELECT seq, sensor_id, asof_values.ts,
+""" + ",\n".join(
+    f"       coalesce(asof_values.{n}, (SELECT g.value FROM global_seeds g WHERE g.parameter = '{n}' AND g.ts < asof_values.ts)) AS {n}"
+    for n in _ATTRS) + """
+FROM asof_values
+"""
+
+ATTRIBUTE_VERSIONS = "WITH " + DECODED_UPDATES + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, parameter ORDER BY seq DESC) AS rk FROM updates)
+SELECT sensor_id, parameter,
+       max(ts) FILTER (WHERE rk = 1) AS current_ts, max(value) FILTER (WHERE rk = 1) AS current_value,
+       max(ts) FILTER (WHERE rk = 2) AS previous_ts, max(value) FILTER (WHERE rk = 2) AS previous_value
+FROM ranked WHERE rk <= 2 GROUP BY sensor_id, parameter
+"""
+
+ASOF_TWO_VERSION = "WITH " + PACKET_OUTCOMES + "," + ATTRIBUTE_VERSIONS.replace("WITH ", "", 1).replace(
+    "SELECT sensor_id, parameter,\n       max(ts)", ",\nattr_versions AS (SELECT sensor_id, parameter,\n       max(ts)").replace(
+    "GROUP BY sensor_id, parameter\n", "GROUP BY sensor_id, parameter)\n") + "SELECT r.seq, r.sensor_id, r.ts, " + ", ".join(
+    f"CASE WHEN v{i}.current_ts < r.ts THEN v{i}.current_value WHEN v{i}.previous_ts < r.ts THEN v{i}.previous_value "
+    f"ELSE v{i}.current_value END AS {n}" for i, n in enumerate(_ATTRS)) + " FROM packet_readings r " + " ".join(
+    f"LEFT JOIN attr_versions v{i} ON v{i}.sensor_id = r.sensor_id AND v{i}.parameter = '{n}'" for i, n in enumerate(_ATTRS))
+
+MERGE_TIMELINE = "WITH " + PACKET_OUTCOMES + "," + DECODED_UPDATES + """
+SELECT 'reading' AS side, seq, sensor_id, ts, raw_value, NULL::VARCHAR AS parameter, NULL::VARCHAR AS value FROM packet_readings
+UNION ALL
+SELECT 'update', seq, sensor_id, ts, NULL::DOUBLE, parameter, value FROM updates
+"""
+
+_KNOT = r"\(\s*(" + r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?" + r")\s*,\s*(" + \
+    r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?" + r")\s*\)"
+
+CALIBRATED = ASOF_VALUES + r""",
+knotted AS (
+  SELECT *, list_transform(regexp_extract_all(conversion, '""" + _KNOT + r"""', 1), lambda x: CAST(x AS DOUBLE)) AS xs,
+            list_transform(regexp_extract_all(conversion, '""" + _KNOT + r"""', 2), lambda y: CAST(y AS DOUBLE)) AS ys
+  FROM with_values
+),
+checked AS (
+  SELECT *, coalesce(len(xs) >= 2 AND len(list_filter(range(2, len(xs) + 1), lambda i: xs[i] <= xs[i - 1])) = 0, false) AS valid,
+         least(greatest(len(list_filter(xs, lambda x: x <= raw_value)), 1), len(xs) - 1) AS i
+  FROM knotted
+),
+calibrated AS (
+  SELECT *, CASE WHEN conversion IS NOT NULL AND valid AND raw_value >= xs[1] AND raw_value <= xs[len(xs)]
+                 THEN ys[i] + (ys[i + 1] - ys[i]) / (xs[i + 1] - xs[i]) * (raw_value - xs[i]) ELSE -99.0 END AS con_value
+  FROM checked
+)
+"""
+
+CALIBRATED_VALUES = "WITH " + CALIBRATED + """
+SELECT seq, sensor_id, ts, raw_value, conversion AS curve, con_value FROM calibrated
+"""
+
+APPLY_ATTRIBUTES = "WITH " + CALIBRATED + """
+SELECT seq, sensor_id, ts, raw_value, coalesce(geolocation, 'UNKNOWN') AS location, coalesce(type, 'UNKNOWN') AS type,
+       coalesce(unit, 'UNKNOWN') AS unit, con_value FROM calibrated
+"""
+
+UNCALIBRATED_READINGS = "WITH " + CALIBRATED + """,
+flags AS (
+  SELECT sensor_id, conversion IS NULL AS no_curve, conversion IS NOT NULL AND NOT valid AS invalid_curve,
+         conversion IS NOT NULL AND valid AND (raw_value < xs[1] OR raw_value > xs[len(xs)]) AS out_of_range
+  FROM calibrated
+)
+SELECT sensor_id, count(*) AS readings, sum(no_curve::BIGINT) AS no_curve, sum(invalid_curve::BIGINT) AS invalid_curve,
+       sum(out_of_range::BIGINT) AS out_of_range,
+       count(*) - sum(no_curve::BIGINT) - sum(invalid_curve::BIGINT) - sum(out_of_range::BIGINT) AS calibrated
+FROM flags GROUP BY sensor_id
+"""
+
+PARSE_CURVES = "WITH " + DECODED_UPDATES + r""",
+conv AS (
+  SELECT *, list_transform(regexp_extract_all(value, '""" + _KNOT + r"""', 1), lambda x: CAST(x AS DOUBLE)) AS xs,
+            list_transform(regexp_extract_all(value, '""" + _KNOT + r"""', 2), lambda y: CAST(y AS DOUBLE)) AS ys
+  FROM updates WHERE parameter = 'conversion'
+)
+SELECT seq, sensor_id, ts, value, list_transform(range(1, len(xs) + 1), lambda i: {'x': xs[i], 'y': ys[i]}) AS knots,
+       coalesce(len(xs) >= 2 AND len(list_filter(range(2, len(xs) + 1), lambda i: xs[i] <= xs[i - 1])) = 0, false) AS valid
+FROM conv
+"""

@@ -34,6 +34,21 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _plain(v):
+    """Rows, dicts and arrays as plain tuples so Spark and DuckDB values compare alike."""
+    if hasattr(v, "asDict"):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v.get("key"), (list, tuple)):
+            return tuple(sorted(zip(v["key"], v["value"])))
+        return tuple(_plain(x) for x in v.values())
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
+        seq = v.tolist() if hasattr(v, "tolist") else v
+        if isinstance(seq, list):
+            return tuple(_plain(x) for x in seq)
+    return v
+
+
 def _same(a, b, rel: float) -> bool:
     if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT:
         return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
@@ -45,8 +60,8 @@ def _same(a, b, rel: float) -> bool:
         if math.isinf(fa) or math.isinf(fb):
             return fa == fb
         return abs(fa - fb) <= rel * max(1.0, abs(fa), abs(fb))
-    if isinstance(a, dict) or isinstance(b, dict):
-        return dict(a or {}) == dict(b or {})
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
     return a == b
 
 
@@ -67,8 +82,12 @@ def compare_frames(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e
         return [f"columns differ: {list(actual.columns)} vs {list(expected.columns)}"]
     if len(actual) != len(expected):
         problems.append(f"row count {len(actual)} vs {len(expected)}")
-    a = _normalise(actual).astype(object).where(pd.notna(actual), None)
-    e = _normalise(expected).astype(object).where(pd.notna(expected), None)
+    a = _normalise(actual).astype(object)
+    e = _normalise(expected).astype(object)
+    a = a.apply(lambda col: col.map(_plain))
+    e = e.apply(lambda col: col.map(_plain))
+    a = a.map(lambda v: None if (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else v)
+    e = e.map(lambda v: None if (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else v)
     rows_a = sorted((tuple(r) for r in a.itertuples(index=False)), key=lambda r: tuple(_key(v) for v in r))
     rows_e = sorted((tuple(r) for r in e.itertuples(index=False)), key=lambda r: tuple(_key(v) for v in r))
     shown = 0
