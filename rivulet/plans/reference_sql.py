@@ -363,3 +363,91 @@ SELECT seq, sensor_id, ts, value, list_transform(range(1, len(xs) + 1), lambda i
        coalesce(len(xs) >= 2 AND len(list_filter(range(2, len(xs) + 1), lambda i: xs[i] <= xs[i - 1])) = 0, false) AS valid
 FROM conv
 """
+
+# ------------------------------------------------------------------ archive, history, audits
+
+_MEAS = "sensor_id, ts, type, unit, location, raw_value, con_value"
+
+ARCHIVE_MEASUREMENTS = "WITH " + DECODED_RICH_READINGS + """,
+firsts AS (SELECT * FROM rich QUALIFY row_number() OVER (PARTITION BY sensor_id, ts ORDER BY seq) = 1),
+stored AS (SELECT """ + _MEAS + """ FROM stored_measurements)
+SELECT """ + _MEAS + """ FROM stored
+UNION ALL
+SELECT """ + _MEAS + """ FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.sensor_id = f.sensor_id AND s.ts = f.ts)
+"""
+
+UPSERT_MEASUREMENTS = "WITH " + DECODED_RICH_READINGS + """,
+lasts AS (SELECT * FROM rich QUALIFY row_number() OVER (PARTITION BY sensor_id, ts ORDER BY seq DESC) = 1)
+SELECT """ + _MEAS + """ FROM stored_measurements s WHERE NOT EXISTS (SELECT 1 FROM lasts l WHERE l.sensor_id = s.sensor_id AND l.ts = s.ts)
+UNION ALL
+SELECT """ + _MEAS + """ FROM lasts
+"""
+
+PASSTHROUGH_JOB = UPSERT_MEASUREMENTS.replace(
+    "lasts AS (SELECT * FROM rich QUALIFY",
+    "stamped AS (SELECT seq, sensor_id, ts, raw_value, 'HERE' AS location, 'WGS_DEV' AS type, unit, raw_value AS con_value FROM rich),\n"
+    "lasts AS (SELECT * FROM stamped QUALIFY")
+
+ARCHIVE_PARAMETERS = "WITH " + DECODED_UPDATES + """,
+firsts AS (SELECT * FROM updates QUALIFY row_number() OVER (PARTITION BY sensor_id, parameter, ts ORDER BY seq) = 1)
+SELECT sensor_id, ts, parameter, value FROM stored_parameters
+UNION ALL
+SELECT sensor_id, ts, parameter, value FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM stored_parameters s WHERE s.sensor_id = f.sensor_id AND s.parameter = f.parameter AND s.ts = f.ts)
+"""
+
+FIRST_PER_KEY = "WITH " + DECODED_RICH_READINGS + """
+SELECT sensor_id, ts, seq, raw_value, location, type, unit, con_value, grid_cell, copies FROM (
+  SELECT *, count(*) OVER (PARTITION BY sensor_id, ts) AS copies,
+         row_number() OVER (PARTITION BY sensor_id, ts ORDER BY seq) AS rk FROM rich) WHERE rk = 1
+"""
+
+CONFLICTING_DUPLICATES = "WITH " + DECODED_RICH_READINGS + """
+SELECT sensor_id, ts, count(*) AS copies, count(DISTINCT raw_value) AS "values",
+       arg_min(raw_value, seq) AS first_value, arg_max(raw_value, seq) AS last_value
+FROM rich GROUP BY sensor_id, ts HAVING count(DISTINCT raw_value) >= 2
+"""
+
+SENSOR_HISTORY = """
+SELECT sensor_id, ts, rank, type, unit, location, raw_value, con_value FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY ts DESC) AS INTEGER) AS rank FROM stored_measurements)
+WHERE rank <= 100
+"""
+
+ALARM_HISTORY = """
+SELECT sensor_id, ts, rank, message FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY ts DESC) AS INTEGER) AS rank FROM stored_alarms)
+WHERE rank <= 100
+"""
+
+ATTRIBUTE_HISTORY = """
+SELECT sensor_id, parameter, ts, rank, value FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY sensor_id, parameter ORDER BY ts DESC) AS INTEGER) AS rank FROM stored_parameters)
+WHERE rank <= 10
+"""
+
+LATE_READINGS = "WITH " + DECODED_RICH_READINGS.replace(
+    "src AS (SELECT DISTINCT seq, payload FROM rich_messages)",
+    "src AS (SELECT DISTINCT seq, payload, broker_partition FROM rich_messages)").replace(
+    "SELECT seq, CAST(payload AS JSON) AS j FROM src", "SELECT seq, broker_partition, CAST(payload AS JSON) AS j FROM src").replace(
+    "SELECT seq, j,\n", "SELECT seq, broker_partition, j,\n").replace(
+    "SELECT seq,\n         j->>'$.n' AS sensor_id", "SELECT seq, broker_partition,\n         j->>'$.n' AS sensor_id") + """,
+marked AS (
+  SELECT seq, broker_partition, sensor_id, ts,
+         max(ts) OVER (PARTITION BY broker_partition ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 60 SECOND AS watermark
+  FROM rich
+)
+SELECT seq, broker_partition, sensor_id, ts, watermark, coalesce(ts <= watermark, false) AS late,
+       CASE WHEN ts <= watermark THEN epoch_us(watermark - ts) / 1e6 END AS lateness
+FROM marked
+"""
+
+UNLOCATED_SENSORS = "WITH " + DECODED_RICH_READINGS + """
+SELECT sensor_id, count(*) FILTER (WHERE grid_cell = 999) AS readings,
+       min(ts) FILTER (WHERE grid_cell = 999) AS first_ts, max(ts) FILTER (WHERE grid_cell = 999) AS last_ts,
+       count(*) FILTER (WHERE grid_cell <> 999) AS located
+FROM rich GROUP BY sensor_id HAVING count(*) FILTER (WHERE grid_cell = 999) > 0
+"""
+
+START_POSITION = "SELECT DISTINCT seq, broker_partition, arrival_ts, payload FROM rich_messages"
