@@ -451,3 +451,111 @@ FROM rich GROUP BY sensor_id HAVING count(*) FILTER (WHERE grid_cell = 999) > 0
 """
 
 START_POSITION = "SELECT DISTINCT seq, broker_partition, arrival_ts, payload FROM rich_messages"
+
+# ------------------------------------------------------------------ monitoring metrics
+# NaN test: DuckDB's isnan misses some NaN bit patterns, so NaN is "neither finite nor infinite".
+
+SELECT_SERIES = """
+SELECT metric, labels, ts, value FROM metric_samples
+WHERE metric = 'taskmanager_cpu_load'
+  AND ts >= (SELECT max(ts) FROM metric_samples) - INTERVAL 30 MINUTE AND ts <= (SELECT max(ts) FROM metric_samples)
+"""
+
+HEAP_USAGE_RATIO = """
+WITH h AS (
+  SELECT metric, labels['instance'] AS instance, ts, value, CAST(floor(epoch_us(ts) / 15e6) AS BIGINT) AS step
+  FROM metric_samples WHERE metric IN ('taskmanager_heap_used', 'taskmanager_heap_committed')
+),
+per_step AS (
+  SELECT instance, step,
+         (max({'ts': ts, 'v': value}) FILTER (WHERE metric = 'taskmanager_heap_used')).v AS used,
+         (max({'ts': ts, 'v': value}) FILTER (WHERE metric = 'taskmanager_heap_committed')).v AS committed
+  FROM h GROUP BY instance, step
+),
+ratios AS (
+  SELECT instance, CASE WHEN (isfinite(used) OR isinf(used)) AND (isfinite(committed) OR isinf(committed)) AND committed <> 0 THEN used / committed END AS ratio
+  FROM per_step
+)
+SELECT instance, count(ratio) AS steps, avg(ratio) AS mean_ratio FROM ratios GROUP BY instance
+"""
+
+_SERIES = "array_to_string(list_transform(list_sort(map_entries(labels)), lambda e: e.key || '=' || e.value), ',')"
+_STEP = "make_timestamp(CAST(floor(epoch_us(ts) / 60e6) AS BIGINT) * 60000000)"
+
+
+def _rates(metrics: list[str]) -> str:
+    names = ", ".join(f"'{m}'" for m in metrics)
+    return f"""
+s AS (
+  SELECT metric, labels, {_SERIES} AS series, ts, value FROM metric_samples
+  WHERE metric IN ({names}) AND (isfinite(value) OR isinf(value))
+),
+d AS (
+  SELECT *, CASE WHEN lag(value) OVER w IS NULL THEN NULL WHEN value >= lag(value) OVER w THEN value - lag(value) OVER w
+                 ELSE value END AS delta
+  FROM s WINDOW w AS (PARTITION BY metric, series ORDER BY ts, value)
+),
+r AS (
+  SELECT metric, labels, series, ts, sum(delta) OVER f AS total, first_value(delta) OVER f AS first_delta,
+         count(*) OVER f AS n, min(ts) OVER f AS first_ts
+  FROM d WINDOW f AS (PARTITION BY metric, series ORDER BY ts
+                      RANGE BETWEEN INTERVAL '119999999 microseconds' PRECEDING AND CURRENT ROW)
+),
+rates AS (
+  SELECT metric, labels, series, ts,
+         CASE WHEN n >= 2 AND epoch_us(ts) - epoch_us(first_ts) > 0
+              THEN (total - coalesce(first_delta, 0)) / ((epoch_us(ts) - epoch_us(first_ts)) / 1e6) END AS rate
+  FROM r
+)
+"""
+
+
+COUNTER_RATE = "WITH " + _rates(["taskmanager_cpu_time", "broker_messages_in_total", "task_records_in_total",
+                                 "operator_records_out_total"]) + "SELECT metric, series, ts, rate FROM rates"
+
+
+def _summed_rates(metric: str, label: str) -> str:
+    return "WITH " + _rates([metric]) + f""",
+last AS (
+  SELECT series, labels['{label}'] AS {label}, {_STEP} AS step, max({{'ts': ts, 'rate': rate}}).rate AS rate
+  FROM rates GROUP BY ALL
+)
+SELECT {label}, step, sum(rate) AS rate FROM last WHERE rate IS NOT NULL GROUP BY {label}, step
+"""
+
+
+THROUGHPUT_BY_TOPIC = _summed_rates("broker_messages_in_total", "topic")
+RECORDS_IN_BY_JOB = _summed_rates("task_records_in_total", "job_name")
+RECORDS_OUT_BY_OPERATOR = _summed_rates("operator_records_out_total", "operator_name")
+
+
+def _mean_by_label(metric: str, label: str, out: str, condition: str = "TRUE") -> str:
+    return f"""
+WITH last AS (
+  SELECT {_SERIES} AS series, labels['{label}'] AS {label}, {_STEP} AS step, max({{'ts': ts, 'v': value}}).v AS v
+  FROM metric_samples WHERE metric = '{metric}' AND (isfinite(value) OR isinf(value)) AND {condition}
+  GROUP BY ALL
+)
+SELECT {label}, step, avg(v) AS {out} FROM last GROUP BY {label}, step
+"""
+
+
+LATENCY_BY_OPERATOR = _mean_by_label("operator_latency_ms", "operator_id", "latency", "labels['quantile'] = '0.95'")
+LATENCY_BY_QUANTILE = _mean_by_label("operator_latency_ms", "quantile", "latency")
+BACKPRESSURE_BY_TASK = _mean_by_label("task_backpressured", "task_name", "backpressure")
+
+MISSING_TASKMANAGER_ALERT = """
+WITH b AS (SELECT CAST(floor(epoch_us(min(ts)) / 15e6) AS BIGINT) * 15000000 AS t0, epoch_us(max(ts)) AS hi FROM metric_samples),
+grid AS (SELECT t0, unnest(range(0, (hi - t0) // 15000000 + 1)) AS k FROM b),
+cpu AS (SELECT DISTINCT """ + _SERIES + """ AS series, epoch_us(ts) AS us FROM metric_samples WHERE metric = 'taskmanager_cpu_time'),
+counts AS (
+  SELECT g.k, g.t0, (SELECT count(DISTINCT c.series) FROM cpu c
+                     WHERE c.us > g.t0 + g.k * 15000000 - 60000000 AND c.us <= g.t0 + g.k * 15000000) AS cnt
+  FROM grid g
+),
+lows AS (SELECT k, t0, cnt, k - row_number() OVER (ORDER BY k) AS grp FROM counts WHERE cnt < 2),
+runs AS (SELECT min(k) AS k0, max(k) AS k1, min(cnt) AS min_count, any_value(t0) AS t0 FROM lows GROUP BY grp)
+SELECT make_timestamp(t0 + k0 * 15000000) AS start, make_timestamp(t0 + k1 * 15000000) AS "end",
+       make_timestamp(t0 + k0 * 15000000) + INTERVAL 60 SECOND AS fires_at, CAST(min_count AS BIGINT) AS min_count
+FROM runs WHERE (k1 - k0) * 15 >= 60
+"""
