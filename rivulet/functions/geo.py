@@ -37,55 +37,66 @@ def add_hex_cell(df: DataFrame, lat: str, lon: str, out: str, resolution: int =
     """Add column ``out``: the 64-bit id of the hexagonal cell holding (lat, lon), NULL when either is NULL.
 
     Computed in stages (unit vector, face coordinates, axial coordinates,
-    rounding), each a projection, so that no sub-expression is repeated.
+    rounding), each a projection of plain columns.  A value used several times
+    is its own column, so the optimizer keeps the stages apart instead of
+    repeating sub-expressions.
     """
     edge = EDGE_KM_AT_RES_8 * math.sqrt(7.0) ** (DEFAULT_RESOLUTION - resolution)
-    tmp = f"_hex_{out}"
+    t = f"_hex_{out}_"
+    names = [t + n for n in ("x", "y", "z", "face", "px", "py", "q", "r", "s", "rq", "rr", "rs")]
+    col = {n[len(t):]: F.col(n) for n in names}
     phi, lam = F.radians(F.col(lat)), F.radians(F.col(lon))
-    df = df.withColumn(tmp, F.struct((F.cos(phi) * F.cos(lam)).alias("x"), (F.cos(phi) * F.sin(lam)).alias("y"),
-                                     F.sin(phi).alias("z")))
-    x, y, z = F.col(f"{tmp}.x"), F.col(f"{tmp}.y"), F.col(f"{tmp}.z")
+    df = df.withColumns({t + "x": F.cos(phi) * F.cos(lam), t + "y": F.cos(phi) * F.sin(lam), t + "z": F.sin(phi)})
+    x, y, z = col["x"], col["y"], col["z"]
     ax, ay, az = F.abs(x), F.abs(y), F.abs(z)
     on_x = (ax >= ay) & (ax >= az)
     on_y = ~on_x & (ay >= az)
     face = (F.when(on_x, F.when(x > 0, 0).otherwise(1))
             .when(on_y, F.when(y > 0, 2).otherwise(3))
             .otherwise(F.when(z > 0, 4).otherwise(5)))
+    df = df.withColumn(t + "face", face)
+    on_x, on_y = col["face"] <= 1, (col["face"] >= 2) & (col["face"] <= 3)
     u = F.when(on_x, y / ax).when(on_y, x / ay).otherwise(x / az)
     v = F.when(on_x, z / ax).when(on_y, z / ay).otherwise(y / az)
-    df = df.withColumn(tmp, F.struct(face.alias("face"), (u * EARTH_RADIUS_KM).alias("px"), (v * EARTH_RADIUS_KM).alias("py")))
-    px, py = F.col(f"{tmp}.px"), F.col(f"{tmp}.py")
+    df = df.withColumns({t + "px": u * EARTH_RADIUS_KM, t + "py": v * EARTH_RADIUS_KM})
+    px, py = col["px"], col["py"]
     # Axial coordinates of a pointy-top hexagonal grid, then cube rounding.
-    q = (F.lit(math.sqrt(3.0) / 3.0) * px - F.lit(1.0 / 3.0) * py) / edge
-    r = (F.lit(2.0 / 3.0) * py) / edge
-    df = df.withColumn(tmp, F.struct(F.col(f"{tmp}.face").alias("face"), q.alias("q"), r.alias("r")))
-    q, r = F.col(f"{tmp}.q"), F.col(f"{tmp}.r")
-    s = -q - r
-    df = df.withColumn(tmp, F.struct(F.col(f"{tmp}.face").alias("face"), q.alias("q"), r.alias("r"), s.alias("s"),
-                                     F.round(q).alias("rq"), F.round(r).alias("rr"), F.round(s).alias("rs")))
-    def c(name: str) -> Column:
-        return F.col(f"{tmp}.{name}")
-
-    dq, dr, ds = F.abs(c("rq") - c("q")), F.abs(c("rr") - c("r")), F.abs(c("rs") - c("s"))
+    df = df.withColumns({t + "q": (F.lit(math.sqrt(3.0) / 3.0) * px - F.lit(1.0 / 3.0) * py) / edge,
+                         t + "r": (F.lit(2.0 / 3.0) * py) / edge})
+    df = df.withColumn(t + "s", -col["q"] - col["r"])
+    df = df.withColumns({t + "rq": F.round(col["q"]), t + "rr": F.round(col["r"]), t + "rs": F.round(col["s"])})
+    dq, dr, ds = F.abs(col["rq"] - col["q"]), F.abs(col["rr"] - col["r"]), F.abs(col["rs"] - col["s"])
     q_worst = (dq > dr) & (dq > ds)
-    fq = F.when(q_worst, -c("rr") - c("rs")).otherwise(c("rq"))
-    fr = F.when(~q_worst & (dr > ds), -c("rq") - c("rs")).otherwise(c("rr"))
+    fq = F.when(q_worst, -col["rr"] - col["rs"]).otherwise(col["rq"])
+    fr = F.when(~q_worst & (dr > ds), -col["rq"] - col["rs"]).otherwise(col["rr"])
     offset = 1 << 27
     cell = (F.shiftleft(F.lit(resolution).cast("long"), 59)
-            + F.shiftleft(c("face").cast("long"), 56)
+            + F.shiftleft(col["face"].cast("long"), 56)
             + F.shiftleft(fq.cast("long") + offset, 28)
             + (fr.cast("long") + offset))
-    return df.withColumn(out, F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), cell)).drop(tmp)
+    return df.withColumn(out, F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), cell)).drop(*names)
+
+
+def add_location(df: DataFrame, text: str, prefix: str) -> DataFrame:
+    """Add ``<prefix>lat``, ``<prefix>lon`` and ``<prefix>valid`` parsed from a ``"lat,lon"`` column."""
+    matched = prefix + "matched"
+    df = df.withColumn(matched, F.regexp_extract(F.col(text), _LOCATION, 0) != "")
+    df = df.withColumns({
+        prefix + "lat": F.when(F.col(matched), F.regexp_extract(F.col(text), _LOCATION, 1).try_cast("double")),
+        prefix + "lon": F.when(F.col(matched), F.regexp_extract(F.col(text), _LOCATION, 2).try_cast("double")),
+    })
+    valid = F.coalesce(F.col(prefix + "lat").between(-90.0, 90.0) & F.col(prefix + "lon").between(-180.0, 180.0), F.lit(False))
+    return df.withColumn(prefix + "valid", valid).drop(matched)
 
 
 def add_location_cell(df: DataFrame, text: str, out: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
     """Add ``out``: the cell of a valid ``"lat,lon"`` text in column ``text``, else NULL."""
-    tmp = f"_loc_{out}"
-    df = df.withColumn(tmp, parse_location(F.col(text)))
-    df = df.withColumn(f"{tmp}_lat", F.when(F.col(f"{tmp}.valid"), F.col(f"{tmp}.lat")))
-    df = df.withColumn(f"{tmp}_lon", F.when(F.col(f"{tmp}.valid"), F.col(f"{tmp}.lon")))
-    df = add_hex_cell(df, f"{tmp}_lat", f"{tmp}_lon", out, resolution)
-    return df.drop(tmp, f"{tmp}_lat", f"{tmp}_lon")
+    p = f"_loc_{out}_"
+    df = add_location(df, text, p)
+    df = df.withColumns({p + "vlat": F.when(F.col(p + "valid"), F.col(p + "lat")),
+                         p + "vlon": F.when(F.col(p + "valid"), F.col(p + "lon"))})
+    df = add_hex_cell(df, p + "vlat", p + "vlon", out, resolution)
+    return df.drop(p + "lat", p + "lon", p + "valid", p + "vlat", p + "vlon")
 
 
 def integer_cell(text: Column) -> Column:

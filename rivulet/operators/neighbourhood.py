@@ -224,9 +224,9 @@ def rising_alerts(pairs: DataFrame, band: float = THRESHOLD) -> DataFrame:
 
 def neighbourhood_alerts(readings: DataFrame, alpha: float = ALPHA, threshold: float = THRESHOLD,
                          within_seconds: int = PAIR_WITHIN_SECONDS, chunk_seconds: int = CHUNK_SECONDS,
-                         exclude_pooled_cell: bool = False) -> DataFrame:
+                         exclude_pooled_cell: bool = False, drop_copies: bool = True) -> DataFrame:
     """Readings to alerts: EWMA per (cell, type), deviations, rising pairs within the time bound."""
-    averaged = neighborhood_ewma(readings, alpha=alpha, chunk_seconds=chunk_seconds,
+    averaged = neighborhood_ewma(readings, alpha=alpha, chunk_seconds=chunk_seconds, drop_copies=drop_copies,
                                  exclude_pooled_cell=exclude_pooled_cell)
     pairs = deviation_pairs(deviating_readings(averaged, threshold), within_seconds)
     return rising_alerts(pairs, band=threshold)

@@ -123,8 +123,7 @@ def parse_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct geolocation text with its coordinates, validity and hexagonal cell."""
     texts = updates(spark, data_dir).filter(F.col("parameter") == "geolocation").select(F.col("value").alias("location")).distinct()
-    parsed = texts.withColumn("_loc", geo.parse_location(F.col("location")))
-    parsed = parsed.select("location", F.col("_loc.lat").alias("lat"), F.col("_loc.lon").alias("lon"), F.col("_loc.valid").alias("valid"))
+    parsed = geo.add_location(texts, "location", "")
     parsed = parsed.withColumn("_lat", F.when(F.col("valid"), F.col("lat"))).withColumn("_lon", F.when(F.col("valid"), F.col("lon")))
     return geo.add_hex_cell(parsed, "_lat", "_lon", "grid_cell").drop("_lat", "_lon")
 

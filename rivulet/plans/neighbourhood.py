@@ -48,3 +48,17 @@ def alerts_without_pooled_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: how often it deviated and how many alerts it raised."""
     return nb.sensor_alert_summary(rich_readings(spark, data_dir, distinct=False))
+
+
+def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rich reading with its sensor's ARIMA(1,1,0) forecast, flagged when far from it."""
+    from rivulet.operators.forecast import arima_forecast as forecast
+
+    return forecast(rich_readings(spark, data_dir))
+
+
+def packets_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: enrich raw packets with their attribute updates, then raise neighbourhood alerts."""
+    from rivulet.plans.enrichment import enrichment_job
+
+    return nb.neighbourhood_alerts(enrichment_job(spark, data_dir), drop_copies=False)
