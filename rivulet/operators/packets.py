@@ -33,9 +33,9 @@ READING_FIELDS = ["seq", "sensor_id", "ts", "raw_value", "format"]
 REJECT_FIELDS = ["seq", "reason", "channel", "payload"]
 
 
-def classify_packets(topic: DataFrame) -> DataFrame:
+def classify_packets(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add the parsed payload (``obj``) and its ``format``: senml, atlas, ttn, unknown or invalid."""
-    df = J.with_parsed_object(topic.select("seq", "payload"), F.col("payload"))
+    df = J.with_parsed_object(topic.select("seq", "payload", *keep), F.col("payload"))
     obj = F.col("obj")
 
     def has(key: str) -> Column:
@@ -49,24 +49,24 @@ def classify_packets(topic: DataFrame) -> DataFrame:
     return df.withColumn("format", fmt)
 
 
-def _senml(classified: DataFrame) -> DataFrame:
+def _senml(classified: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     obj = F.col("obj")
     n, t, v = (J.member(obj, k) for k in ("n", "t", "v"))
     return (classified.filter(F.col("format") == SENML)
-            .select("seq", "payload", "format",
+            .select("seq", "payload", "format", *keep,
                     F.lower(J.text_or_number(n)).alias("sensor_id"),
                     times.from_epoch_seconds(F.when(J.is_integer(t), J.as_long(t))).alias("ts"),
                     J.number_or_numeric_text(v).alias("raw_value"),
                     F.lit(None).cast("string").alias("channel")))
 
 
-def _multi_channel(classified: DataFrame, fmt: str) -> DataFrame:
+def _multi_channel(classified: DataFrame, fmt: str, keep: tuple[str, ...]) -> DataFrame:
     """One row per channel of good packets (``channel`` set) and one row per bad packet (``channel`` NULL)."""
     id_key, map_key, skipped = MULTI_CHANNEL_FORMATS[fmt]
     obj = F.col("obj")
     stamp = J.member(obj, "timestamp")
     packets = (classified.filter(F.col("format") == fmt)
-               .select("seq", "payload", "format",
+               .select("seq", "payload", "format", *keep,
                        F.lower(J.text_or_number(J.member(obj, id_key))).alias("device"),
                        times.from_iso_millis(F.when(J.is_text(stamp), J.as_text(stamp))).alias("ts"),
                        J.object_entries(J.member(obj, map_key)).alias("channels")))
@@ -74,13 +74,13 @@ def _multi_channel(classified: DataFrame, fmt: str) -> DataFrame:
     # A bad packet keeps one row with no channel; a good one explodes into its channels.
     entries = F.when(packet_ok, F.map_entries("channels")).otherwise(
         F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value"))))
-    rows = packets.select("seq", "payload", "format", "device", "ts", packet_ok.alias("packet_ok"),
+    rows = packets.select("seq", "payload", "format", *keep, "device", "ts", packet_ok.alias("packet_ok"),
                           F.explode(entries).alias("entry"))
     if skipped is not None:
         rows = rows.filter(~F.coalesce(F.col("entry.key") == skipped, F.lit(False)))
     value = F.col("entry.value")
     return rows.select(
-        "seq", "payload", "format",
+        "seq", "payload", "format", *keep,
         F.when(F.col("packet_ok"), F.concat_ws("-", F.col("device"), F.col("entry.key"))).alias("sensor_id"),
         "ts",
         F.when(J.is_number(value), J.as_double(value)).alias("raw_value"),
@@ -89,24 +89,24 @@ def _multi_channel(classified: DataFrame, fmt: str) -> DataFrame:
     )
 
 
-def parse_all(topic: DataFrame) -> DataFrame:
+def parse_all(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every outcome of every packet: readings (``reason`` NULL) and rejects (``reason`` set).
 
-    Columns: seq, payload, format, sensor_id, ts, raw_value, channel, reason.
+    Columns: seq, payload, format, sensor_id, ts, raw_value, channel, reason, and the ``keep`` columns.
     """
-    classified = classify_packets(topic)
-    senml = _senml(classified).withColumn(
+    classified = classify_packets(topic, keep)
+    senml = _senml(classified, keep).withColumn(
         "reason", F.when(F.col("sensor_id").isNull() | F.col("ts").isNull() | F.col("raw_value").isNull(),
                          F.lit("bad_packet")))
     multi = None
     for fmt in MULTI_CHANNEL_FORMATS:
-        part = _multi_channel(classified, fmt)
+        part = _multi_channel(classified, fmt, keep)
         part = part.withColumn(
             "reason", F.when(~F.col("packet_ok"), F.lit("bad_packet"))
             .when(F.col("raw_value").isNull(), F.lit("bad_channel"))).drop("packet_ok")
         multi = part if multi is None else multi.unionByName(part)
     others = (classified.filter(F.col("format").isin(INVALID, UNKNOWN_FORMAT))
-              .select("seq", "payload", "format",
+              .select("seq", "payload", "format", *keep,
                       F.lit(None).cast("string").alias("sensor_id"),
                       F.lit(None).cast("timestamp").alias("ts"),
                       F.lit(None).cast("double").alias("raw_value"),
@@ -116,9 +116,9 @@ def parse_all(topic: DataFrame) -> DataFrame:
     return senml.unionByName(multi).unionByName(others)
 
 
-def parsed_readings(outcomes: DataFrame, distinct: bool = True) -> DataFrame:
+def parsed_readings(outcomes: DataFrame, distinct: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Readings from ``parse_all``; ``distinct`` keeps one per (seq, sensor_id)."""
-    rows = outcomes.filter(F.col("reason").isNull()).select(*READING_FIELDS)
+    rows = outcomes.filter(F.col("reason").isNull()).select(*READING_FIELDS, *keep)
     return rows.dropDuplicates(["seq", "sensor_id"]) if distinct else rows
 
 

@@ -44,18 +44,33 @@ def build_session(master: str = "local[*]", app_name: str = "rivulet", shuffle_p
     return spark
 
 
+def configured_checkpoint_root(spark: SparkSession) -> str | None:
+    """``spark.checkpoint.dir`` of the cluster, or the context's checkpoint folder; None when neither is set."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs keep streaming checkpoints, staged tables and cut lineage there.  The
     setting must be present; a job never falls back to a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
+    root = configured_checkpoint_root(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
+    return root
+
+
+def use_checkpoint_root(spark: SparkSession, path: str) -> str:
+    """Name ``path`` as the checkpoint folder when the session has none (local runs and tests)."""
+    root = configured_checkpoint_root(spark)
+    if root:
+        return root
+    spark.sparkContext.setCheckpointDir(path)
+    return checkpoint_root(spark)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -1,0 +1,107 @@
+"""Run chained streaming stages over file sinks, and drain them at the end of a finite replay.
+
+Each stage is a streaming query that reads the previous stage's Parquet sink
+(or the source) together with its own control folder, and writes an
+exactly-once file sink with a checkpoint.  Stateful stages hold rows until the
+event-time watermark passes them.  To finish a finite replay, an end-of-stream
+marker row, stamped far in the future, is dropped into a stage's control folder:
+the watermark jumps past every buffered row, the event-time timeouts fire and
+the stage flushes.  Markers never reach an output.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Event time of the end-of-stream marker: far ahead of any reading, within pandas' nanosecond range.
+END_OF_STREAM = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
+
+
+@dataclass
+class Stage:
+    """One streaming query of a chain.
+
+    ``prepare`` maps the input stream (of ``input_schema``, or ``schema`` when
+    that is None) to rows of ``schema``; control markers join there; ``build``
+    maps the result to the stage's output stream.
+    """
+
+    name: str
+    build: Callable[[DataFrame], DataFrame]
+    schema: T.StructType
+    input_schema: T.StructType | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+
+
+def marker_row(schema: T.StructType) -> dict:
+    """A row of ``schema`` that marks the end of the stream: marker true, ts at END_OF_STREAM."""
+    row = {f.name: None for f in schema.fields}
+    row["marker"] = True
+    if "ts" in row:
+        row["ts"] = END_OF_STREAM
+    if "ts_us" in row:
+        row["ts_us"] = int(END_OF_STREAM.timestamp() * 1_000_000)
+    return row
+
+
+def _stream_of(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
+
+
+def run_stage(spark: SparkSession, stage: Stage, input_path: str, root: str, max_files: int | None = None,
+              stop_after_batches: int | None = None) -> str:
+    """Run ``stage`` over everything now in ``input_path`` (plus its control folder); returns its sink path.
+
+    With ``stop_after_batches`` the query stops after that many micro-batches, as a
+    crash or redeploy would; running the stage again resumes from its checkpoint.
+    """
+    control = f"{root}/{stage.name}/control"
+    sink = f"{root}/{stage.name}/sink"
+    checkpoint = f"{root}/{stage.name}/checkpoint"
+    _ensure_folder(spark, control, stage.schema)
+    source = _stream_of(spark, input_path, stage.input_schema or stage.schema, max_files)
+    if stage.prepare is not None:
+        source = stage.prepare(source)
+    source = source.select(*stage.schema.names).unionByName(_stream_of(spark, control, stage.schema, None))
+    writer = (stage.build(source).writeStream.format("parquet").option("path", sink)
+              .option("checkpointLocation", checkpoint).queryName(f"{stage.name}_{abs(hash(root)) % 10**8}"))
+    if stop_after_batches:
+        query = writer.trigger(processingTime="0 seconds").start()
+        while True:
+            progress = query.recentProgress
+            if len([p for p in progress if p.get("numInputRows", 0) > 0]) >= stop_after_batches or not query.isActive:
+                break
+            query.awaitTermination(0.2)
+        query.stop()
+    else:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    return sink
+
+
+def finish_stage(spark: SparkSession, stage: Stage, input_path: str, root: str) -> str:
+    """Drop an end-of-stream marker into the stage's control folder and run it until it has flushed."""
+    control = f"{root}/{stage.name}/control"
+    spark.createDataFrame([marker_row(stage.schema)], stage.schema).write.mode("append").parquet(control)
+    return run_stage(spark, stage, input_path, root)
+
+
+def _ensure_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
+def without_markers(df: DataFrame) -> DataFrame:
+    return df.filter(~F.coalesce(F.col("marker"), F.lit(False))).drop("marker")

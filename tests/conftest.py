@@ -3,14 +3,13 @@ import tempfile
 
 import pytest
 
-from rivulet.session import build_session
+from rivulet.session import build_session, use_checkpoint_root
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    use_checkpoint_root(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
