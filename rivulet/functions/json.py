@@ -36,6 +36,27 @@ def with_parsed_object(df, payload: Column, name: str = "obj"):
     return df.select("*", F.inline(F.array(F.struct(parse_object(payload).alias(name)))))
 
 
+def with_members(df, obj: str, keys: list[str], prefix: str = "_m_"):
+    """Add each member of the variant column ``obj`` as a VARIANT column and its kind as a STRING column.
+
+    Later expressions test the kind columns, so each member's type is worked out once per row.
+    """
+    df = df.select("*", *[member(F.col(obj), k).alias(f"{prefix}{k}") for k in keys])
+    return df.select("*", *[kind(F.col(f"{prefix}{k}")).alias(f"{prefix}{k}_kind") for k in keys])
+
+
+def kind_is_text(k: Column) -> Column:
+    return k == "STRING"
+
+
+def kind_is_number(k: Column) -> Column:
+    return k.isin(*(INTEGER_KINDS + FLOAT_KINDS)) | k.startswith("DECIMAL(")
+
+
+def kind_is_integer(k: Column) -> Column:
+    return k.isin(*INTEGER_KINDS)
+
+
 def member(obj: Column, key: str) -> Column:
     """The member ``key`` of a variant object as a VARIANT; SQL NULL when absent."""
     escaped = key.replace("\\", "\\\\").replace('"', '\\"')

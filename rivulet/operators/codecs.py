@@ -23,6 +23,16 @@ def distinct_records(topic: DataFrame) -> DataFrame:
     return topic.dropDuplicates(["seq"])
 
 
+def distinct_copies(decoded: DataFrame) -> DataFrame:
+    """One row per seq of decoded records.
+
+    Copies of a record are identical rows and decode alike, so a distinct over
+    all columns equals keeping one row per seq; it aggregates by hash (no sort)
+    and rides on a partitioning by seq when the input has one.
+    """
+    return decoded.distinct()
+
+
 def _first_failure(*checks: tuple[Column, str]) -> Column:
     out = None
     for ok, reason in checks:
@@ -40,6 +50,28 @@ def rejects(decoded: DataFrame, keep: tuple[str, ...] = ("seq", "reject_reason",
 
 # ---------------------------------------------------------------- enriched readings
 
+def _members(topic: DataFrame, payload: Column, keys: list[str]) -> tuple[DataFrame, dict, dict]:
+    """Parse once, then extract each member and its kind once; returns (frame, members, kinds)."""
+    df = J.with_members(J.with_parsed_object(topic, payload), "obj", keys)
+    return df, {k: F.col(f"_m_{k}") for k in keys}, {k: F.col(f"_m_{k}_kind") for k in keys}
+
+
+def _is_text(k: Column) -> Column:
+    return J.kind_is_text(k)
+
+
+def _is_number(k: Column) -> Column:
+    return J.kind_is_number(k)
+
+
+def _is_integer(k: Column) -> Column:
+    return J.kind_is_integer(k)
+
+
+def _text_or_number(v: Column, k: Column) -> Column:
+    return F.when(_is_text(k) | _is_number(k), J.as_text(v))
+
+
 def decode_readings(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched-reading JSON to typed rows, defaults filled (``t`` is epoch milliseconds).
 
@@ -47,31 +79,27 @@ def decode_readings(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     and ``u`` default to UNKNOWN, ``c`` to -99 unless it is a number, and ``r`` is
     a 64-bit cell id, quoted or bare, else the pooled cell 999.  The id keeps its case.
     """
-    topic = J.with_parsed_object(topic, F.col("payload"))
-    obj = F.col("obj")
-    n, t, v = J.member(obj, "n"), J.member(obj, "t"), J.member(obj, "v")
-    g, r, ty, u, c = (J.member(obj, k) for k in ("g", "r", "ty", "u", "c"))
-    t_long = F.when(J.is_integer(t), J.as_long(t))
-    ts = times.from_epoch_millis(t_long)
-    r_text = J.as_text(r)
-    grid_cell = (F.when(J.is_integer(r), J.as_long(r))
-                 .when(J.is_text(r) & r_text.rlike(INTEGER_TEXT), r_text.try_cast("long")))
+    df, m, k = _members(topic, F.col("payload"), ["n", "t", "v", "g", "r", "ty", "u", "c"])
+    ts = times.from_epoch_millis(F.when(_is_integer(k["t"]), J.as_long(m["t"])))
+    r_text = J.as_text(m["r"])
+    grid_cell = (F.when(_is_integer(k["r"]), J.as_long(m["r"]))
+                 .when(_is_text(k["r"]) & r_text.rlike(INTEGER_TEXT), r_text.try_cast("long")))
     reason = _first_failure(
-        (obj.isNotNull(), "not_json_object"),
-        (J.is_text(n) | J.is_number(n), "bad_sensor_id"),
+        (F.col("obj").isNotNull(), "not_json_object"),
+        (_is_text(k["n"]) | _is_number(k["n"]), "bad_sensor_id"),
         (ts.isNotNull(), "bad_time"),
-        (J.is_number(v), "bad_value"),
+        (_is_number(k["v"]), "bad_value"),
     )
-    return topic.select(
+    return df.select(
         *keep,
         F.col("seq"),
-        J.text_or_number(n).alias("sensor_id"),
+        _text_or_number(m["n"], k["n"]).alias("sensor_id"),
         ts.alias("ts"),
-        F.when(J.is_number(v), J.as_double(v)).alias("raw_value"),
-        F.coalesce(J.as_text(g), F.lit(UNKNOWN)).alias("location"),
-        F.coalesce(J.as_text(ty), F.lit(UNKNOWN)).alias("type"),
-        F.coalesce(J.as_text(u), F.lit(UNKNOWN)).alias("unit"),
-        F.coalesce(F.when(J.is_number(c), J.as_double(c)), F.lit(NO_CONVERSION)).alias("con_value"),
+        F.when(_is_number(k["v"]), J.as_double(m["v"])).alias("raw_value"),
+        F.coalesce(J.as_text(m["g"]), F.lit(UNKNOWN)).alias("location"),
+        F.coalesce(J.as_text(m["ty"]), F.lit(UNKNOWN)).alias("type"),
+        F.coalesce(J.as_text(m["u"]), F.lit(UNKNOWN)).alias("unit"),
+        F.coalesce(F.when(_is_number(k["c"]), J.as_double(m["c"])), F.lit(NO_CONVERSION)).alias("con_value"),
         F.coalesce(grid_cell, F.lit(POOLED_CELL).cast("long")).alias("grid_cell"),
         reason.alias("reject_reason"),
         F.col("payload"),
@@ -81,7 +109,7 @@ def decode_readings(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def decoded_readings(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Good decoded readings, one per distinct seq (copies of a record decode alike)."""
     rows = good(decode_readings(topic, keep)).drop("payload")
-    return rows.dropDuplicates(["seq"])
+    return distinct_copies(rows)
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:
@@ -108,24 +136,22 @@ def decode_updates(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     or mistyped member (including misspelled keys such as "t ") rejects the record.
     Ids, names and values are kept exactly as sent.
     """
-    topic = J.with_parsed_object(topic, F.col("payload"))
-    obj = F.col("obj")
-    n, t, p, v = (J.member(obj, k) for k in ("n", "t", "p", "v"))
-    ts = times.from_epoch_seconds(F.when(J.is_integer(t), J.as_long(t)))
+    df, m, k = _members(topic, F.col("payload"), ["n", "t", "p", "v"])
+    ts = times.from_epoch_seconds(F.when(_is_integer(k["t"]), J.as_long(m["t"])))
     reason = _first_failure(
-        (obj.isNotNull(), "not_json_object"),
-        (J.is_text(n) | J.is_number(n), "bad_sensor_id"),
+        (F.col("obj").isNotNull(), "not_json_object"),
+        (_is_text(k["n"]) | _is_number(k["n"]), "bad_sensor_id"),
         (ts.isNotNull(), "bad_time"),
-        (J.is_text(p), "bad_parameter"),
-        (J.is_text(v), "bad_value"),
+        (_is_text(k["p"]), "bad_parameter"),
+        (_is_text(k["v"]), "bad_value"),
     )
-    return topic.select(
+    return df.select(
         *keep,
         F.col("seq"),
-        J.text_or_number(n).alias("sensor_id"),
+        _text_or_number(m["n"], k["n"]).alias("sensor_id"),
         ts.alias("ts"),
-        F.when(J.is_text(p), J.as_text(p)).alias("parameter"),
-        F.when(J.is_text(v), J.as_text(v)).alias("value"),
+        F.when(_is_text(k["p"]), J.as_text(m["p"])).alias("parameter"),
+        F.when(_is_text(k["v"]), J.as_text(m["v"])).alias("value"),
         reason.alias("reject_reason"),
         F.col("payload"),
     )
@@ -133,7 +159,7 @@ def decode_updates(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def decoded_updates(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     rows = good(decode_updates(topic, keep)).drop("payload")
-    return rows.dropDuplicates(["seq"])
+    return distinct_copies(rows)
 
 
 def encode_updates(updates: DataFrame) -> DataFrame:
@@ -156,26 +182,24 @@ _TRAILING_COMMA = r",(\s*)\}(\s*)$"
 def decode_alerts(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Alert JSON to (sensor, time, value, lower, upper); tolerates one trailing comma."""
     repaired = F.regexp_replace(F.col("payload"), _TRAILING_COMMA, "$1}$2")
-    topic = J.with_parsed_object(topic, repaired)
-    obj = F.col("obj")
-    n, t, v, lo, hi = (J.member(obj, k) for k in ("n", "t", "v", "min", "max"))
-    ts = times.from_epoch_millis(F.when(J.is_integer(t), J.as_long(t)))
+    df, m, k = _members(topic, repaired, ["n", "t", "v", "min", "max"])
+    ts = times.from_epoch_millis(F.when(_is_integer(k["t"]), J.as_long(m["t"])))
     reason = _first_failure(
-        (obj.isNotNull(), "not_json_object"),
-        (J.is_text(n) | J.is_number(n), "bad_sensor_id"),
+        (F.col("obj").isNotNull(), "not_json_object"),
+        (_is_text(k["n"]) | _is_number(k["n"]), "bad_sensor_id"),
         (ts.isNotNull(), "bad_time"),
-        (J.is_number(v), "bad_value"),
-        (J.is_number(lo), "bad_min"),
-        (J.is_number(hi), "bad_max"),
+        (_is_number(k["v"]), "bad_value"),
+        (_is_number(k["min"]), "bad_min"),
+        (_is_number(k["max"]), "bad_max"),
     )
-    return topic.select(
+    return df.select(
         *keep,
         F.col("seq"),
-        J.text_or_number(n).alias("sensor_id"),
+        _text_or_number(m["n"], k["n"]).alias("sensor_id"),
         ts.alias("ts"),
-        F.when(J.is_number(v), J.as_double(v)).alias("value"),
-        F.when(J.is_number(lo), J.as_double(lo)).alias("lower"),
-        F.when(J.is_number(hi), J.as_double(hi)).alias("upper"),
+        F.when(_is_number(k["v"]), J.as_double(m["v"])).alias("value"),
+        F.when(_is_number(k["min"]), J.as_double(m["min"])).alias("lower"),
+        F.when(_is_number(k["max"]), J.as_double(m["max"])).alias("upper"),
         reason.alias("reject_reason"),
         F.col("payload"),
     )
@@ -183,7 +207,7 @@ def decode_alerts(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def decoded_alerts(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     rows = good(decode_alerts(topic, keep)).drop("payload")
-    return rows.dropDuplicates(["seq"])
+    return distinct_copies(rows)
 
 
 def encode_alerts(alerts: DataFrame) -> DataFrame:

@@ -17,12 +17,16 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large table arrives as many files and row groups and is left alone; a
     small or single-row-group file would otherwise put all per-row parsing in one
-    task.  The round-robin shuffle happens before any parsing, on the raw rows.
+    task.  Topic logs are hashed on ``seq``: copies of a record land together, so
+    dropping them later needs no second shuffle, and the placement is
+    deterministic when a task is retried.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    if "seq" in df.columns:
+        return df.repartition(slots, "seq")
+    return df.repartition(slots)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
