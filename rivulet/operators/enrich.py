@@ -62,15 +62,22 @@ def asof_attributes(readings: DataFrame, updates: DataFrame, names: list[str] =
         timeline = timeline.unionByName(timeline_rows(seeds.withColumn("seq", F.lit(0).cast("long")), SEED))
     timeline = timeline.select(*spark_cols).withColumn("slice", times.bucket(F.col("ts"), slice_seconds))
 
-    # Per (sensor, slice): the newest update of each attribute inside the slice.
+    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = timeline.repartition(parts, "sensor_id", "slice")
+    if drop_copies:
+        # Copies of a record are identical rows; a distinct aggregates by hash on this same partitioning.
+        spread = spread.distinct()
+
+    # Per (sensor, slice): the newest update of each attribute inside the slice.  Both
+    # small tables below read the same exchange as the main timeline.
     def order_key(n: str) -> Column:
         return F.when(F.col(_value_column(n)).isNotNull(), F.struct("ts", "side", "seq", F.col(_value_column(n)).alias("v")))
 
-    summaries = (timeline.filter(F.col("side") != READING)
+    summaries = (spread.filter(F.col("side") != READING)
                  .groupBy("sensor_id", "slice")
                  .agg(*[F.max(order_key(n))["v"].alias(_value_column(n)) for n in names])
                  .withColumn("kind", F.lit(1)))
-    markers = (timeline.filter(F.col("side") == READING).select("sensor_id", "slice").distinct()
+    markers = (spread.filter(F.col("side") == READING).select("sensor_id", "slice").distinct()
                .select("sensor_id", "slice", *[F.lit(None).cast("string").alias(_value_column(n)) for n in names])
                .withColumn("kind", F.lit(0)))
     # What is in force when a slice starts: the newest summary of an earlier slice.
@@ -80,10 +87,6 @@ def asof_attributes(readings: DataFrame, updates: DataFrame, names: list[str] =
                      *[F.last(_value_column(n), ignorenulls=True).over(earlier).alias(f"_c_{n}") for n in names])
              .filter(F.col("kind") == 0).drop("kind"))
 
-    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = timeline.repartition(parts, "sensor_id", "slice")
-    if drop_copies:
-        spread = spread.dropDuplicates(["sensor_id", "slice", "side", "seq"])
     joined = spread.join(carry, on=["sensor_id", "slice"], how="left")
     inside = Window.partitionBy("sensor_id", "slice").orderBy("ts", "side", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     values = []

@@ -163,7 +163,8 @@ def neighborhood_ewma(readings: DataFrame, alpha: float = ALPHA, chunk_seconds:
     parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = rows.repartition(parts, "grid_cell", "type", "chunk")
     if drop_copies:
-        spread = spread.dropDuplicates(["grid_cell", "type", "chunk", "seq"])
+        # Copies of a record are identical rows; a distinct aggregates by hash on this same partitioning.
+        spread = spread.distinct()
     order = ["grid_cell", "type", "chunk", "ts", "seq"]
     summaries = spread.sortWithinPartitions(*order).mapInPandas(_summarise_chunks(alpha), _SUMMARY_SCHEMA)
     starts = summaries.groupBy(*GROUP).applyInPandas(_chain_chunk_starts(alpha), _START_SCHEMA)

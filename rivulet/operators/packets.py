@@ -49,73 +49,63 @@ def classify_packets(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.withColumn("format", fmt)
 
 
-def _senml(classified: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    obj = F.col("obj")
-    n, t, v = (J.member(obj, k) for k in ("n", "t", "v"))
-    return (classified.filter(F.col("format") == SENML)
-            .select("seq", "payload", "format", *keep,
-                    F.lower(J.text_or_number(n)).alias("sensor_id"),
-                    times.from_epoch_seconds(F.when(J.is_integer(t), J.as_long(t))).alias("ts"),
-                    J.number_or_numeric_text(v).alias("raw_value"),
-                    F.lit(None).cast("string").alias("channel")))
-
+def parse_all(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every outcome of every packet: readings (``reason`` NULL) and rejects (``reason`` set).
 
-def _multi_channel(classified: DataFrame, fmt: str, keep: tuple[str, ...]) -> DataFrame:
-    """One row per channel of good packets (``channel`` set) and one row per bad packet (``channel`` NULL)."""
-    id_key, map_key, skipped = MULTI_CHANNEL_FORMATS[fmt]
-    obj = F.col("obj")
+    One pass per packet: its payload is parsed once, each format's fields are
+    read into their own columns, and a single explode turns a packet into its
+    channel rows (one row for a SenML packet or a rejected packet).
+    Columns: seq, payload, format, sensor_id, ts, raw_value, channel, reason, and the ``keep`` columns.
+    """
+    df = classify_packets(topic, keep)
+    obj, fmt = F.col("obj"), F.col("format")
+    multi = fmt.isin(*MULTI_CHANNEL_FORMATS)
+    device_of = F.lit(None).cast("string")
+    channels_of = F.lit(None).cast("map<string,variant>")
+    for name, (id_key, map_key, _) in MULTI_CHANNEL_FORMATS.items():
+        device_of = F.when(fmt == name, F.lower(J.text_or_number(J.member(obj, id_key)))).otherwise(device_of)
+        channels_of = F.when(fmt == name, J.object_entries(J.member(obj, map_key))).otherwise(channels_of)
     stamp = J.member(obj, "timestamp")
-    packets = (classified.filter(F.col("format") == fmt)
-               .select("seq", "payload", "format", *keep,
-                       F.lower(J.text_or_number(J.member(obj, id_key))).alias("device"),
-                       times.from_iso_millis(F.when(J.is_text(stamp), J.as_text(stamp))).alias("ts"),
-                       J.object_entries(J.member(obj, map_key)).alias("channels")))
-    packet_ok = F.col("device").isNotNull() & F.col("ts").isNotNull() & F.col("channels").isNotNull()
-    # A bad packet keeps one row with no channel; a good one explodes into its channels.
-    entries = F.when(packet_ok, F.map_entries("channels")).otherwise(
-        F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value"))))
-    rows = packets.select("seq", "payload", "format", *keep, "device", "ts", packet_ok.alias("packet_ok"),
-                          F.explode(entries).alias("entry"))
-    if skipped is not None:
-        rows = rows.filter(~F.coalesce(F.col("entry.key") == skipped, F.lit(False)))
+    n, t, v = (J.member(obj, k) for k in ("n", "t", "v"))
+    df = df.withColumns({
+        "_senml_id": F.when(fmt == SENML, F.lower(J.text_or_number(n))),
+        "_senml_ts": F.when(fmt == SENML, times.from_epoch_seconds(F.when(J.is_integer(t), J.as_long(t)))),
+        "_senml_value": F.when(fmt == SENML, J.number_or_numeric_text(v)),
+        "_device": device_of,
+        "_iso_ts": F.when(multi, times.from_iso_millis(F.when(J.is_text(stamp), J.as_text(stamp)))),
+        "_channels": channels_of,
+    })
+    senml_ok = F.col("_senml_id").isNotNull() & F.col("_senml_ts").isNotNull() & F.col("_senml_value").isNotNull()
+    multi_ok = F.col("_device").isNotNull() & F.col("_iso_ts").isNotNull() & F.col("_channels").isNotNull()
+    packet_reason = (F.when(fmt == INVALID, F.lit("not_json_object"))
+                     .when(fmt == UNKNOWN_FORMAT, F.lit("unknown_format"))
+                     .when((fmt == SENML) & ~senml_ok, F.lit("bad_packet"))
+                     .when(multi & ~multi_ok, F.lit("bad_packet")))
+    df = df.withColumn("_packet_reason", packet_reason)
+    # A good multi-channel packet explodes into its channels; any other packet keeps one row.
+    single = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value")))
+    entries = F.when(multi & F.col("_packet_reason").isNull(), F.map_entries("_channels")).otherwise(single)
+    rows = df.select("seq", "payload", "format", *keep, "_senml_id", "_senml_ts", "_senml_value", "_device", "_iso_ts",
+                     "_packet_reason", F.explode(entries).alias("entry"))
+    for name, (_, _, skipped) in MULTI_CHANNEL_FORMATS.items():
+        if skipped is not None:
+            rows = rows.filter(~((F.col("format") == name) & F.coalesce(F.col("entry.key") == skipped, F.lit(False))))
+    is_multi = F.col("format").isin(*MULTI_CHANNEL_FORMATS)
+    good_packet = F.col("_packet_reason").isNull()
     value = F.col("entry.value")
+    raw_value = (F.when(F.col("format") == SENML, F.col("_senml_value"))
+                 .when(is_multi & good_packet & J.is_number(value), J.as_double(value)))
     return rows.select(
         "seq", "payload", "format", *keep,
-        F.when(F.col("packet_ok"), F.concat_ws("-", F.col("device"), F.col("entry.key"))).alias("sensor_id"),
-        "ts",
-        F.when(J.is_number(value), J.as_double(value)).alias("raw_value"),
+        F.when(good_packet, F.when(F.col("format") == SENML, F.col("_senml_id"))
+               .otherwise(F.concat_ws("-", F.col("_device"), F.col("entry.key")))).alias("sensor_id"),
+        F.when(good_packet, F.coalesce(F.col("_senml_ts"), F.col("_iso_ts"))).alias("ts"),
+        F.when(good_packet, raw_value).alias("raw_value"),
         F.col("entry.key").alias("channel"),
-        F.col("packet_ok"),
+        F.coalesce(F.col("_packet_reason"), F.when(raw_value.isNull(), F.lit("bad_channel"))).alias("reason"),
     )
 
 
-def parse_all(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every outcome of every packet: readings (``reason`` NULL) and rejects (``reason`` set).
-
-    Columns: seq, payload, format, sensor_id, ts, raw_value, channel, reason, and the ``keep`` columns.
-    """
-    classified = classify_packets(topic, keep)
-    senml = _senml(classified, keep).withColumn(
-        "reason", F.when(F.col("sensor_id").isNull() | F.col("ts").isNull() | F.col("raw_value").isNull(),
-                         F.lit("bad_packet")))
-    multi = None
-    for fmt in MULTI_CHANNEL_FORMATS:
-        part = _multi_channel(classified, fmt, keep)
-        part = part.withColumn(
-            "reason", F.when(~F.col("packet_ok"), F.lit("bad_packet"))
-            .when(F.col("raw_value").isNull(), F.lit("bad_channel"))).drop("packet_ok")
-        multi = part if multi is None else multi.unionByName(part)
-    others = (classified.filter(F.col("format").isin(INVALID, UNKNOWN_FORMAT))
-              .select("seq", "payload", "format", *keep,
-                      F.lit(None).cast("string").alias("sensor_id"),
-                      F.lit(None).cast("timestamp").alias("ts"),
-                      F.lit(None).cast("double").alias("raw_value"),
-                      F.lit(None).cast("string").alias("channel"),
-                      F.when(F.col("format") == INVALID, F.lit("not_json_object"))
-                      .otherwise(F.lit("unknown_format")).alias("reason")))
-    return senml.unionByName(multi).unionByName(others)
-
-
 def parsed_readings(outcomes: DataFrame, distinct: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Readings from ``parse_all``; ``distinct`` keeps one per (seq, sensor_id)."""
     rows = outcomes.filter(F.col("reason").isNull()).select(*READING_FIELDS, *keep)
