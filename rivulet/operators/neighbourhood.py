@@ -235,8 +235,15 @@ def neighbourhood_alerts(readings: DataFrame, alpha: float = ALPHA, threshold: f
 
 def sensor_alert_summary(readings: DataFrame, alpha: float = ALPHA, threshold: float = THRESHOLD,
                          within_seconds: int = PAIR_WITHIN_SECONDS) -> DataFrame:
-    """Per sensor: readings, deviations, alerts, first and last alert time, largest deviation."""
-    averaged = neighborhood_ewma(readings, alpha=alpha)
+    """Per sensor: readings, deviations, alerts, first and last alert time, largest deviation.
+
+    Three results read the averaged readings, so they are checkpointed once (to
+    the shared checkpoint folder) instead of folding the averages three times.
+    """
+    from rivulet.session import checkpoint_root
+
+    checkpoint_root(readings.sparkSession)
+    averaged = neighborhood_ewma(readings, alpha=alpha).checkpoint()
     deviating = deviating_readings(averaged, threshold)
     alerts = rising_alerts(deviation_pairs(deviating, within_seconds), band=threshold)
     per_reading = (averaged.groupBy("sensor_id")

@@ -107,3 +107,15 @@ def alarm_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = decode_alerts(spark, data_dir)
     return alerts.select("seq", "sensor_id", "ts",
                          AF.alarm_message(F.col("value"), F.col("lower"), F.col("upper")).alias("message"))
+
+
+def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rich-topic records the reading decoder drops, one per seq, with the first reason found."""
+    decoded = codecs.decode_readings(_topic(spark, data_dir, "rich_messages"))
+    return codecs.rejects(decoded).withColumnRenamed("reject_reason", "reason").distinct()
+
+
+def rejected_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update-topic records the update decoder drops, one per seq, with the first reason found."""
+    decoded = codecs.decode_updates(_topic(spark, data_dir, "update_messages"))
+    return codecs.rejects(decoded).withColumnRenamed("reject_reason", "reason").distinct()

@@ -559,3 +559,43 @@ SELECT make_timestamp(t0 + k0 * 15000000) AS start, make_timestamp(t0 + k1 * 150
        make_timestamp(t0 + k0 * 15000000) + INTERVAL 60 SECOND AS fires_at, CAST(min_count AS BIGINT) AS min_count
 FROM runs WHERE (k1 - k0) * 15 >= 60
 """
+
+# ------------------------------------------------------------------ quarantined topic records
+
+
+def _rejects(topic: str, checks: list[tuple[str, str]]) -> str:
+    cases = "\n".join(f"       WHEN NOT coalesce({cond}, false) THEN '{reason}'" for cond, reason in checks)
+    return f"""
+WITH src AS (SELECT DISTINCT seq, payload FROM {topic}),
+o AS (
+  SELECT seq, payload,
+         CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' AND NOT regexp_matches(payload, ',\\s*[}}\\]]')
+              THEN CAST(payload AS JSON) END AS j
+  FROM src
+)
+SELECT seq, reason, payload FROM (
+  SELECT seq, payload, CASE WHEN j IS NULL THEN 'not_json_object'
+{cases}
+       END AS reason
+  FROM o)
+WHERE reason IS NOT NULL
+"""
+
+
+_ID_OK = "json_type(j, '$.n') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')"
+_NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+REJECTED_READINGS = _rejects("rich_messages", [
+    (_ID_OK, "bad_sensor_id"),
+    ("json_type(j, '$.t') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(j->>'$.t' AS BIGINT) BETWEEN -62135596800000 AND 253402300799999",
+     "bad_time"),
+    (f"json_type(j, '$.v') IN {_NUM}", "bad_value"),
+])
+
+REJECTED_UPDATES = _rejects("update_messages", [
+    (_ID_OK, "bad_sensor_id"),
+    ("json_type(j, '$.t') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(j->>'$.t' AS BIGINT) BETWEEN -62135596800 AND 253402300799",
+     "bad_time"),
+    ("json_type(j, '$.p') = 'VARCHAR'", "bad_parameter"),
+    ("json_type(j, '$.v') = 'VARCHAR'", "bad_value"),
+])
