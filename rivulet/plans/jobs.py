@@ -90,3 +90,49 @@ def run_passthrough_job(spark: SparkSession, data_dir: str, out_dir: str, archiv
     _publish(codecs.encode_readings(stamped), f"{out_dir}/topics/stamped")
     store.upsert(spark, archive_root, "measurements", stamped)
     return store.read_archive(spark, archive_root, "measurements").drop("day")
+
+
+def write_attribute_snapshot(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write each sensor's newest attribute values (value@epoch_ms) where enrichment can warm-start from them."""
+    snapshot = enrich.attribute_snapshot(codecs.decoded_updates(read_table(spark, data_dir, "update_messages")))
+    snapshot.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def seed_attributes_from_snapshot(spark: SparkSession, data_dir: str, snapshot_path: str) -> DataFrame:
+    """Attributes as of each packet reading, starting from a written snapshot instead of the initial values."""
+    readings = packets.parse_packets(read_table(spark, data_dir, "raw_packets"), distinct=False).select("seq", "sensor_id", "ts")
+    seeds = enrich.seeds_from_snapshot(spark.read.parquet(snapshot_path))
+    updates = codecs.decoded_updates(read_table(spark, data_dir, "update_messages"))
+    return enrich.asof_attributes(readings, updates, seeds=seeds, drop_copies=True)
+
+
+def run_passthrough_stream(spark: SparkSession, data_dir: str, out_dir: str, archive_root: str, slices: int = 4) -> DataFrame:
+    """The smoke job as a stream: each micro-batch is logged, published and upserted in one ``foreachBatch``.
+
+    Every output of a micro-batch goes to a folder named by its batch id and is
+    overwritten on a retry, and the upsert is last-writer-wins, so a restarted
+    query repeats nothing.
+    """
+    from rivulet.schemas import TOPIC_LOG
+    from rivulet.streaming.replay import replay_topic
+
+    store.create_archive(spark, archive_root)
+    stored = read_table(spark, data_dir, "stored_measurements").withColumn("seq", F.lit(-1).cast("long"))
+    store.append_new(spark, archive_root, "measurements", stored)
+    source = replay_topic(read_table(spark, data_dir, "rich_messages"), f"{out_dir}/_source", slices)
+    stream = (spark.readStream.schema(TOPIC_LOG).option("maxFilesPerTrigger", 1).parquet(source)
+              .withWatermark("arrival_ts", "1 hour").dropDuplicatesWithinWatermark(["seq"]))
+    stamped = constant_enrich(codecs.good(codecs.decode_readings(stream)).drop("payload"))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        staged = _stage(batch, f"{out_dir}/_staging/batch={batch_id}")
+        staged.write.mode("overwrite").json(f"{out_dir}/log/batch={batch_id}")
+        codecs.encode_readings(staged).select(F.col("payload").alias("value"), F.col("seq").cast("string").alias("key")) \
+            .write.mode("overwrite").json(f"{out_dir}/topics/stamped/batch={batch_id}")
+        store.upsert(spark, archive_root, "measurements", staged)
+
+    query = (stamped.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return store.read_archive(spark, archive_root, "measurements").drop("day")

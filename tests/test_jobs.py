@@ -62,3 +62,20 @@ def archive_rejects(spark, small_dir):
     from rivulet.plans import ingest
 
     return ingest.rejected_packets(spark, small_dir).count()
+
+
+def test_snapshot_warm_start(spark, small_dir):
+    from rivulet.plans import enrichment
+
+    path = _fresh_folder() + "/snapshot"
+    snap = jobs.write_attribute_snapshot(spark, small_dir, path)
+    assert snap.count() == enrichment.attribute_snapshot(spark, small_dir).count()
+    seeded = jobs.seed_attributes_from_snapshot(spark, small_dir, path)
+    assert seeded.count() == enrichment.packet_readings(spark, small_dir).count()
+
+
+def test_passthrough_stream_equals_batch(spark, small_dir):
+    root, out = _fresh_folder(), _fresh_folder()
+    table = jobs.run_passthrough_stream(spark, small_dir, out, root).toPandas()
+    expected = archive.passthrough_job(spark, small_dir).toPandas()
+    assert not compare_frames(table[list(expected.columns)], expected)
