@@ -10,6 +10,8 @@ from rivulet.operators import codecs
 
 UTC = dt.timezone.utc
 
+# All payloads in this module are made up for the tests; some are malformed on purpose.
+
 
 def test_reading_defaults_and_cells(spark):
     payloads = ['{"n":"A1","t":1772410162256,"v":1.5,"r":"612489549322387631","ty":"flow"}',

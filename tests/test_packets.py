@@ -5,6 +5,8 @@ from conftest import topic
 from rivulet.operators import packets
 
 T = '"2024-01-01T00:00:00.250Z"'
+
+# All payloads in this module are made up for the tests; some are malformed on purpose.
 BASE = dt.datetime(2024, 1, 1)
 
 
