@@ -176,12 +176,12 @@ def encode_updates(updates: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- alerts
 
 # The alert writer of earlier releases leaves one comma before the closing brace.
-_TRAILING_COMMA = r",(\s*)\}(\s*)$"
+_TRAILING_COMMA = r",\}(\s*)$"
 
 
 def decode_alerts(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Alert JSON to (sensor, time, value, lower, upper); tolerates one trailing comma."""
-    repaired = F.regexp_replace(F.col("payload"), _TRAILING_COMMA, "$1}$2")
+    repaired = F.regexp_replace(F.col("payload"), _TRAILING_COMMA, "}$1")
     df, m, k = _members(topic, repaired, ["n", "t", "v", "min", "max"])
     ts = times.from_epoch_millis(F.when(_is_integer(k["t"]), J.as_long(m["t"])))
     reason = _first_failure(

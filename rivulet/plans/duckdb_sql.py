@@ -209,7 +209,7 @@ updates AS (
 DECODE_UPDATES = "WITH " + DECODED_UPDATES + "SELECT seq, sensor_id, ts, parameter, value FROM updates"
 
 DECODED_ALERTS = r"""
-asrc AS (SELECT DISTINCT seq, regexp_replace(payload, ',(\s*)\}(\s*)$', '\1}\2') AS payload FROM alert_messages),
+asrc AS (SELECT DISTINCT seq, regexp_replace(payload, ',\}(\s*)$', '}\1') AS payload FROM alert_messages),
 aobj AS (
   SELECT seq, CAST(payload AS JSON) AS j FROM asrc
   WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND NOT regexp_matches(payload, ',\s*[}\]]')
