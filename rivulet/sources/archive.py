@@ -1,5 +1,6 @@
 """The keyed archive as Parquet tables partitioned by day: measurements, parameters and alarms.
 
+Files are sorted by key within each day, so reads of one sensor skip most row groups.
 Writes follow the archive's key rules.  ``append_new`` inserts only keys that
 are not stored yet (anti join against the stored keys of the touched days), so a
 replay or a retried job inserts nothing twice.  ``upsert`` rewrites only the
@@ -55,7 +56,8 @@ def append_new(spark: SparkSession, root: str, name: str, batch: DataFrame) -> i
     stored = read_archive(spark, root, name).join(rows.select("day").distinct(), on="day", how="left_semi")
     new = A.new_rows(rows, stored, [*key, "day"], [*columns, "day"])
     counted = Observation(f"added_{name}")
-    new.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy("day").parquet(table_path(root, name))
+    clustered = new.sortWithinPartitions("day", *key)
+    clustered.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy("day").parquet(table_path(root, name))
     return int(counted.get["rows"])
 
 
@@ -67,7 +69,7 @@ def upsert(spark: SparkSession, root: str, name: str, batch: DataFrame) -> None:
     current = read_archive(spark, root, name).join(days, on="day", how="left_semi")
     merged = A.upsert(rows, current, [*key, "day"], [*columns, "day"])
     staging = session.scratch_path(spark, f"upsert-{name}")
-    merged.write.mode("overwrite").partitionBy("day").parquet(staging)
+    merged.sortWithinPartitions("day", *key).write.mode("overwrite").partitionBy("day").parquet(staging)
     staged = spark.read.schema(_with_day(SCHEMAS[name])).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table_path(root, name)))
