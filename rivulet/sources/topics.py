@@ -32,16 +32,48 @@ def start_position(topic: DataFrame, mode: str = EARLIEST, start_time=None, save
     return joined.filter(keep).select("seq", "broker_partition", "arrival_ts", "payload")
 
 
-def kafka_starting_offsets(topic_name: str, mode: str = EARLIEST, saved: dict[int, int] | None = None) -> str:
+def kafka_starting_offsets(topic_name: str, mode: str = EARLIEST, saved: dict[int, int] | None = None,
+                           partitions: int | None = None) -> str:
     """The ``startingOffsets`` option of Spark's Kafka source for the same choice.
 
     Saved positions are the last offsets read, so reading resumes one after them.
+    Kafka needs an offset for every partition once any is given: with
+    ``partitions`` the others start at the mode's end (-2 earliest, -1 latest).
     A running query's own checkpoint always takes precedence over this option.
     """
     if not saved:
         return mode
-    default = -2 if mode == EARLIEST else -1
     offsets = {str(p): int(o) + 1 for p, o in saved.items()}
-    offsets.setdefault("-", default)
-    offsets.pop("-")
+    for p in range(partitions or 0):
+        offsets.setdefault(str(p), -2 if mode == EARLIEST else -1)
     return json.dumps({topic_name: offsets})
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka source rows (key, value, topic, partition, offset, timestamp) as a topic log.
+
+    ``seq`` is the offset, ``broker_partition`` the partition and ``arrival_ts``
+    the broker timestamp; the payload is the value as UTF-8 text.  Offsets number
+    records within a partition, so jobs that need a seq unique across partitions
+    should combine the two.
+    """
+    return records.select(
+        F.col("offset").cast("long").alias("seq"),
+        F.col("partition").cast("int").alias("broker_partition"),
+        F.col("timestamp").alias("arrival_ts"),
+        F.col("value").cast("string").alias("payload"),
+    )
+
+
+def read_kafka_topic(spark, servers: str, topic_name: str, mode: str = EARLIEST, saved: dict[int, int] | None = None,
+                     partitions: int | None = None, stream: bool = True) -> DataFrame:
+    """A topic as a (streaming) topic log through Spark's Kafka source; needs the Kafka connector on the classpath."""
+    reader = spark.readStream if stream else spark.read
+    records = (reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic_name)
+               .option("startingOffsets", kafka_starting_offsets(topic_name, mode, saved, partitions)).load())
+    return from_kafka_records(records)
+
+
+def to_kafka_records(records: DataFrame) -> DataFrame:
+    """Encoded records (seq, payload) as Kafka sink rows: no key, as the jobs publish unkeyed JSON."""
+    return records.select(F.lit(None).cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"))
