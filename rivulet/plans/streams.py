@@ -136,17 +136,29 @@ def update_stream_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/copy")
 
 
-def enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings enriched as they arrive with the attribute updates already received."""
+def enrichment_stream(spark: SparkSession, data_dir: str, stop_first_after: int | None = None) -> DataFrame:
+    """Readings enriched as they arrive with the attribute updates already received.
+
+    With ``stop_first_after`` the query is stopped after that many micro-batches
+    and started again from its checkpoint, as after a crash.
+    """
     root = session.scratch_path(spark, "enrichment-stream")
     raw = replay_topic(read_table(spark, data_dir, "raw_packets"), f"{root}/raw", REPLAY_SLICES)
     upd = replay_topic(read_table(spark, data_dir, "update_messages"), f"{root}/updates", REPLAY_SLICES)
-    raw_stream = _distinct_records(spark.readStream.schema(TOPIC_LOG).option("maxFilesPerTrigger", 1).parquet(raw))
-    upd_stream = _distinct_records(spark.readStream.schema(TOPIC_LOG).option("maxFilesPerTrigger", 1).parquet(upd))
-    readings = packets.parsed_readings(packets.parse_all(raw_stream, keep=("arrival_ts",)), distinct=False, keep=("arrival_ts",))
-    updates = codecs.good(codecs.decode_updates(upd_stream, keep=("arrival_ts",))).drop("payload")
-    enriched = enrich.apply_attributes(se.enrich_stream(se.timeline_stream(readings, updates)))
-    query = (enriched.writeStream.format("parquet").option("path", f"{root}/enriched")
-             .option("checkpointLocation", f"{root}/enriched-checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+
+    def start(trigger: dict):
+        raw_stream = _distinct_records(spark.readStream.schema(TOPIC_LOG).option("maxFilesPerTrigger", 1).parquet(raw))
+        upd_stream = _distinct_records(spark.readStream.schema(TOPIC_LOG).option("maxFilesPerTrigger", 1).parquet(upd))
+        readings = packets.parsed_readings(packets.parse_all(raw_stream, keep=("arrival_ts",)), distinct=False, keep=("arrival_ts",))
+        updates = codecs.good(codecs.decode_updates(upd_stream, keep=("arrival_ts",))).drop("payload")
+        enriched = enrich.apply_attributes(se.enrich_stream(se.timeline_stream(readings, updates)))
+        return (enriched.writeStream.format("parquet").option("path", f"{root}/enriched")
+                .option("checkpointLocation", f"{root}/enriched-checkpoint").trigger(**trigger).start())
+
+    if stop_first_after:
+        query = start({"processingTime": "0 seconds"})
+        while query.isActive and len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0]) < stop_first_after:
+            query.awaitTermination(0.2)
+        query.stop()
+    start({"availableNow": True}).awaitTermination()
     return spark.read.parquet(f"{root}/enriched")

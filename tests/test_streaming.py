@@ -35,3 +35,11 @@ def test_enrichment_stream_emits_each_reading_once(spark, small_dir):
 
     got = streams.enrichment_stream(spark, small_dir)
     assert got.count() == enrichment.packet_readings(spark, small_dir).count()
+
+
+def test_enrichment_stream_restart_neither_loses_nor_repeats(spark, small_dir):
+    from rivulet.plans import enrichment
+
+    got = streams.enrichment_stream(spark, small_dir, stop_first_after=1)
+    keys = got.select("seq", "sensor_id")
+    assert keys.count() == keys.distinct().count() == enrichment.packet_readings(spark, small_dir).count()
