@@ -43,3 +43,10 @@ def test_enrichment_stream_restart_neither_loses_nor_repeats(spark, small_dir):
     got = streams.enrichment_stream(spark, small_dir, stop_first_after=1)
     keys = got.select("seq", "sensor_id")
     assert keys.count() == keys.distinct().count() == enrichment.packet_readings(spark, small_dir).count()
+
+
+def test_stream_alerts_equal_batch_over_on_time_averages(spark, small_dir):
+    on_time = archive.late_readings(spark, small_dir).filter(~F.col("late")).select("seq")
+    averaged = nb.neighborhood_ewma(neighbourhood.rich_readings(spark, small_dir)).join(on_time, "seq", "left_semi")
+    expected = nb.rising_alerts(nb.deviation_pairs(nb.deviating_readings(averaged))).toPandas()
+    assert not compare_frames(streams.stream_alerts(spark, small_dir).toPandas(), expected)
