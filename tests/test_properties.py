@@ -60,3 +60,20 @@ def test_ewma_does_not_depend_on_chunking(spark, small_dir):
     a = nb.neighborhood_ewma(rows, chunk_seconds=60).toPandas()
     b = nb.neighborhood_ewma(rows, chunk_seconds=86400 * 365).toPandas()
     assert not compare_frames(a, b, rel=1e-10)
+
+
+@pytest.mark.parametrize("seq_chunk", [1, 3, 1 << 20])
+def test_watermark_scan_matches_brute_force_across_chunks(spark, seq_chunk):
+    from rivulet.operators import audits
+
+    rnd = random.Random(seq_chunk)
+    rows = [(seq, rnd.randint(0, 2), f"s{seq % 4}", T0 + dt.timedelta(seconds=rnd.randint(0, 600))) for seq in range(1, 80)]
+    df = spark.createDataFrame(rows, "seq long, broker_partition int, sensor_id string, ts timestamp")
+    got = {r["seq"]: (r["late"], r["lateness"]) for r in audits.late_readings(df, seq_chunk=seq_chunk).collect()}
+    for seq, part, _, ts in rows:
+        earlier = [t for s, p, _, t in rows if p == part and s < seq]
+        mark = max(earlier) - dt.timedelta(seconds=60) if earlier else None
+        late = mark is not None and ts <= mark
+        assert got[seq][0] == late
+        if late:
+            assert got[seq][1] == pytest.approx((mark - ts).total_seconds())
