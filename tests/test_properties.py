@@ -77,3 +77,16 @@ def test_watermark_scan_matches_brute_force_across_chunks(spark, seq_chunk):
         assert got[seq][0] == late
         if late:
             assert got[seq][1] == pytest.approx((mark - ts).total_seconds())
+
+
+def test_low_count_runs_do_not_depend_on_slicing(spark, data_root):
+    import os
+
+    from rivulet.operators import monitoring
+    from rivulet.sources.tables import read_table
+
+    samples = read_table(spark, os.path.join(data_root, "sf0.01"), "metric_samples")
+    whole = monitoring.sustained_low_count(samples).toPandas()
+    sliced = monitoring.sustained_low_count(samples, steps_per_slice=7).toPandas()
+    assert len(whole) > 0
+    assert not compare_frames(sliced, whole)
