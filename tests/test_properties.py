@@ -90,3 +90,31 @@ def test_low_count_runs_do_not_depend_on_slicing(spark, data_root):
     sliced = monitoring.sustained_low_count(samples, steps_per_slice=7).toPandas()
     assert len(whole) > 0
     assert not compare_frames(sliced, whole)
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_calibration_matches_brute_force(spark, seed):
+    from rivulet.functions import curves
+
+    rnd = random.Random(seed)
+    rows = []
+    for _ in range(60):
+        xs = sorted(rnd.sample(range(-50, 200), rnd.randint(1, 5)))
+        if rnd.random() < 0.2:
+            xs = xs[::-1]
+        knots = [(x, rnd.uniform(-10, 10)) for x in xs]
+        text = "[" + ", ".join(f"({x}, {y!r})" for x, y in knots) + "]"
+        value = float(rnd.choice(xs)) if rnd.random() < 0.3 else rnd.uniform(-60, 210)
+        rows.append((text, value, knots))
+    df = spark.createDataFrame([(t, v) for t, v, _ in rows], "curve string, v double")
+    got = [r["out"] for r in curves.add_calibration(df, "v", "curve", "out").collect()]
+
+    def expected(knots, v):
+        xs = [k[0] for k in knots]
+        if len(knots) < 2 or any(b <= a for a, b in zip(xs, xs[1:])) or v < xs[0] or v > xs[-1]:
+            return -99.0
+        i = min(max(sum(x <= v for x in xs), 1), len(xs) - 1) - 1
+        (x0, y0), (x1, y1) = knots[i], knots[i + 1]
+        return y0 + (y1 - y0) / (x1 - x0) * (v - x0)
+
+    assert got == pytest.approx([expected(k, v) for _, v, k in rows])
