@@ -13,7 +13,7 @@ SEQ_CHUNK = 1 << 20
 
 
 def late_readings(readings: DataFrame, allowed_seconds: int = ALLOWED_DISORDER_SECONDS,
-                  seq_chunk: int = SEQ_CHUNK) -> DataFrame:
+                  seq_chunk: int = SEQ_CHUNK, drop_copies: bool = False) -> DataFrame:
     """Mark rows that arrive behind the per-partition event-time watermark.
 
     The watermark of a row is the greatest ts among rows of the same
@@ -25,6 +25,10 @@ def late_readings(readings: DataFrame, allowed_seconds: int = ALLOWED_DISORDER_S
     """
     rows = readings.select("seq", "broker_partition", "sensor_id", "ts").withColumn(
         "chunk", F.floor(F.col("seq") / F.lit(seq_chunk)).cast("long"))
+    if drop_copies:
+        # Copies of a record share partition and chunk: drop them on the partitioning the scans need anyway.
+        parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(parts, "broker_partition", "chunk").distinct()
     chunk_max = rows.groupBy("broker_partition", "chunk").agg(F.max("ts").alias("chunk_max"))
     earlier_chunks = Window.partitionBy("broker_partition").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = chunk_max.select("broker_partition", "chunk", F.max("chunk_max").over(earlier_chunks).alias("before_chunk"))

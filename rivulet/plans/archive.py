@@ -102,8 +102,8 @@ def attribute_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rich readings that arrive behind the 60-second per-partition watermark."""
-    rich = codecs.decoded_readings(read_table(spark, data_dir, "rich_messages"), keep=("broker_partition",))
-    return audits.late_readings(rich)
+    decoded = codecs.decode_readings(read_table(spark, data_dir, "rich_messages"), keep=("broker_partition",))
+    return audits.late_readings(codecs.good(decoded).drop("payload"), drop_copies=True)
 
 
 def unlocated_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
