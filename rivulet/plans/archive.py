@@ -18,6 +18,16 @@ def _rich(spark: SparkSession, data_dir: str) -> DataFrame:
     return codecs.decoded_readings(read_table(spark, data_dir, "rich_messages"))
 
 
+def _rich_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded rich readings hash-partitioned by (sensor_id, ts), copies of a seq dropped on that partitioning.
+
+    The per-key grouping and the anti join against the stored keys then need no further shuffle of the readings.
+    """
+    rows = codecs.good(codecs.decode_readings(read_table(spark, data_dir, "rich_messages"))).drop("payload")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return codecs.distinct_copies(rows.repartition(parts, *A.MEASUREMENT_KEY))
+
+
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return codecs.decoded_updates(read_table(spark, data_dir, "update_messages"))
 
@@ -30,7 +40,7 @@ def _alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements table after inserting rich readings where the (sensor, ts) key is absent."""
     stored = read_table(spark, data_dir, "stored_measurements")
-    return A.insert_if_absent(_rich(spark, data_dir), stored, A.MEASUREMENT_KEY, MEASUREMENT_COLUMNS)
+    return A.insert_if_absent(_rich_by_key(spark, data_dir), stored, A.MEASUREMENT_KEY, MEASUREMENT_COLUMNS)
 
 
 def archive_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +58,13 @@ def archive_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements table after a last-writer-wins write of the rich readings."""
     stored = read_table(spark, data_dir, "stored_measurements")
-    return A.upsert(_rich(spark, data_dir), stored, A.MEASUREMENT_KEY, MEASUREMENT_COLUMNS)
+    return A.upsert(_rich_by_key(spark, data_dir), stored, A.MEASUREMENT_KEY, MEASUREMENT_COLUMNS)
 
 
 def storage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before, added and after for each of the three archive tables."""
     parts = []
-    for name, batch, stored_name in (("measurements", _rich(spark, data_dir), "stored_measurements"),
+    for name, batch, stored_name in (("measurements", _rich_by_key(spark, data_dir), "stored_measurements"),
                                      ("parameters", _updates(spark, data_dir), "stored_parameters"),
                                      ("alarms", _alarms(spark, data_dir), "stored_alarms")):
         columns, key = A.TABLES[name]
@@ -65,21 +75,21 @@ def storage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passthrough_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements table after upserting constant-enriched rich readings."""
-    stamped = constant_enrich(_rich(spark, data_dir))
+    stamped = constant_enrich(_rich_by_key(spark, data_dir))
     stored = read_table(spark, data_dir, "stored_measurements")
     return A.upsert(stamped, stored, A.MEASUREMENT_KEY, MEASUREMENT_COLUMNS)
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest-arriving rich reading per (sensor, ts), with how many rows share the key."""
-    rich = _rich(spark, data_dir)
+    rich = _rich_by_key(spark, data_dir)
     return A.first_per_key(rich, A.MEASUREMENT_KEY, with_copies=True).select(
         "sensor_id", "ts", "seq", "raw_value", "location", "type", "unit", "con_value", "grid_cell", "copies")
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading keys sent more than once with different values."""
-    return A.conflicting_duplicates(_rich(spark, data_dir))
+    return A.conflicting_duplicates(_rich_by_key(spark, data_dir))
 
 
 def sensor_history(spark: SparkSession, data_dir: str, n: int = 100, ts_from=None, ts_to=None) -> DataFrame:
