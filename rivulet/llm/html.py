@@ -164,7 +164,8 @@ class ContentModel:
         odds[0] = -3.0
         sent = [0.0] * len(odds)
         for i in range(len(odds) - 1, 0, -1):
-            if page.hidden[i]:
+            # Hidden elements and those named for their purpose stand anywhere, so they say nothing about their parent.
+            if page.hidden[i] or page.roles[i] in ("side", "main"):
                 continue
             chance = _chance(odds[i])
             sent[i] = log((stay * chance + (1 - stay) * (1 - chance)) / (turn * chance + (1 - turn) * (1 - chance)))
