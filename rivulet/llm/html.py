@@ -150,8 +150,8 @@ class ContentModel:
 
         # An element named for its purpose settles what it is. Plain elements such as paragraphs and links occur in both
         # kinds of places, whatever the labelled pages show, so they only lean one way.
-        self.roles = {role: mild(ratio("role", role, 0.5)) for role in {k[2] for k in seen if k[0] == "role"}} | {"side": -20.0, "main": 6.0}
-        self.sizes = {size: mild(ratio("size", size, 5.0)) for size in ("none", "short", "line", "long")}
+        self.roles = {role: mild(ratio("role", role, 0.5)) for role in {k[2] for k in seen if k[0] == "role"}} | {"side": -20.0, "main": 20.0}
+        self.sizes = {size: mild(ratio("size", size, 5.0)) for size in ("short", "line", "long")} | {"none": 0.0}
         # Even where no labelled page shows it, content can hold other things, and other things content.
         self.steps = {
             before: min(0.98, max(0.02, (seen["step", before, True] + 1) / (seen["step", before, True] + seen["step", before, False] + 2))) for before in (False, True)
