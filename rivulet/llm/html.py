@@ -146,10 +146,10 @@ class ContentModel:
             return log((seen[kind, True, value] + least) / (total[True] + 20 * least)) - log((seen[kind, False, value] + least) / (total[False] + 20 * least))
 
         def mild(value: float) -> float:
-            return max(-1.0, min(1.0, value))
+            return max(-0.2, min(1.0, value))
 
-        # An element named for its purpose settles what it is. Plain elements such as paragraphs and links occur in both
-        # kinds of places, whatever the labelled pages show, so they only lean one way.
+        # An element named for its purpose settles what it is. Paragraphs, lists and links stand in all kinds of places,
+        # whatever the labelled pages show, and so do short texts, so they hardly lean towards being no content.
         self.roles = {role: mild(ratio("role", role, 0.5)) for role in {k[2] for k in seen if k[0] == "role"}} | {"side": -20.0, "main": 20.0}
         self.sizes = {size: mild(ratio("size", size, 5.0)) for size in ("short", "line", "long")} | {"none": 0.0}
         # Even where no labelled page shows it, content can hold other things, and other things content.
