@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import read_table, staged
+from rivulet.llm.rolling import Rolling
 
 WINDOW = 10  # words that must agree; shorter items must agree as a whole
 BLOCK_BYTES = 16 << 20  # benchmark text searched in one pass and sent to every task
@@ -25,21 +26,13 @@ FOUND = "struct<n_words:bigint,hits:array<struct<start:bigint,end:bigint>>,items
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 _IN_WORD = ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128)
-_CODES = np.random.default_rng(1).integers(0, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
 
 
 class Words:
     """Fingerprints (64 bits) of the words of a run of bytes: letters, digits and everything beyond ASCII, lower-cased."""
 
     def __init__(self) -> None:
-        self.up = self.down = np.empty(0, np.uint64)
+        self.rolling = Rolling()
 
     def read(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """(fingerprint, first byte) of each word."""
@@ -47,11 +40,8 @@ class Words:
         inside = np.concatenate([[False], _IN_WORD[letters], [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
-        if len(letters) > len(self.up):
-            self.up, self.down = _powers(_BASE, len(letters)), _powers(pow(_BASE, -1, 1 << 64), len(letters))
-        total = np.concatenate([[np.uint64(0)], np.cumsum(_CODES[letters] * self.up[: len(letters)])])
-        mixed = (total[ends] - total[starts]) * self.down[starts]
-        return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93), starts
+        self.rolling.read(letters)
+        return self.rolling.of(starts, ends), starts
 
 
 @dataclass
