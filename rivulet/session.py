@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,13 +56,17 @@ def configured_checkpoint_root(spark: SparkSession) -> str | None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs keep streaming checkpoints, staged tables and cut lineage there.  The
-    setting must be present; a job never falls back to a machine-local folder.
+    Jobs keep streaming checkpoints, staged tables and cut lineage there.  A session that runs on this machine alone
+    gets a temporary folder when the setting is absent; on a cluster its executors could not read one, so there the
+    setting must be present.
     """
     root = configured_checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root
+    if root:
+        return root
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
+    return use_checkpoint_root(spark, tempfile.mkdtemp(prefix="rivulet-"))
 
 
 def use_checkpoint_root(spark: SparkSession, path: str) -> str:
