@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,16 @@ from rivulet.llm.common import read_table
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KEPT_WORDS = 1 << 19  # token ids of so many distinct words are kept per worker
+KEPT_WORDS = 1 << 20  # token ids of so many distinct words are kept per worker
 PIECE = 1 << 20  # characters split into words at once
 # The tokenizer starts a new word at every blank before a visible character, so ids do not depend on what surrounds it.
 _WORD = re.compile(r"(?= \S)")
+_WIDE = re.compile(r" \s| \Z|\0")
+
+
+def _words(text: str) -> list[str]:
+    """``text`` cut before every blank that a visible character follows; a plain split where all blanks are such."""
+    return _WORD.split(text) if _WIDE.search(text) else text.replace(" ", "\0 ").split("\0")
 
 
 class Encoder(dict):
@@ -40,14 +47,14 @@ class Encoder(dict):
         while start < len(text):
             cut = _WORD.search(text, start + PIECE) if len(text) - start > PIECE else None
             end = cut.start() if cut else len(text)
-            words = _WORD.split(text[start:end])
-            new = [w for w in dict.fromkeys(words) if w not in self]
+            words = _words(text[start:end])
+            new = list(set(words).difference(self))
             if new:
                 if len(self) + len(new) > KEPT_WORDS:
                     self.clear()
-                    new = list(dict.fromkeys(words))
+                    new = list(set(words))
                 for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    self[word] = np.array(found.ids, "<u4").tobytes()
+                    self[word] = pack_ids(f"<{len(found)}I", *found.ids)
             parts += map(self.__getitem__, words)
             start = end
         return b"".join(parts)
