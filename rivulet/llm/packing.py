@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from struct import pack as pack_ids
 
 import numpy as np
@@ -21,7 +22,7 @@ from rivulet.llm.common import read_table
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KEPT_WORDS = 1 << 20  # token ids of so many distinct words are kept per worker
+KEPT_WORDS = 3 << 19  # token ids of so many distinct words are kept per worker
 PIECE = 1 << 20  # characters split into words at once
 # The tokenizer starts a new word at every blank before a visible character, so ids do not depend on what surrounds it.
 _WORD = re.compile(r"(?= \S)")
@@ -33,13 +34,13 @@ def _words(text: str) -> list[str]:
     return _WORD.split(text) if _WIDE.search(text) else text.replace(" ", "\0 ").split("\0")
 
 
-class Encoder(dict):
-    """Token ids of texts as little-endian 32-bit numbers; a dictionary of the words met so far."""
+class Encoder:
+    """Token ids of texts as little-endian 32-bit numbers; the ids of words met before are kept."""
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def encode(self, text: str) -> bytes:
@@ -48,18 +49,24 @@ class Encoder(dict):
             cut = _WORD.search(text, start + PIECE) if len(text) - start > PIECE else None
             end = cut.start() if cut else len(text)
             words = _words(text[start:end])
-            new = list(set(words).difference(self))
+            new = list(set(words).difference(self.known))
             if new:
-                if len(self) + len(new) > KEPT_WORDS:
-                    self.clear()
+                if len(self.known) + len(new) > KEPT_WORDS:
+                    self.known.clear()
                     new = list(set(words))
                 for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    self[word] = pack_ids(f"<{len(found)}I", *found.ids)
-            parts += map(self.__getitem__, words)
+                    self.known[word] = pack_ids(f"<{len(found)}I", *found.ids)
+            parts += map(self.known.__getitem__, words)
             start = end
         return b"".join(parts)
 
 
+@cache
+def encoder(tokenizer_file: str) -> Encoder:
+    """One encoder per Python process, so that a worker keeps the words it met in earlier tasks."""
+    return Encoder(tokenizer_file)
+
+
 def binary_lengths(tokens: int, most: int = SEQUENCE) -> list[int]:
     """Lengths of a document's pieces: full sequences, then the powers of two that make up the rest, largest first."""
     rest = tokens % most
@@ -78,11 +85,11 @@ def pack(documents: DataFrame, tokenizer_file: str, key: str = "doc_id", text: s
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(tokenizer_file)
+        encode = encoder(tokenizer_file).encode
         for batch in batches:
             rows, starts, lengths, ids, totals, held = [], [], [], [], [], 0
             for row, value in enumerate(batch.column(1)):
-                tokens = encoder.encode(value.as_py() or "") + end
+                tokens = encode(value.as_py() or "") + end
                 total, start = len(tokens) // 4, 0
                 for length in binary_lengths(total, most):
                     rows.append(row)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import read_table
-from rivulet.llm.packing import Encoder, tokenizer_path
+from rivulet.llm.packing import encoder, tokenizer_path
 from rivulet.session import scratch_path
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -28,9 +28,9 @@ def counted(documents: DataFrame, tokenizer_file: str, version: str) -> DataFram
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(tokenizer_file)
+        encode = encoder(tokenizer_file).encode
         for texts in batches:
-            yield pd.Series([len(encoder.encode(text or "")) // 4 for text in texts], dtype="int64")
+            yield pd.Series([len(encode(text or "")) // 4 for text in texts], dtype="int64")
 
     size = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     return documents.select("source", "lang", F.lit(version).alias("tokenizer"), F.lit(1).cast("long").alias("n_docs"), size.alias("n_chars"), tokens("text").alias("n_tokens"))
