@@ -21,8 +21,8 @@ from rivulet.llm.rolling import Rolling
 
 LENGTH = 400  # bytes
 GRAM = 25  # bytes; the first buckets
-PIECE = 1 << 21  # bytes of text sorted into buckets at once
-GROUP_BYTES = 8 << 20  # text refined in one task at a time
+PIECE = 1 << 19  # bytes of text sorted into buckets at once
+GROUP_BYTES = 2 << 20  # text refined in one task at a time
 FULL_BUCKET = 4096  # buckets with more different stretches are refined string by string across tasks
 STRETCH = "key long, mark long, at long, n int, gram long, whole long"
 
