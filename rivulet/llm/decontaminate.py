@@ -104,7 +104,8 @@ def search(benchmark: Benchmark, words: np.ndarray, document: np.ndarray) -> tup
     known = benchmark.numbers(words)
     stop = np.flatnonzero(np.r_[(known[:-1] == 0) | (document[1:] != document[:-1]), True])
     stop = np.where(known[stop] == 0, stop, stop + 1)  # the first position that no match may cover
-    run = stop[np.searchsorted(stop, np.arange(len(known)), "left")] - np.arange(len(known))
+    at = np.arange(len(known))
+    run = np.append(stop, len(known))[np.searchsorted(stop, at, "right")] - at
     starts = np.flatnonzero((run >= least) & (known > 0))
     if not len(starts):
         return none, none

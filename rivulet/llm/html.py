@@ -139,7 +139,9 @@ class ContentModel:
             for i in range(1, len(page.roles)):
                 if not page.hidden[i]:
                     now = content[i]
-                    seen.update((("role", now, page.roles[i]), ("size", now, _size(page.letters[i])), ("step", content[page.parents[i]], now), ("all", now)))
+                    seen.update((("role", now, page.roles[i]), ("size", now, _size(page.letters[i])), ("all", now)))
+                    if page.roles[i] not in ("side", "main"):
+                        seen["step", content[page.parents[i]], now] += 1
         total = {now: seen["all", now] for now in (False, True)}
 
         def ratio(kind: str, value: str, least: float) -> float:
@@ -159,7 +161,14 @@ class ContentModel:
 
     def marginals(self, page: Page) -> list[float]:
         """Chance that each element is content, by one sweep of messages up the tree and one down."""
-        stay, turn = self.steps[True], self.steps[False]
+        stay = self.steps[True]
+        # What lies in an area named as a menu, notice or the like is hardly ever content.
+        aside = [False] * len(page.roles)
+        turns = [self.steps[False]] * len(page.roles)
+        for i in range(1, len(page.roles)):
+            aside[i] = page.roles[i] == "side" or aside[page.parents[i]] and page.roles[i] != "main"
+            if aside[i]:
+                turns[i] = 1e-6
         odds = [self.roles.get(r, 0.0) + self.sizes[_size(n)] for r, n in zip(page.roles, page.letters, strict=True)]
         odds[0] = -3.0
         sent = [0.0] * len(odds)
@@ -167,12 +176,12 @@ class ContentModel:
             # Hidden elements and those named for their purpose stand anywhere, so they say nothing about their parent.
             if page.hidden[i] or page.roles[i] in ("side", "main"):
                 continue
-            chance = _chance(odds[i])
+            chance, turn = _chance(odds[i]), turns[i]
             sent[i] = log((stay * chance + (1 - stay) * (1 - chance)) / (turn * chance + (1 - turn) * (1 - chance)))
             odds[page.parents[i]] += sent[i]
         for i in range(1, len(odds)):
             above = _chance(odds[page.parents[i]] - sent[i])
-            content = above * stay + (1 - above) * turn
+            content = above * stay + (1 - above) * turns[i]
             odds[i] += log(content / (1 - content))
         return [_chance(o) for o in odds]
 

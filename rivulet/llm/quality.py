@@ -102,11 +102,14 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, penalty: float = 1e-2) -> Q
     def chance(x: np.ndarray, w: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(x @ w)))
 
+    # Half of the rows learn to tell trusted from unlabelled text, the other half measure the share with it.
+    half_good, half_some = good[::2], some[::2]
+
     def apart(w: np.ndarray) -> np.ndarray:
-        return good.T @ (chance(good, w) - 1) / len(good) + some.T @ chance(some, w) / len(some) + penalty * w
+        return half_good.T @ (chance(half_good, w) - 1) / len(half_good) + half_some.T @ chance(half_some, w) / len(half_some) + penalty * w
 
     w = _minimise(apart, good.shape[1], 300)
-    prior = estimated_prior(good @ w, some @ w)
+    prior = estimated_prior((good[1::2] if len(good) > 1 else good) @ w, (some[1::2] if len(some) > 1 else some) @ w)
 
     def risk(w: np.ndarray) -> np.ndarray:
         # Logistic loss. What the unlabelled cost as bad text, less what good text among them would cost, can't be negative.
