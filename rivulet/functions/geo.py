@@ -101,4 +101,4 @@ def add_location_cell(df: DataFrame, text: str, out: str, resolution: int = DEFA
 
 def integer_cell(text: Column) -> Column:
     """A cell id given as base-10 64-bit integer text (optional sign, nothing else), else NULL."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))

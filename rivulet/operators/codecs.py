@@ -15,7 +15,7 @@ from rivulet.functions import json as J
 from rivulet.functions import times
 from rivulet.schemas import NO_CONVERSION, POOLED_CELL, UNKNOWN
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def distinct_records(topic: DataFrame) -> DataFrame:
@@ -82,20 +82,22 @@ def decode_readings(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     df, m, k = _members(topic, F.col("payload"), ["n", "t", "v", "g", "r", "ty", "u", "c"])
     ts = times.from_epoch_millis(F.when(_is_integer(k["t"]), J.as_long(m["t"])))
     r_text = J.as_text(m["r"])
+    value = F.when(_is_number(k["v"]), J.as_double(m["v"]))
     grid_cell = (F.when(_is_integer(k["r"]), J.as_long(m["r"]))
                  .when(_is_text(k["r"]) & r_text.rlike(INTEGER_TEXT), r_text.try_cast("long")))
     reason = _first_failure(
         (F.col("obj").isNotNull(), "not_json_object"),
         (_is_text(k["n"]) | _is_number(k["n"]), "bad_sensor_id"),
         (ts.isNotNull(), "bad_time"),
-        (_is_number(k["v"]), "bad_value"),
+        # A number too large for a double would stay in its cell's average for good.
+        (F.coalesce(F.abs(value) < float("inf"), F.lit(False)), "bad_value"),
     )
     return df.select(
         *keep,
         F.col("seq"),
         _text_or_number(m["n"], k["n"]).alias("sensor_id"),
         ts.alias("ts"),
-        F.when(_is_number(k["v"]), J.as_double(m["v"])).alias("raw_value"),
+        value.alias("raw_value"),
         F.coalesce(J.as_text(m["g"]), F.lit(UNKNOWN)).alias("location"),
         F.coalesce(J.as_text(m["ty"]), F.lit(UNKNOWN)).alias("type"),
         F.coalesce(J.as_text(m["u"]), F.lit(UNKNOWN)).alias("unit"),

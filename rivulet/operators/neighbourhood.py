@@ -69,7 +69,7 @@ _AVERAGED_SCHEMA = T.StructType([
 
 
 def _summarise_chunks(alpha: float):
-    """Fold each chunk of a partition sorted by (cell, type, chunk, ts, seq) to its summary."""
+    """Fold each chunk of a partition sorted by (cell, type, chunk, ts, seq, sensor_id) to its summary."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
@@ -124,7 +124,7 @@ def _chain_chunk_starts(alpha: float):
 
 
 def _fold_chunks(alpha: float):
-    """Fold each chunk from its start, over a partition sorted by (cell, type, chunk, ts, seq)."""
+    """Fold each chunk from its start, over a partition sorted by (cell, type, chunk, ts, seq, sensor_id)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
@@ -150,7 +150,7 @@ def _fold_chunks(alpha: float):
 
 def neighborhood_ewma(readings: DataFrame, alpha: float = ALPHA, chunk_seconds: int = CHUNK_SECONDS,
                       drop_copies: bool = True, exclude_pooled_cell: bool = False) -> DataFrame:
-    """Attach to every reading the EWMA of raw values of its (grid_cell, type), in (ts, seq) order.
+    """Attach to every reading the EWMA of raw values of its (grid_cell, type), in (ts, seq, sensor_id) order.
 
     The first reading of a group seeds the average; each later one carries
     ``a + (raw_value - a) * alpha``, its own value included.  Time gaps do not
@@ -166,7 +166,8 @@ def neighborhood_ewma(readings: DataFrame, alpha: float = ALPHA, chunk_seconds:
     if drop_copies:
         # Copies of a record are identical rows; a distinct aggregates by hash on this same partitioning.
         spread = spread.distinct()
-    order = ["grid_cell", "type", "chunk", "ts", "seq"]
+    # Channels of one packet share ts and seq, so the sensor decides between them.
+    order = ["grid_cell", "type", "chunk", "ts", "seq", "sensor_id"]
     summaries = spread.sortWithinPartitions(*order).mapInPandas(_summarise_chunks(alpha), _SUMMARY_SCHEMA)
     starts = summaries.groupBy(*GROUP).applyInPandas(_chain_chunk_starts(alpha), _START_SCHEMA)
     with_starts = spread.join(starts, on=["grid_cell", "type", "chunk"], how="left")

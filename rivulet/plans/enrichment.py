@@ -11,7 +11,6 @@ from rivulet.schemas import EFFECTIVE_ATTRIBUTES
 from rivulet.sources.tables import read_table
 
 # How many global seeds (sensor_id NULL) may exist: at most one per attribute name.
-MAX_GLOBAL_SEEDS = len(EFFECTIVE_ATTRIBUTES)
 
 
 def packet_readings(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
@@ -25,7 +24,7 @@ def updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_seeds(spark: SparkSession, data_dir: str) -> dict:
     """Initial values that apply to every sensor, as {name: (value, ts)}; bounded by the attribute names."""
     seeds = enrich.seeds_from_table(read_table(spark, data_dir, "initial_attributes").filter(F.col("sensor_id").isNull()))
-    rows = seeds.filter(F.col("parameter").isin(*EFFECTIVE_ATTRIBUTES)).limit(MAX_GLOBAL_SEEDS * 4 + 1).collect()
+    rows = seeds.filter(F.col("parameter").isin(*EFFECTIVE_ATTRIBUTES)).distinct().collect()
     out: dict = {}
     for row in rows:
         if row["parameter"] in out and out[row["parameter"]] != (row["value"], row["ts"]):

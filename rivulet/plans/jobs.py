@@ -25,13 +25,16 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _publish(records: DataFrame, path: str) -> None:
-    """Topic records (seq, payload) as JSON lines, the payload being the message text."""
-    records.select(F.col("payload").alias("value"), F.col("seq").cast("string").alias("key")).write.mode("append").json(path)
+def _publish(records: DataFrame, path: str, run: str) -> None:
+    """Topic records (seq, payload) as JSON lines, the payload being the message text.
+
+    A run has a folder of its own, which a repeated run replaces, so every record is published once.
+    """
+    records.select(F.col("payload").alias("value"), F.col("seq").cast("string").alias("key")).write.mode("overwrite").json(f"{path}/run={run}")
 
 
 def run_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str, mode: str = topics.EARLIEST,
-                       start_time=None) -> DataFrame:
+                       start_time=None, run: str = "full") -> DataFrame:
     """Raw packets and updates to enriched readings; rejects quarantined, readings published as JSON."""
     raw = topics.start_position(read_table(spark, data_dir, "raw_packets"), mode, start_time)
     upd = topics.start_position(read_table(spark, data_dir, "update_messages"), mode, start_time)
@@ -42,16 +45,16 @@ def run_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str, mode: s
     readings = packets.parsed_readings(outcomes, distinct=False).select("seq", "sensor_id", "ts", "raw_value")
     values = enrich.asof_attributes(readings, codecs.good(updates).drop("payload").dropDuplicates(["seq"]), drop_copies=True)
     enriched = _stage(enrich.apply_attributes(values), f"{out_dir}/enriched")
-    _publish(codecs.encode_readings(enriched), f"{out_dir}/topics/rich")
+    _publish(codecs.encode_readings(enriched), f"{out_dir}/topics/rich", run)
     return enriched
 
 
-def run_neighbor_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_neighbor_job(spark: SparkSession, data_dir: str, out_dir: str, run: str = "full") -> DataFrame:
     """Rich readings to alerts; broken records quarantined, alerts published as valid JSON."""
     decoded = _stage(codecs.decode_readings(read_table(spark, data_dir, "rich_messages")), f"{out_dir}/_staging/decoded")
     codecs.rejects(decoded).write.mode("overwrite").parquet(f"{out_dir}/quarantine/rich")
     alerts = _stage(nb.neighbourhood_alerts(codecs.good(decoded).drop("payload")), f"{out_dir}/alerts")
-    _publish(codecs.encode_alerts(alerts), f"{out_dir}/topics/alarms")
+    _publish(codecs.encode_alerts(alerts), f"{out_dir}/topics/alarms", run)
     return alerts
 
 
@@ -87,7 +90,7 @@ def run_passthrough_job(spark: SparkSession, data_dir: str, out_dir: str, archiv
     stamped = _stage(constant_enrich(codecs.decoded_readings(read_table(spark, data_dir, "rich_messages"))),
                      f"{out_dir}/_staging/stamped")
     stamped.write.mode("append").json(f"{out_dir}/log")
-    _publish(codecs.encode_readings(stamped), f"{out_dir}/topics/stamped")
+    _publish(codecs.encode_readings(stamped), f"{out_dir}/topics/stamped", "full")
     store.upsert(spark, archive_root, "measurements", stamped)
     return store.read_archive(spark, archive_root, "measurements").drop("day")
 

@@ -26,7 +26,7 @@ def start_position(topic: DataFrame, mode: str = EARLIEST, start_time=None, save
     default = F.lit(True) if mode == EARLIEST else (F.col("arrival_ts") > F.lit(start_time))
     if saved is None:
         return records.filter(default)
-    positions = F.broadcast(saved.select("broker_partition", F.col("last_seq").cast("long").alias("_last_seq")))
+    positions = saved.select("broker_partition", F.col("last_seq").cast("long").alias("_last_seq"))
     joined = records.join(positions, on="broker_partition", how="left")
     keep = F.when(F.col("_last_seq").isNotNull(), F.col("seq") > F.col("_last_seq")).otherwise(default)
     return joined.filter(keep).select("seq", "broker_partition", "arrival_ts", "payload")
