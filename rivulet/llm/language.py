@@ -208,7 +208,8 @@ def identify(model: LanguageModel, text: str | Column = "text") -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return model.predict(texts.tolist())
 
-    return predict(text)
+    # So marked, a filter on the result does not make Spark work it out a second time.
+    return predict.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
