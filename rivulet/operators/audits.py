@@ -13,7 +13,8 @@ SEQ_CHUNK = 1 << 20
 
 
 def late_readings(readings: DataFrame, allowed_seconds: int = ALLOWED_DISORDER_SECONDS,
-                  seq_chunk: int = SEQ_CHUNK, drop_copies: bool = False) -> DataFrame:
+                  seq_chunk: int = SEQ_CHUNK, drop_copies: bool = False, reached: DataFrame | None = None,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Mark rows that arrive behind the per-partition event-time watermark.
 
     The watermark of a row is the greatest ts among rows of the same
@@ -22,14 +23,20 @@ def late_readings(readings: DataFrame, allowed_seconds: int = ALLOWED_DISORDER_S
     broker partition never sits in one task: per chunk a maximum, per partition
     a running maximum over the (few) chunk maxima, and within a chunk a running
     maximum over its rows.
+
+    ``reached`` (broker_partition, ts) holds the greatest ts of records read before
+    these, for a topic read in increments.  ``keep`` names further columns to return.
     """
-    rows = readings.select("seq", "broker_partition", "sensor_id", "ts").withColumn(
+    rows = readings.select("seq", "broker_partition", "sensor_id", "ts", *keep).withColumn(
         "chunk", F.floor(F.col("seq") / F.lit(seq_chunk)).cast("long"))
     if drop_copies:
         # Copies of a record share partition and chunk: drop them on the partitioning the scans need anyway.
         parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows = rows.repartition(parts, "broker_partition", "chunk").distinct()
     chunk_max = rows.groupBy("broker_partition", "chunk").agg(F.max("ts").alias("chunk_max"))
+    if reached is not None:
+        chunk_max = chunk_max.unionByName(reached.select("broker_partition", F.lit(-1).cast("long").alias("chunk"),
+                                                         F.col("ts").alias("chunk_max")))
     earlier_chunks = Window.partitionBy("broker_partition").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = chunk_max.select("broker_partition", "chunk", F.max("chunk_max").over(earlier_chunks).alias("before_chunk"))
     earlier_rows = Window.partitionBy("broker_partition", "chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
@@ -40,7 +47,7 @@ def late_readings(readings: DataFrame, allowed_seconds: int = ALLOWED_DISORDER_S
     late = F.coalesce(F.col("ts") <= F.col("watermark"), F.lit(False))
     return (joined.withColumn("watermark", watermark)
             .withColumn("late", late)
-            .select("seq", "broker_partition", "sensor_id", "ts", "watermark", "late",
+            .select("seq", "broker_partition", "sensor_id", "ts", *keep, "watermark", "late",
                     F.when(F.col("late"), times.seconds_between(F.col("watermark"), F.col("ts"))).alias("lateness")))
 
 

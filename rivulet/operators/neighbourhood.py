@@ -37,6 +37,7 @@ ALPHA = 0.1
 THRESHOLD = 10.0
 PAIR_WITHIN_SECONDS = 15 * 60
 CHUNK_SECONDS = 3600
+BEFORE_ALL_CHUNKS = -(1 << 62)
 
 GROUP = ["grid_cell", "type"]
 AVERAGED_COLUMNS = ["seq", "sensor_id", "ts", "grid_cell", "type", "raw_value", "average"]
@@ -149,13 +150,15 @@ def _fold_chunks(alpha: float):
 
 
 def neighborhood_ewma(readings: DataFrame, alpha: float = ALPHA, chunk_seconds: int = CHUNK_SECONDS,
-                      drop_copies: bool = True, exclude_pooled_cell: bool = False) -> DataFrame:
+                      drop_copies: bool = True, exclude_pooled_cell: bool = False,
+                      carried: DataFrame | None = None) -> DataFrame:
     """Attach to every reading the EWMA of raw values of its (grid_cell, type), in (ts, seq, sensor_id) order.
 
     The first reading of a group seeds the average; each later one carries
     ``a + (raw_value - a) * alpha``, its own value included.  Time gaps do not
     matter.  With ``drop_copies`` rows repeating a ``seq`` count once; the check
-    rides on the same shuffle as the scan.
+    rides on the same shuffle as the scan.  ``carried`` (grid_cell, type, average)
+    holds the averages reached by earlier readings; groups in it go on from there.
     """
     rows = readings.select("seq", "sensor_id", "ts", "grid_cell", "type", "raw_value")
     if exclude_pooled_cell:
@@ -169,6 +172,11 @@ def neighborhood_ewma(readings: DataFrame, alpha: float = ALPHA, chunk_seconds:
     # Channels of one packet share ts and seq, so the sensor decides between them.
     order = ["grid_cell", "type", "chunk", "ts", "seq", "sensor_id"]
     summaries = spread.sortWithinPartitions(*order).mapInPandas(_summarise_chunks(alpha), _SUMMARY_SCHEMA)
+    if carried is not None:
+        # An average reached earlier is the summary of one more chunk, before all others.
+        summaries = summaries.unionByName(carried.select(
+            *GROUP, F.lit(BEFORE_ALL_CHUNKS).alias("chunk"), F.lit(1).cast("long").alias("rows"),
+            F.col("average").alias("seeded_end"), F.lit(0.0).alias("zero_end")))
     starts = summaries.groupBy(*GROUP).applyInPandas(_chain_chunk_starts(alpha), _START_SCHEMA)
     with_starts = spread.join(starts, on=["grid_cell", "type", "chunk"], how="left")
     return with_starts.sortWithinPartitions(*order).mapInPandas(_fold_chunks(alpha), _AVERAGED_SCHEMA)

@@ -124,8 +124,7 @@ def run_passthrough_stream(spark: SparkSession, data_dir: str, out_dir: str, arc
     stored = read_table(spark, data_dir, "stored_measurements").withColumn("seq", F.lit(-1).cast("long"))
     store.append_new(spark, archive_root, "measurements", stored)
     source = replay_topic(read_table(spark, data_dir, "rich_messages"), f"{out_dir}/_source", slices)
-    stream = (spark.readStream.schema(TOPIC_LOG).option("maxFilesPerTrigger", 1).parquet(source)
-              .withWatermark("arrival_ts", "1 hour").dropDuplicatesWithinWatermark(["seq"]))
+    stream = (spark.readStream.schema(TOPIC_LOG).option("maxFilesPerTrigger", 1).parquet(source).dropDuplicates(["seq"]))
     stamped = constant_enrich(codecs.good(codecs.decode_readings(stream)).drop("payload"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

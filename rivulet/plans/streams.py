@@ -6,9 +6,10 @@ Streaming state, sinks and checkpoints live under ``spark.checkpoint.dir``; ever
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rivulet import session
 from rivulet.functions import json as J
@@ -18,85 +19,65 @@ from rivulet.schemas import TOPIC_LOG
 from rivulet.sources.tables import read_table
 from rivulet.streaming import enrichment as se
 from rivulet.streaming import neighbourhood as sn
-from rivulet.streaming.replay import replay_topic
-from rivulet.streaming.runner import Stage, finish_stage, run_stage, without_markers
+from rivulet.streaming.replay import arrival_slices, replay_topic
 
 REPLAY_SLICES = 4
-# A record repeated under one seq arrives again within this long; its copies are dropped, with bounded state.
-COPY_HORIZON = "1 hour"
 
 
 def _distinct_records(topic_stream: DataFrame) -> DataFrame:
-    return topic_stream.withWatermark("arrival_ts", COPY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
-
-
-def _decoded_reading_stream(topic_stream: DataFrame) -> DataFrame:
-    rows = codecs.good(codecs.decode_readings(topic_stream, keep=("broker_partition",))).drop("payload")
-    return rows.select("seq", "broker_partition", "sensor_id", "ts", F.unix_micros("ts").alias("ts_us"), "grid_cell", "type",
-                       "raw_value", F.lit(None).cast("double").alias("average"), F.lit(False).alias("marker"))
+    """Each record once, however late its copy or the record itself arrives; state holds every seq."""
+    return topic_stream.dropDuplicates(["seq"])
 
 
-def _as_reading_stream(df: DataFrame) -> DataFrame:
-    cols = {f.name: F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType) for f in sn.READING_STREAM.fields}
-    cols["ts_us"] = F.unix_micros("ts")
-    cols["marker"] = F.lit(False)
-    return df.select(*[c.alias(n) for n, c in cols.items()])
+def _decoded(topic_stream: DataFrame) -> DataFrame:
+    rows = codecs.good(codecs.decode_readings(topic_stream, keep=("broker_partition",)))
+    return rows.select("seq", "broker_partition", "sensor_id", "ts", "grid_cell", "type", "raw_value",
+                       F.lit(None).cast("double").alias("average"))
 
 
-def _gate(prepare=None, input_schema=None) -> Stage:
-    return Stage("gate", lambda s: sn.on_time(sn.gate_stage(s)).select(*sn.READING_STREAM.names), sn.READING_STREAM,
-                 input_schema=input_schema, prepare=prepare)
+def follow_to_end(spark: SparkSession, increments: list[DataFrame], root: str, partitions: int,
+                  decode: Callable[[DataFrame], DataFrame] = _decoded, averaged_input: bool = False) -> None:
+    """Let a topic grow by ``increments``; after each the job starts from its checkpoint, takes in what is new and stops."""
+    last = -1
+    for part in increments:
+        part.write.mode("append").parquet(f"{root}/source")
+        topic = spark.readStream.schema(part.schema).parquet(f"{root}/source")
+        query = sn.follow(decode(topic), root, partitions, averaged_input).trigger(availableNow=True).start()
+        query.awaitTermination()
+        last = query.lastProgress["batchId"] if query.lastProgress else last
+    sn.close(spark, root, last, averaged_input)
 
 
-def _ewma() -> Stage:
-    return Stage("ewma", lambda s: _as_reading_stream(sn.ewma_stage(s)), sn.READING_STREAM)
+def _partitions(topic: DataFrame) -> int:
+    return topic.select("broker_partition").distinct().count()
 
 
-def _pattern() -> Stage:
-    return Stage("pattern", lambda s: sn.pattern_stage(s).withColumn("marker", F.lit(False)).select(*sn.ALERT_STREAM.names),
-                 sn.READING_STREAM)
+def _followed(spark: SparkSession, data_dir: str, purpose: str, increments: int) -> str:
+    root = session.scratch_path(spark, purpose)
+    topic = read_table(spark, data_dir, "rich_messages")
+    follow_to_end(spark, arrival_slices(topic, increments), root, _partitions(topic))
+    return root
 
 
-def run_chain(spark: SparkSession, source_path: str, stages: list[Stage], root: str, stop_first_after: int | None = None) -> str:
-    """Run the stages one after another, each to the end of its input, then drain them.
-
-    The first stage reads the replayed topic one slice per micro-batch, as a live
-    topic would arrive; a later stage reads everything its upstream has committed.
-    """
-    path = source_path
-    for i, stage in enumerate(stages):
-        max_files = 1 if i == 0 else None
-        if stop_first_after and i == 0:
-            run_stage(spark, stage, path, root, max_files=max_files, stop_after_batches=stop_first_after)
-        run_stage(spark, stage, path, root, max_files=max_files)
-        path = finish_stage(spark, stage, path, root)
-    return path
-
-
-def _replayed(spark: SparkSession, topic: DataFrame, root: str) -> str:
-    return replay_topic(topic, f"{root}/source", REPLAY_SLICES)
-
-
-def neighbor_stream(spark: SparkSession, data_dir: str, stop_first_after: int | None = None) -> DataFrame:
+def neighbor_stream(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
     """Neighbourhood alerts computed as a stream with 60 s of allowed disorder; late rows are left out."""
-    root = session.scratch_path(spark, "neighbor-stream")
-    source = _replayed(spark, read_table(spark, data_dir, "rich_messages"), root)
-    stages = [_gate(prepare=_decoded_reading_stream, input_schema=TOPIC_LOG), _ewma(), _pattern()]
-    sink = run_chain(spark, source, stages, root, stop_first_after)
-    return without_markers(spark.read.parquet(sink)).select("seq", "sensor_id", "ts", "value", "lower", "upper")
+    return sn.alerts(spark, _followed(spark, data_dir, "neighbor-stream", increments))
 
 
 def resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming alert job stopped after its first micro-batch and restarted from its checkpoints."""
-    return neighbor_stream(spark, data_dir, stop_first_after=1)
+    """The streaming alert job stopped after every micro-batch and started again from its checkpoint."""
+    return neighbor_stream(spark, data_dir, increments=REPLAY_SLICES)
+
+
+def live_neighbor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the rich topic as it grows and publish each alert once as a JSON record, shown with what it reads back as."""
+    records = codecs.encode_alerts(neighbor_stream(spark, data_dir))
+    return codecs.good(codecs.decode_alerts(records)).select("seq", "payload", "sensor_id", "ts", "value", "lower", "upper")
 
 
 def stream_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood moving average computed as a stream over rows that are not late."""
-    root = session.scratch_path(spark, "ewma-stream")
-    source = _replayed(spark, read_table(spark, data_dir, "rich_messages"), root)
-    sink = run_chain(spark, source, [_gate(prepare=_decoded_reading_stream, input_schema=TOPIC_LOG), _ewma()], root)
-    return without_markers(spark.read.parquet(sink)).select("seq", "sensor_id", "ts", "grid_cell", "type", "raw_value", "average")
+    return sn.averaged_readings(spark, _followed(spark, data_dir, "ewma-stream", increments=2))
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,20 +85,18 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.scratch_path(spark, "alert-stream")
     rich = codecs.good(codecs.decode_readings(read_table(spark, data_dir, "rich_messages"),
                                               keep=("broker_partition", "arrival_ts"))).drop("payload")
-    averaged = nb.neighborhood_ewma(rich.select("seq", "sensor_id", "ts", "grid_cell", "type", "raw_value"))
     arrivals = rich.select("seq", "broker_partition", "arrival_ts").dropDuplicates(["seq"])
-    placed = _as_reading_stream(averaged.join(arrivals, on="seq")).join(arrivals.select("seq", "arrival_ts"), on="seq")
-    source = replay_topic(placed, f"{root}/source", REPLAY_SLICES)
-    with_arrival = T.StructType(sn.READING_STREAM.fields + [T.StructField("arrival_ts", T.TimestampType())])
-    stages = [_gate(prepare=lambda s: s.select(*sn.READING_STREAM.names), input_schema=with_arrival), _pattern()]
-    sink = run_chain(spark, source, stages, root)
-    return without_markers(spark.read.parquet(sink)).select("seq", "sensor_id", "ts", "value", "lower", "upper")
+    nb.neighborhood_ewma(rich).join(arrivals, on="seq").write.parquet(f"{root}/readings")
+    readings = spark.read.parquet(f"{root}/readings")
+    follow_to_end(spark, arrival_slices(readings, 2), root, _partitions(readings),
+                  decode=lambda stream: stream.drop("arrival_ts"), averaged_input=True)
+    return sn.alerts(spark, root)
 
 
 def update_stream_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed view (n, t, p, v) over the update topic stream, copied continuously into a derived stream."""
     root = session.scratch_path(spark, "update-stream")
-    source = _replayed(spark, read_table(spark, data_dir, "update_messages"), root)
+    source = replay_topic(read_table(spark, data_dir, "update_messages"), f"{root}/source", REPLAY_SLICES)
     stream = _distinct_records(spark.readStream.schema(TOPIC_LOG).option("maxFilesPerTrigger", 1).parquet(source))
     parsed = J.with_parsed_object(stream, F.col("payload")).filter(F.col("obj").isNotNull())
     obj = F.col("obj")

@@ -3,8 +3,8 @@
 Readings and updates of a sensor meet in one keyed state.  Within a micro-batch
 they are taken in broker arrival order, so an update that arrived before a
 reading applies to it; an update that arrives later never revises an emitted
-reading.  Versions older than the retention period are dropped from state,
-except the newest of them, which stays in force.
+reading.  State keeps every version of an attribute, as a reading of any age may
+still arrive.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.schemas import EFFECTIVE_ATTRIBUTES
 
-RETENTION_US = 24 * 3600 * 1_000_000
-
 TIMELINE = T.StructType([
     T.StructField("side", T.IntegerType()), T.StructField("seq", T.LongType()), T.StructField("sensor_id", T.StringType()),
     T.StructField("ts", T.TimestampType()), T.StructField("ts_us", T.LongType()), T.StructField("arrival_us", T.LongType()),
@@ -53,13 +51,9 @@ def _enrich(key, pdfs, state: GroupState):
                 before = [v for v in versions[n] if v[0] < ts]
                 picked.append(max(before)[2] if before else None)
             out.append((seq, key[0], ts, raw, *picked))
-    horizon = max([v[0] for vs in versions.values() for v in vs], default=0) - RETENTION_US
     kept = []
     for n in EFFECTIVE_ATTRIBUTES:
-        vs = sorted(versions[n])
-        old = [v for v in vs if v[0] < horizon]
-        vs = ([old[-1]] if old else []) + [v for v in vs if v[0] >= horizon]
-        kept += [[v[0] for v in vs], [v[1] for v in vs], [v[2] for v in vs]]
+        kept += [[v[i] for v in versions[n]] for i in range(3)]
     state.update(tuple(kept))
     if out:
         yield pd.DataFrame(out, columns=_OUT.names)

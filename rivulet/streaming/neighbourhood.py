@@ -1,213 +1,138 @@
-"""Streaming neighbourhood alerts in three stateful stages.
-
-1. ``gate``, per broker partition: the event-time watermark of each row is the
-   greatest ts of the partition's earlier records minus 60 s; rows at or behind it
-   are late and dropped (copies of a seq pass once).
-2. ``ewma``, per (grid_cell, type): rows wait in state until the watermark passes
-   them, then fold into the moving average in (ts, seq) order.
-3. ``pattern``, per sensor: averaged rows wait likewise, then deviations are paired
-   with the previous deviation of the sensor; a rising pair within 15 minutes
-   raises an alert.  A pending deviation expires after 15 minutes of event time.
-
-Each stage is its own query (one stateful operator per query), chained by file
-sinks.  Rows are released ``slack`` after the watermark passes them, so records of
-a broker partition that runs a little behind the others still fold in order.
+"""Neighbourhood alerts over a topic that grows: each micro-batch goes through the batch operators.
+
+What one micro-batch leaves for the next is kept in small tables under the job's
+folder, one version per batch id:
+
+* ``reached``: the greatest event time of every broker partition;
+* ``waiting``: on-time readings that an earlier one may still precede;
+* ``averages``: the moving average of every (cell, type);
+* ``open``: the last deviation of every sensor, while a second one can still follow in time.
+
+A reading is late when it lies 60 s or more behind its own partition's greatest
+earlier event time; only late readings are left out.  A reading is released once
+every partition's watermark has passed it: no reading on time can precede it then,
+so averages fold in event-time order however far one partition lags.  A copy of a
+record is either late by then or meets its original among the waiting readings.
+
+A micro-batch reads the version before its own and writes its outputs to folders
+named by its id, so one that runs again after a crash repeats nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from rivulet.operators.neighbourhood import ALPHA, PAIR_WITHIN_SECONDS, THRESHOLD
-
-ALLOWED_DISORDER = "60 seconds"
-ALLOWED_DISORDER_US = 60_000_000
-RELEASE_SLACK_US = 300_000_000
-
-READING_STREAM = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("broker_partition", T.IntegerType()),
-    T.StructField("sensor_id", T.StringType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("ts_us", T.LongType()), T.StructField("grid_cell", T.LongType()),
-    T.StructField("type", T.StringType()), T.StructField("raw_value", T.DoubleType()),
-    T.StructField("average", T.DoubleType()), T.StructField("marker", T.BooleanType()),
-])
-
-ALERT_STREAM = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("sensor_id", T.StringType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("ts_us", T.LongType()),
-    T.StructField("value", T.DoubleType()), T.StructField("lower", T.DoubleType()),
-    T.StructField("upper", T.DoubleType()), T.StructField("marker", T.BooleanType()),
-])
-
-_GATE_STATE = T.StructType([T.StructField("max_ts_us", T.LongType()), T.StructField("last_seq", T.LongType())])
-_GATE_OUT = T.StructType([f for f in READING_STREAM.fields if f.name != "ts"] + [T.StructField("late", T.BooleanType())])
-
-_BUFFER_FIELDS = [T.StructField("b_seq", T.ArrayType(T.LongType())), T.StructField("b_ts", T.ArrayType(T.LongType())),
-                  T.StructField("b_sensor", T.ArrayType(T.StringType())), T.StructField("b_cell", T.ArrayType(T.LongType())),
-                  T.StructField("b_type", T.ArrayType(T.StringType())), T.StructField("b_raw", T.ArrayType(T.DoubleType())),
-                  T.StructField("b_avg", T.ArrayType(T.DoubleType()))]
-_BUFFER_COLUMNS = ["seq", "ts_us", "sensor_id", "grid_cell", "type", "raw_value", "average"]
-
-_EWMA_STATE = T.StructType([T.StructField("has_avg", T.BooleanType()), T.StructField("avg", T.DoubleType())] + _BUFFER_FIELDS)
-_EWMA_OUT = T.StructType([f for f in READING_STREAM.fields if f.name not in ("ts", "broker_partition", "marker")])
-
-_PATTERN_STATE = T.StructType([
-    T.StructField("has_last", T.BooleanType()), T.StructField("last_seq", T.LongType()), T.StructField("last_ts", T.LongType()),
-    T.StructField("last_dev", T.DoubleType()), T.StructField("last_raw", T.DoubleType()), T.StructField("last_avg", T.DoubleType()),
-] + _BUFFER_FIELDS)
-_PATTERN_OUT = T.StructType([f for f in ALERT_STREAM.fields if f.name not in ("ts", "marker")])
-
-
-def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-
-
-def _gate(key, pdfs, state: GroupState):
-    """Mark rows at or behind their partition's watermark; pass markers through."""
-    rows = _rows(pdfs)
-    if rows.empty:
-        return
-    markers = rows[rows["marker"].fillna(False).astype(bool)]
-    data = rows[~rows["marker"].fillna(False).astype(bool)].sort_values("seq", kind="stable")
-    max_ts, last_seq = (state.get if state.exists else (None, None))
-    keep, late = [], []
-    for i, seq, ts in zip(data.index, data["seq"].tolist(), data["ts_us"].tolist()):
-        if last_seq is not None and seq <= last_seq:
-            continue
-        keep.append(i)
-        late.append(max_ts is not None and ts <= max_ts - ALLOWED_DISORDER_US)
-        max_ts = ts if max_ts is None else max(max_ts, ts)
-        last_seq = seq
-    if max_ts is not None:
-        state.update((max_ts, last_seq))
-    out = data.loc[keep].copy()
-    out["late"] = late
-    if len(markers):
-        markers = markers.copy()
-        markers["late"] = False
-        out = pd.concat([out, markers], ignore_index=True)
-    if len(out):
-        yield out[_GATE_OUT.names]
-
-
-def _load_buffer(state_values: tuple, offset: int) -> pd.DataFrame:
-    arrays = state_values[offset:offset + len(_BUFFER_COLUMNS)]
-    return pd.DataFrame({c: list(a or []) for c, a in zip(_BUFFER_COLUMNS, arrays)})
-
-
-def _buffer_tuple(buf: pd.DataFrame) -> tuple:
-    return tuple(buf[c].tolist() for c in _BUFFER_COLUMNS)
-
-
-def _release(buf: pd.DataFrame, state: GroupState) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Split buffered rows into those the watermark (less the slack) has passed, in (ts, seq) order, and the rest."""
-    bound = state.getCurrentWatermarkMs() * 1000 - RELEASE_SLACK_US
-    buf = buf.sort_values(["ts_us", "seq"], kind="stable")
-    ready = buf["ts_us"] <= bound
-    return buf[ready], buf[~ready]
-
-
-def _schedule(state: GroupState, pending: pd.DataFrame, extra_us: list[int] | None = None) -> None:
-    wakeups = ([int(pending["ts_us"].min()) + RELEASE_SLACK_US] if len(pending) else []) + (extra_us or [])
-    if wakeups:
-        state.setTimeoutTimestamp(max(min(wakeups) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-
-
-def _ewma(alpha: float):
-    def run(key, pdfs, state: GroupState):
-        new = _rows(pdfs)
-        if len(new):
-            new = new[~new["marker"].fillna(False).astype(bool)]
-        if state.exists:
-            values = state.get
-            has_avg, avg, buf = values[0], values[1], _load_buffer(values, 2)
-        else:
-            has_avg, avg, buf = False, None, pd.DataFrame(columns=_BUFFER_COLUMNS)
-        if len(new):
-            buf = pd.concat([buf, new[_BUFFER_COLUMNS]], ignore_index=True) if len(buf) else new[_BUFFER_COLUMNS].reset_index(drop=True)
-        ready, pending = _release(buf, state)
-        if len(ready):
-            averages = []
-            for v in ready["raw_value"].tolist():
-                avg = v if not has_avg else avg + (v - avg) * alpha
-                has_avg = True
-                averages.append(avg)
-            out = ready.copy()
-            out["average"] = averages
-            yield out[_EWMA_OUT.names]
-        if has_avg or len(pending):
-            state.update((has_avg, avg) + _buffer_tuple(pending))
-            _schedule(state, pending)
-    return run
-
-
-def _pattern(threshold: float, within_us: int):
-    def run(key, pdfs, state: GroupState):
-        new = _rows(pdfs)
-        if len(new):
-            new = new[~new["marker"].fillna(False).astype(bool)]
-        if state.exists:
-            v = state.get
-            last = list(v[:6]) if v[0] else None
-            buf = _load_buffer(v, 6)
-        else:
-            last, buf = None, pd.DataFrame(columns=_BUFFER_COLUMNS)
-        if len(new):
-            buf = pd.concat([buf, new[_BUFFER_COLUMNS]], ignore_index=True) if len(buf) else new[_BUFFER_COLUMNS].reset_index(drop=True)
-        ready, pending = _release(buf, state)
-        alerts = []
-        for seq, ts, raw, avg in zip(ready["seq"].tolist(), ready["ts_us"].tolist(), ready["raw_value"].tolist(),
-                                     ready["average"].tolist()):
-            dev = abs(raw - avg)
-            if not dev > threshold:
-                continue
-            if last is not None and ts - last[2] < within_us and dev > last[3]:
-                alerts.append((last[1], key[0], last[2], last[4], last[5] - threshold, last[5] + threshold))
-            last = [True, seq, ts, dev, raw, avg]
-        if alerts:
-            yield pd.DataFrame(alerts, columns=_PATTERN_OUT.names)
-        bound = state.getCurrentWatermarkMs() * 1000 - RELEASE_SLACK_US
-        if last is not None and last[2] + within_us <= bound and not len(pending):
-            last = None
-        if last is None and not len(pending):
-            state.remove()
-            return
-        head = tuple(last) if last is not None else (False, None, None, None, None, None)
-        state.update(head + _buffer_tuple(pending))
-        _schedule(state, pending, [last[2] + within_us + RELEASE_SLACK_US] if last is not None else None)
-    return run
-
-
-def gate_stage(stream: DataFrame) -> DataFrame:
-    """Per broker partition: drop copies and mark late rows."""
-    out = stream.groupBy("broker_partition").applyInPandasWithState(
-        _gate, _GATE_OUT, _GATE_STATE, "append", GroupStateTimeout.NoTimeout)
-    return out.withColumn("ts", F.timestamp_micros("ts_us"))
-
-
-def on_time(gated: DataFrame) -> DataFrame:
-    return gated.filter(~F.col("late") | F.coalesce(F.col("marker"), F.lit(False))).drop("late")
-
-
-def ewma_stage(stream: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Per (grid_cell, type): fold released rows into the moving average."""
-    keyed = stream.withWatermark("ts", ALLOWED_DISORDER).withColumn("grid_cell", F.coalesce("grid_cell", F.lit(-1).cast("long"))) \
-        .withColumn("type", F.coalesce("type", F.lit("")))
-    out = keyed.groupBy("grid_cell", "type").applyInPandasWithState(
-        _ewma(alpha), _EWMA_OUT, _EWMA_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return out.withColumn("ts", F.timestamp_micros("ts_us"))
-
-
-def pattern_stage(stream: DataFrame, threshold: float = THRESHOLD, within_seconds: int = PAIR_WITHIN_SECONDS) -> DataFrame:
-    """Per sensor: rising deviation pairs within the time bound become alerts."""
-    keyed = stream.withWatermark("ts", ALLOWED_DISORDER).withColumn("sensor_id", F.coalesce("sensor_id", F.lit("")))
-    out = keyed.groupBy("sensor_id").applyInPandasWithState(
-        _pattern(threshold, within_seconds * 1_000_000), _PATTERN_OUT, _PATTERN_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return out.withColumn("ts", F.timestamp_micros("ts_us"))
+from pyspark.sql.streaming import DataStreamWriter
+
+from rivulet.operators import neighbourhood as nb
+from rivulet.operators.audits import ALLOWED_DISORDER_SECONDS, late_readings
+
+READING = "seq long, sensor_id string, ts timestamp, grid_cell long, type string, raw_value double, average double"
+ALERT = "seq long, sensor_id string, ts timestamp, value double, lower double, upper double"
+CARRIED = {
+    "reached": "broker_partition int, ts timestamp",
+    "waiting": READING,
+    "averages": READING,
+    "open": "sensor_id string, seq long, ts timestamp, deviation double, raw_value double, average double",
+}
+READING_COLUMNS = nb.AVERAGED_COLUMNS
+AT_END = "end"
+
+
+def _carried(spark: SparkSession, root: str, version: int, name: str) -> DataFrame:
+    if version < 0:
+        return spark.createDataFrame([], CARRIED[name])
+    return spark.read.schema(CARRIED[name]).parquet(f"{root}/carried/{version}/{name}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _release(spark: SparkSession, root: str, version: int, label: str, released: DataFrame, averaged_input: bool) -> DataFrame:
+    """Average the released readings and write them and their alerts; returns deviations that may open a pair."""
+    if averaged_input:
+        averaged = released.dropDuplicates(["seq"])
+    else:
+        averaged = nb.neighborhood_ewma(released, carried=_carried(spark, root, version, "averages"))
+    averaged = _written(averaged.select(READING_COLUMNS), f"{root}/averaged/batch={label}")
+    before = _carried(spark, root, version, "open")
+    deviating = before.unionByName(nb.deviating_readings(averaged).select(before.columns))
+    nb.rising_alerts(nb.deviation_pairs(deviating)).write.mode("overwrite").parquet(f"{root}/alerts/batch={label}")
+    return deviating
+
+
+def process_batch(readings: DataFrame, root: str, batch_id: int, partitions: int, averaged_input: bool = False) -> None:
+    """Take in one micro-batch of decoded readings and write the averages and alerts that are now certain."""
+    spark = readings.sparkSession
+    before, here = batch_id - 1, f"{root}/carried/{batch_id}"
+    reached = _carried(spark, root, before, "reached")
+    checked = late_readings(readings, drop_copies=True, reached=reached,
+                            keep=("grid_cell", "type", "raw_value", "average"))
+    arrived = _written(checked.filter(~F.col("late")).select("broker_partition", *READING_COLUMNS), f"{here}/arrived")
+    reached = _written(reached.unionByName(arrived.select("broker_partition", "ts"))
+                       .groupBy("broker_partition").agg(F.max("ts").alias("ts")), f"{here}/reached")
+    # One row per broker partition.
+    lowest = reached.agg(F.count(F.lit(1)).alias("partitions"), F.min("ts").alias("ts")).collect()[0]
+    if lowest["partitions"] < partitions or lowest["ts"] is None:
+        passed = F.lit(False)
+        closed = F.lit(False)
+    else:
+        bound = F.lit(lowest["ts"] - dt.timedelta(seconds=ALLOWED_DISORDER_SECONDS))
+        passed = F.col("ts") <= bound
+        closed = F.col("ts") + F.make_dt_interval(secs=F.lit(nb.PAIR_WITHIN_SECONDS)) <= bound
+    pool = _carried(spark, root, before, "waiting").unionByName(arrived.select(READING_COLUMNS))
+    _written(pool.filter(~passed).dropDuplicates(["seq"]), f"{here}/waiting")
+
+    deviating = _release(spark, root, before, str(batch_id), pool.filter(passed), averaged_input)
+    averaged = spark.read.schema(READING).parquet(f"{root}/averaged/batch={batch_id}")
+    _written(_newest(_carried(spark, root, before, "averages").unionByName(averaged), nb.GROUP), f"{here}/averages")
+    _written(_newest(deviating, ["sensor_id"]).filter(~closed), f"{here}/open")
+
+
+def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The last row of every key in (ts, seq) order."""
+    last = rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), F.struct("ts", "seq", "sensor_id")).alias("last"))
+    return last.select("last.*")
+
+
+def follow(readings: DataFrame, root: str, partitions: int, averaged_input: bool = False) -> DataStreamWriter:
+    """A streaming query over decoded ``readings``; start it again on the same ``root`` to go on where it stopped.
+
+    ``partitions`` is the number of broker partitions of the topic: nothing is
+    released before each has sent a reading.  Every partition must be read in seq
+    order.  With ``averaged_input`` the readings carry their averages already.
+    A version of the carried tables is removed two batches later by the run that wrote it.
+    """
+    versions: list[int] = []
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        process_batch(batch, root, batch_id, partitions, averaged_input)
+        versions.append(batch_id)
+        if len(versions) > 2:
+            _remove(batch.sparkSession, f"{root}/carried/{versions.pop(0)}")
+
+    return readings.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{root}/checkpoint")
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def close(spark: SparkSession, root: str, last_batch: int, averaged_input: bool = False) -> None:
+    """Release what still waits after ``last_batch``, once the topic has ended for good."""
+    _release(spark, root, last_batch, AT_END, _carried(spark, root, last_batch, "waiting"), averaged_input)
+
+
+def averaged_readings(spark: SparkSession, root: str) -> DataFrame:
+    """All readings released so far, with their averages."""
+    return spark.read.schema(f"{READING}, batch string").parquet(f"{root}/averaged").drop("batch")
+
+
+def alerts(spark: SparkSession, root: str) -> DataFrame:
+    """All alerts raised so far, each once."""
+    return spark.read.schema(f"{ALERT}, batch string").parquet(f"{root}/alerts").drop("batch")

@@ -1,11 +1,52 @@
 """Streams over a replayed topic equal the batch result over the rows that are not late."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators import neighbourhood as nb
 from rivulet.plans import archive, neighbourhood, streams
+from rivulet.streaming import neighbourhood as live
 from rivulet.testing import compare_frames
 
+START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+READING = "seq long, broker_partition int, sensor_id string, ts timestamp, grid_cell long, type string, raw_value double, average double"
+
+
+def _lagging_topic():
+    """Made-up readings of two partitions, the second ten minutes behind, with copies of some records."""
+    rows = []
+    for i in range(120):
+        lag = dt.timedelta(minutes=10 * (i % 2))
+        value = 100.0 if i % 7 == 0 else 20.0 + i
+        rows.append((i + 1, i % 2, f"s{i % 3}", START + dt.timedelta(seconds=20 * i) - lag, i % 4 // 3, "level", value, None))
+    return rows
+
+
+def _in_batches(spark, root, rows, batches, fail_at=None):
+    size = -(-len(rows) // batches)
+    for b in range(batches):
+        part = rows[b * size:(b + 1) * size] + rows[max(0, b * size - 5):b * size]
+        frame = spark.createDataFrame(part, READING)
+        if b == fail_at:
+            live.process_batch(frame, root, b, partitions=2)
+        live.process_batch(frame, root, b, partitions=2)
+    live.close(spark, root, batches - 1)
+
+
+@pytest.mark.parametrize("batches", [1, 4, 20])
+def test_lagging_partition_loses_nothing(spark, tmp_path, batches):
+    rows = _lagging_topic()
+    _in_batches(spark, str(tmp_path), rows, batches, fail_at=batches // 2)
+    readings = spark.createDataFrame(rows, READING).drop("average")
+    averaged = live.averaged_readings(spark, str(tmp_path)).toPandas()
+    assert len(averaged) == len(rows)
+    assert not compare_frames(averaged, nb.neighborhood_ewma(readings).toPandas())
+    expected = nb.neighbourhood_alerts(readings).toPandas()
+    assert len(expected)
+    assert not compare_frames(live.alerts(spark, str(tmp_path)).toPandas(), expected)
+
 
 def _kept(spark, data_dir):
     on_time = archive.late_readings(spark, data_dir).filter(~F.col("late")).select("seq")
