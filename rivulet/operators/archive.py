@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.schemas import ALARM_COLUMNS, MEASUREMENT_COLUMNS, PARAMETER_COLUMNS
+from rivulet.functions import times
+from rivulet.schemas import ALARM_COLUMNS, MEASUREMENT_COLUMNS, NO_CONVERSION, PARAMETER_COLUMNS
 
 MEASUREMENT_KEY = ["sensor_id", "ts"]
 PARAMETER_KEY = ["sensor_id", "parameter", "ts"]
@@ -91,6 +92,21 @@ def newest_first(rows: DataFrame, group: list[str], n: int, ts_from=None, ts_to=
     return rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
 
 
+def hourly_summary(measurements: DataFrame) -> DataFrame:
+    """Per sensor and full hour (UTC): readings and statistics of their values.
+
+    Null and NaN values, and converted values of -99 (not converted), are left out of the statistics.
+    """
+    hour = F.timestamp_micros(times.bucket(F.col("ts"), 3600) * F.lit(3_600_000_000))
+    value = F.when(~F.isnan("raw_value"), F.col("raw_value"))
+    converted = F.when(~F.isnan("con_value") & (F.col("con_value") != NO_CONVERSION), F.col("con_value"))
+    return measurements.groupBy("sensor_id", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min(value).alias("min_value"), F.max(value).alias("max_value"),
+        F.avg(value).alias("mean_value"),
+        F.max(F.when(value.isNotNull(), F.struct("ts", "raw_value")))["raw_value"].alias("last_value"),
+        F.avg(converted).alias("mean_con_value"))
+
+
 def storage_counts(name: str, stored: DataFrame, added: DataFrame) -> DataFrame:
     """One row: archive_table, rows_before, rows_added, rows_after (counted in a single aggregate)."""
     tagged = (stored.select(F.lit(1).alias("b"), F.lit(0).alias("a"))

@@ -10,8 +10,6 @@ from rivulet.operators import codecs, enrich, packets
 from rivulet.schemas import EFFECTIVE_ATTRIBUTES
 from rivulet.sources.tables import read_table
 
-# How many global seeds (sensor_id NULL) may exist: at most one per attribute name.
-
 
 def packet_readings(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
     return packets.parse_packets(read_table(spark, data_dir, "raw_packets"), distinct=distinct)

@@ -25,12 +25,15 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _publish(records: DataFrame, path: str, run: str) -> None:
-    """Topic records (seq, payload) as JSON lines, the payload being the message text.
+def publish(records: DataFrame, path: str, run: str) -> DataFrame:
+    """Write topic records (seq, payload) as JSON lines, the payload being the message text; return them as read back.
 
     A run has a folder of its own, which a repeated run replaces, so every record is published once.
     """
-    records.select(F.col("payload").alias("value"), F.col("seq").cast("string").alias("key")).write.mode("overwrite").json(f"{path}/run={run}")
+    folder = f"{path}/run={run}"
+    records.select(F.col("payload").alias("value"), F.col("seq").cast("string").alias("key")).write.mode("overwrite").json(folder)
+    written = records.sparkSession.read.schema("value string, key string").json(folder)
+    return written.select(F.col("key").cast("long").alias("seq"), F.col("value").alias("payload"))
 
 
 def run_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str, mode: str = topics.EARLIEST,
@@ -45,7 +48,7 @@ def run_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str, mode: s
     readings = packets.parsed_readings(outcomes, distinct=False).select("seq", "sensor_id", "ts", "raw_value")
     values = enrich.asof_attributes(readings, codecs.good(updates).drop("payload").dropDuplicates(["seq"]), drop_copies=True)
     enriched = _stage(enrich.apply_attributes(values), f"{out_dir}/enriched")
-    _publish(codecs.encode_readings(enriched), f"{out_dir}/topics/rich", run)
+    publish(codecs.encode_readings(enriched), f"{out_dir}/topics/rich", run)
     return enriched
 
 
@@ -54,7 +57,7 @@ def run_neighbor_job(spark: SparkSession, data_dir: str, out_dir: str, run: str
     decoded = _stage(codecs.decode_readings(read_table(spark, data_dir, "rich_messages")), f"{out_dir}/_staging/decoded")
     codecs.rejects(decoded).write.mode("overwrite").parquet(f"{out_dir}/quarantine/rich")
     alerts = _stage(nb.neighbourhood_alerts(codecs.good(decoded).drop("payload")), f"{out_dir}/alerts")
-    _publish(codecs.encode_alerts(alerts), f"{out_dir}/topics/alarms", run)
+    publish(codecs.encode_alerts(alerts), f"{out_dir}/topics/alarms", run)
     return alerts
 
 
@@ -82,6 +85,26 @@ def run_storage_job(spark: SparkSession, data_dir: str, archive_root: str, fresh
     return spark.createDataFrame(rows, "archive_table string, rows_before long, rows_added long, rows_after long")
 
 
+def run_platform(spark: SparkSession, data_dir: str, out_dir: str, archive_root: str) -> DataFrame:
+    """Device packets and updates through enrichment and fault detection into the three archives.
+
+    Rejects, enriched readings and alerts are written as by the single jobs. Keys already archived are left alone, so a
+    second run changes nothing. Returns the measurements archive.
+    """
+    enriched = run_enrichment_job(spark, data_dir, out_dir)
+    alerts = _stage(nb.neighbourhood_alerts(enriched, drop_copies=False), f"{out_dir}/alerts")
+    alarms = codecs.decoded_alerts(publish(codecs.encode_alerts(alerts), f"{out_dir}/topics/alarms", "full"))
+    message = AF.alarm_message(F.col("value"), F.col("lower"), F.col("upper")).alias("message")
+    store.create_archive(spark, archive_root)
+    for name, batch in (("measurements", enriched),
+                        ("parameters", codecs.decoded_updates(read_table(spark, data_dir, "update_messages"))),
+                        ("alarms", alarms.select("seq", "sensor_id", "ts", message))):
+        stored = read_table(spark, data_dir, f"stored_{name}").withColumn("seq", F.lit(-1).cast("long"))
+        store.append_new(spark, archive_root, name, stored)
+        store.append_new(spark, archive_root, name, batch)
+    return store.read_archive(spark, archive_root, "measurements").drop("day")
+
+
 def run_passthrough_job(spark: SparkSession, data_dir: str, out_dir: str, archive_root: str) -> DataFrame:
     """Stamp rich readings with constant attributes, log and publish them, and upsert them into measurements."""
     store.create_archive(spark, archive_root)
@@ -90,7 +113,7 @@ def run_passthrough_job(spark: SparkSession, data_dir: str, out_dir: str, archiv
     stamped = _stage(constant_enrich(codecs.decoded_readings(read_table(spark, data_dir, "rich_messages"))),
                      f"{out_dir}/_staging/stamped")
     stamped.write.mode("append").json(f"{out_dir}/log")
-    _publish(codecs.encode_readings(stamped), f"{out_dir}/topics/stamped", "full")
+    publish(codecs.encode_readings(stamped), f"{out_dir}/topics/stamped", "full")
     store.upsert(spark, archive_root, "measurements", stamped)
     return store.read_archive(spark, archive_root, "measurements").drop("day")
 
