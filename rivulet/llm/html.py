@@ -41,7 +41,8 @@ CLOSES = {
 HOLDS_OPEN = frozenset("ul ol dl table tbody thead tfoot article section div main aside nav header footer form blockquote body html".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+UNNAMED = frozenset("html body h1 h2 h3 h4 h5 h6".split())  # their names tell of the page or the topic, not of a purpose
 
 
 @dataclass
@@ -63,11 +64,29 @@ class Page:
 
 
 def role_of(tag: str, attributes: str) -> str:
-    """What an element's tag, class, id and role say it is for: ``main``, ``side``, or its tag."""
-    names = {n for m in _NAMES.finditer(attributes) for n in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if attributes.strip() else set()
-    if tag in SIDE_TAGS or names & SIDE_NAMES:
+    """What an element's tag, class, id and role say it is for: ``main``, ``side``, or its tag.
+
+    Only a whole class or role makes an element ``side``: parts of longer names, and ids, often tell the topic of a section.
+    """
+    if tag in UNNAMED:
+        return tag
+    given = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in _ATTRIBUTE.finditer(attributes)] if attributes.strip() else []
+    purposes = {name for key, value in given if key in ("class", "role") for name in value.split()}
+    if tag in SIDE_TAGS and tag != "form" or (purposes - {tag}) & SIDE_NAMES:
         return "side"
-    return "main" if tag in MAIN_TAGS or "main" in names or "article" in names else tag
+    words = {word for key, value in given if key in ("class", "id", "role") for word in re.split(r"[^a-z]+", value)}
+    return "main" if tag in MAIN_TAGS or words & MAIN_TAGS and not words & SIDE_NAMES else tag
+
+
+def _settle_forms(page: Page) -> None:
+    """Make forms ``side``, except one that holds half of the page's text or more: some sites put a form around everything."""
+    held = [0 if hidden else n for hidden, n in zip(page.hidden, page.letters, strict=True)]
+    for i in range(len(held) - 1, 0, -1):
+        if page.roles[i] != "side":
+            held[page.parents[i]] += held[i]
+    for i, role in enumerate(page.roles):
+        if role == "form" and 2 * held[i] < held[0]:
+            page.roles[i] = "side"
 
 
 def parse(source: str | None) -> Page:
@@ -115,6 +134,7 @@ def parse(source: str | None) -> Page:
         if tag not in INLINE:
             block += 1
     text(len(source))
+    _settle_forms(page)
     return page
 
 

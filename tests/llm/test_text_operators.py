@@ -171,6 +171,17 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in rows[20:22]] == ["", ""]
 
 
+def test_names_of_topics_are_no_menus(spark):
+    usual = "<nav><ul><li><a>Home</a><li><a>News</a></ul></nav><article><h1>Title</h1>" + f"<p>{prose(3, 30)}</p>" * 4 + "</article>"
+    model = html.fit(spark.createDataFrame([(f"{usual}{i}",) for i in range(20)], "html string"))
+    text = "The part below is about social structure, related work and search methods, and made up for this test. "
+    parts = f"""<h2 id="social-structure" class="header">One</h2><section id="related-work" data-role="search">two</section>
+    <p id="search-methods">three</p><p title="class=ad">four</p><p class="big ad">five</p><p role="search">six</p>"""
+    assert model.extract(f"<body><article>{parts}</article></body>") == "One two three four"
+    for start in ('<body class="has-sidebar">', '<body class="sidebar">', "<body><form>"):
+        assert model.extract(f"<html>{start}<div>{f'<p>{text}</p>' * 3}</div></html>") == (text * 3).strip()
+
+
 def test_token_rollup(spark, tmp_path):
     rollup, tokenizer = f"{tmp_path}/rollup", packing.tokenizer_path()
     rows = spark.createDataFrame([("a", "en", "one two"), ("a", "en", "one two"), ("b", None, None), (None, "en", "x")], "source string, lang string, text string")
