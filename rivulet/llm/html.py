@@ -168,10 +168,11 @@ class ContentModel:
             return log((seen[kind, True, value] + least) / (total[True] + 20 * least)) - log((seen[kind, False, value] + least) / (total[False] + 20 * least))
 
         def mild(value: float) -> float:
-            return max(-0.2, min(1.0, value))
+            return max(0.0, min(1.0, value))
 
         # An element named for its purpose settles what it is. Paragraphs, lists and links stand in all kinds of places,
-        # whatever the labelled pages show, and so do short texts, so they hardly lean towards being no content.
+        # whatever the labelled pages show, and so do short texts, so they never speak against content: many small doubts
+        # would add up and take a long list or table out of its article.
         self.roles = {role: mild(ratio("role", role, 0.5)) for role in {k[2] for k in seen if k[0] == "role"}} | {"side": -20.0, "main": 20.0}
         self.sizes = {size: mild(ratio("size", size, 5.0)) for size in ("short", "line", "long")} | {"none": 0.0}
         # Even where no labelled page shows it, content can hold other things, and other things content.
@@ -181,27 +182,29 @@ class ContentModel:
 
     def marginals(self, page: Page) -> list[float]:
         """Chance that each element is content, by one sweep of messages up the tree and one down."""
-        stay = self.steps[True]
-        # What lies in an area named as a menu, notice or the like is hardly ever content.
-        aside = [False] * len(page.roles)
-        turns = [self.steps[False]] * len(page.roles)
+        # What lies in an area named as a menu, notice or the like is hardly ever content, and in an article hardly ever not.
+        areas = [""] * len(page.roles)
+        stays, turns = [self.steps[True]] * len(page.roles), [self.steps[False]] * len(page.roles)
         for i in range(1, len(page.roles)):
-            aside[i] = page.roles[i] == "side" or aside[page.parents[i]] and page.roles[i] != "main"
-            if aside[i]:
+            areas[i] = page.roles[i] if page.roles[i] in ("side", "main") else areas[page.parents[i]]
+            if areas[i] == "side":
                 turns[i] = 1e-6
+            elif areas[i] == "main":
+                stays[i] = 1 - 1e-6
         odds = [self.roles.get(r, 0.0) + self.sizes[_size(n)] for r, n in zip(page.roles, page.letters, strict=True)]
         odds[0] = -3.0
         sent = [0.0] * len(odds)
         for i in range(len(odds) - 1, 0, -1):
-            # Hidden elements and those named for their purpose stand anywhere, so they say nothing about their parent.
-            if page.hidden[i] or page.roles[i] in ("side", "main"):
+            # Hidden elements and those named for their purpose stand anywhere, so they say nothing about their parent. Nor does
+            # what a menu or notice holds, however much it is.
+            if page.hidden[i] or page.roles[i] == "main" or areas[i] == "side":
                 continue
-            chance, turn = _chance(odds[i]), turns[i]
+            chance, stay, turn = _chance(odds[i]), stays[i], turns[i]
             sent[i] = log((stay * chance + (1 - stay) * (1 - chance)) / (turn * chance + (1 - turn) * (1 - chance)))
             odds[page.parents[i]] += sent[i]
         for i in range(1, len(odds)):
             above = _chance(odds[page.parents[i]] - sent[i])
-            content = above * stay + (1 - above) * turns[i]
+            content = above * stays[i] + (1 - above) * turns[i]
             odds[i] += log(content / (1 - content))
         return [_chance(o) for o in odds]
 

@@ -171,6 +171,17 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in rows[20:22]] == ["", ""]
 
 
+def test_long_lists_and_tables_stay_in_their_article(spark):
+    pages = spark.createDataFrame([(PAGE.replace("First", f"First {i}"),) for i in range(20)], "html string")
+    model = html.fit(pages)
+    text = "<p>" + "The list below names all the parts of the machine that was made up for this test. " * 2
+    items, rows = "<li>item</li>" * 50, ("<tr>" + "<td>cell</td>" * 4 + "</tr>") * 30
+    found = model.extract(f"<body><nav>{items}</nav><article>{text}<ul>{items}</ul><table>{rows}</table></article></body>").split()
+    assert (found.count("item"), found.count("cell")) == (50, 120)
+    remarks = f"<section class=comments><div>{text * 30}</div></section>"
+    assert model.extract(f"<body><article><p>Short.</p>{remarks}</article></body>") == "Short."
+
+
 def test_names_of_topics_are_no_menus(spark):
     usual = "<nav><ul><li><a>Home</a><li><a>News</a></ul></nav><article><h1>Title</h1>" + f"<p>{prose(3, 30)}</p>" * 4 + "</article>"
     model = html.fit(spark.createDataFrame([(f"{usual}{i}",) for i in range(20)], "html string"))
