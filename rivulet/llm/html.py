@@ -10,17 +10,18 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from math import exp, log
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import read_table
 
-FIT_PAGES = 2048  # about so many pages are labelled to count the chances
+FIT_PAGES = 2048  # so many pages are labelled to count the chances
 HIDDEN = frozenset("head script style noscript template textarea select option iframe object svg math canvas audio video".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split()
@@ -224,11 +225,19 @@ def _chance(odds: float) -> float:
 
 
 def fit(pages: DataFrame, source: str = "html", fit_pages: int = FIT_PAGES) -> ContentModel:
-    """Count the chances on about ``fit_pages`` pages whose markup labels an article, chosen by a hash of the page."""
-    marked = pages.select(source).filter(F.col(source).rlike("(?i)<(article|main)[ >]"))
-    share = int(min(1.0, fit_pages / max(marked.count(), 1)) * (1 << 30))
-    chosen = marked.filter(F.pmod(F.xxhash64(source), F.lit(1 << 30)) < share).limit(2 * fit_pages)
-    return ContentModel((page, labels(page)) for page in (parse(row[0]) for row in chosen.toLocalIterator()))
+    """Count the chances on ``fit_pages`` different pages whose markup labels an article: those with the smallest hashes."""
+    marked = pages.select(F.col(source).alias("page"), F.xxhash64(source).alias("hash")).filter(F.col("page").rlike("(?i)<(article|main)[ >]"))
+    chosen = [row[0] for row in marked.select("hash").distinct().orderBy("hash").limit(fit_pages).collect()]
+
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            new = [i for i, h in enumerate(batch.column("hash").to_pylist()) if not (h in seen or seen.add(h))]
+            yield batch.take(pa.array(new, pa.int64()))
+
+    # Each task drops its copies first, so a page that is very common costs one row per task.
+    found = marked.filter(F.col("hash").isin(chosen)).mapInArrow(once, marked.schema).dropDuplicates(["hash"])
+    return ContentModel((page, labels(page)) for page in (parse(row[0]) for row in found.select("page").toLocalIterator()))
 
 
 def main_text(model: ContentModel, source: str | Column = "html") -> Column:

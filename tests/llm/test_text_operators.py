@@ -193,6 +193,15 @@ def test_names_of_topics_are_no_menus(spark):
         assert model.extract(f"<html>{start}<div>{f'<p>{text}</p>' * 3}</div></html>") == (text * 3).strip()
 
 
+def test_copies_of_a_page_count_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(html, "ContentModel", lambda pages: seen.append(sorted(len(page.roles) for page, _ in pages)))
+    different = [f"<article>{'<p>x' * i}</article>" for i in range(40)]
+    for rows in (different, different + different[7:8] * 500, different[::-1] + different[9:10] * 500):
+        html.fit(spark.createDataFrame([(r,) for r in rows], "html string").repartition(3), fit_pages=10)
+    assert len(set(seen[0])) == 10 and seen[0] == seen[1] == seen[2]
+
+
 def test_token_rollup(spark, tmp_path):
     rollup, tokenizer = f"{tmp_path}/rollup", packing.tokenizer_path()
     rows = spark.createDataFrame([("a", "en", "one two"), ("a", "en", "one two"), ("b", None, None), (None, "en", "x")], "source string, lang string, text string")
