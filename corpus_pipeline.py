@@ -15,10 +15,14 @@ from rivulet.session import scratch_path
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language, and record the language found for the others."""
+    """Drop documents without any language, and record the language found for the others.
+
+    A language that the model could not learn stays as given.
+    """
     model = language.fit(docs.filter(~held_out(F.col("doc_id"))))
     found = docs.withColumn("__found", language.identify(model)).filter(F.col("__found.lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.col("__found.lang_pred")).select(docs.columns)
+    unknown = F.col("lang").isNotNull() & ~F.col("lang").isin(model.languages)
+    return found.withColumn("lang", F.when(unknown, F.col("lang")).otherwise(F.col("__found.lang_pred"))).select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

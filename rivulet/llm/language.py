@@ -1,7 +1,7 @@
 """Language identification: sparse multinomial logistic regression on TF-IDF character n-grams.
 
 Document frequencies are counted over every learnable document. The weights are trained with follow-the-regularised-
-leader (per-coordinate rates, L1 and L2 penalties) on a bounded sample, and a temperature fitted on rows the weights
+leader (per-coordinate rates, L1 and L2 penalties) on a bounded sample of each language, and a temperature fitted on rows the weights
 did not see turns scores into probabilities.
 """
 
@@ -22,7 +22,8 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 15  # n-grams are hashed into so many features
 ORDERS = (1, 2, 3)
 PIECE = 1 << 19  # characters handled at once
-FIT_ROWS = 4096  # about so many labelled rows are used to fit the weights
+FIT_ROWS = 4096  # about so many labelled rows are used to fit the weights, shared evenly by the languages
+LEAST_ROWS = 256  # of each language about so many at least, however many languages there are; all where it has fewer
 SCALE = 24.0  # brings average TF-IDF values near 1
 
 
@@ -36,8 +37,7 @@ _IS_LETTER: list[np.ndarray] = []
 def _grams(pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed n-grams of lower-cased pieces, non-letters read as one blank: (features, ends of pieces, letters per piece).
 
-    Features are laid out by character, one column per order; n-grams do not cross pieces but for their last characters,
-    which fall on the blank that ends each piece.
+    Features are laid out by character, one column per order; n-grams do not cross pieces, as two blanks end each.
     """
     if not _IS_LETTER:
         _IS_LETTER.append(_letters())
@@ -53,7 +53,10 @@ def _grams(pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rolling = (rolling ^ after[order - 1 : order - 1 + len(codes)]) * np.uint32(0x9E3779B1)
         rolling ^= rolling >> np.uint32(15)
         columns.append(rolling & np.uint32(BUCKETS - 1))
-    return np.stack(columns, axis=1), ends, np.add.reduceat(letter, np.r_[0, ends[:-1]], dtype=np.int64)
+    features = np.stack(columns, axis=1)
+    # N-grams that start on the closing blanks would reach into the next piece; the last ones see nothing but blanks.
+    features[np.r_[ends - 2, ends - 1]] = features[-1]
+    return features, ends, np.add.reduceat(letter, np.r_[0, ends[:-1]], dtype=np.int64)
 
 
 @dataclass
@@ -121,8 +124,8 @@ def _document_frequencies(rows: DataFrame) -> tuple[np.ndarray, int]:
     return out, texts
 
 
-def _sample(rows: DataFrame, most: int, total: int) -> pd.DataFrame:
-    """Feature counts of about ``most`` rows, chosen by a hash of their id and text."""
+def _sample(rows: DataFrame, most: int, totals: dict[str, int]) -> pd.DataFrame:
+    """Feature counts of about ``most`` rows of each language in ``totals``, chosen by a hash of their id and text."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -135,8 +138,9 @@ def _sample(rows: DataFrame, most: int, total: int) -> pd.DataFrame:
                 tallies.append((tally[tally > 0] / max(tally.sum(), 1)).astype(np.float32))
             yield pd.DataFrame({"lang": frame["lang"], "features": features, "shares": tallies})
 
-    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(min(1.0, most / max(total, 1)) * (1 << 30))
-    return rows.filter(chosen).mapInPandas(count, "lang string, features array<int>, shares array<float>").toPandas()
+    # Where a language has few rows its share is 1, which takes every hash.
+    shares = F.create_map(*(F.lit(x) for lang, n in totals.items() for x in (lang, int(min(1.0, most / n) * (1 << 30)))))
+    return rows.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < shares[F.col("lang")]).mapInPandas(count, "lang string, features array<int>, shares array<float>").toPandas()
 
 
 def follow_the_leader(
@@ -169,15 +173,17 @@ def follow_the_leader(
 def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
     """Train on rows (doc_id, text, lang); rows without a language or text teach nothing.
 
-    Frequencies cover all rows, the weights about ``fit_rows`` of them, of which every fifth only sets the temperature.
+    Frequencies cover all rows. The weights use about ``fit_rows`` of them, as many of a rare language as of a common one
+    where it has them, and at least ``LEAST_ROWS`` of each; every fifth row of a language only sets the temperature.
     Without any labelled row the model answers ``und`` for everything.
     """
     rows = labelled.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    seen, texts = _document_frequencies(rows)
-    sample = _sample(rows, fit_rows, texts)
-    languages = sorted(set(sample["lang"]))
+    totals = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    languages = sorted(totals)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0)
+    seen, texts = _document_frequencies(rows)
+    sample = _sample(rows, max(LEAST_ROWS, fit_rows // len(languages)), totals)
     rarity = SCALE * (np.log((1 + texts) / (1 + seen)) + 1)
     index = {language: i for i, language in enumerate(languages)}
     # The last feature is a constant.
@@ -185,9 +191,13 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
         (np.append(f, BUCKETS), np.append(s * rarity[f], 1.0), index[lang])
         for lang, f, s in zip(sample["lang"], sample["features"], sample["shares"], strict=True)
     ]
-    order = np.random.default_rng(11).permutation(len(data))
-    apart = [data[i] for i in order[::5]] if len(data) >= 25 else data
-    learn = [data[i] for j, i in enumerate(order) if j % 5] if len(data) >= 25 else data
+    learn, apart, met = [], [], [0] * len(languages)
+    for i in np.random.default_rng(11).permutation(len(data)):
+        label = data[i][2]
+        met[label] += 1
+        (learn if met[label] % 5 else apart).append(data[i])
+    if len(data) < 25:
+        learn = apart = data
     weights = follow_the_leader(learn, BUCKETS + 1, len(languages))
     scores = np.array([values @ weights[at] for at, values, _ in apart])
     labels = np.array([label for _, _, label in apart])

@@ -1,7 +1,10 @@
 """The whole chain on a small corpus made up for the test."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from rivulet.llm import language
+from rivulet.llm.common import held_out
 
 LINES = ["the river of light walks under a small stone bridge at night", "le petit pont sur la belle rivière dort sous une lune claire"]
 KEY = "AKIA" + "Z9" * 8
@@ -31,3 +34,12 @@ def test_a_filter_does_not_repeat_the_prediction(spark):
     model = language.fit(spark.createDataFrame([(1, LINES[0], "en"), (2, LINES[1], "fr")], "doc_id long, text string, lang string"))
     found = spark.range(3).selectExpr("cast(id as string) text").withColumn("found", language.identify(model)).filter("found.lang_pred <> 'und'").select("text", "found.score")
     assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_a_language_that_was_not_learned_stays_as_given(spark):
+    ids = spark.range(100).select("id", held_out(F.col("id")).alias("apart")).collect()
+    apart, learned = [r.id for r in ids if r.apart], [r.id for r in ids if not r.apart]
+    rows = [(i, LINES[i % 2], ["en", "fr"][i % 2]) for i in learned] + [(apart[0], "wyx zzu qax", "cc"), (apart[1], LINES[0], None)]
+    kept = corpus_pipeline.with_known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    found = {r.doc_id: r.lang for r in kept}
+    assert found[apart[0]] == "cc" and found[apart[1]] == "en" and len(found) == len(rows)

@@ -145,6 +145,13 @@ def test_language_on_unseen_text(spark):
     assert nothing.predict(["tok"])["lang_pred"].tolist() == ["und"]
 
 
+def test_a_rare_language_is_learned(spark):
+    sound = {"aa": "tok pek lim sor", "bb": "ñau éol üir ôen", "cc": "wyx zzu qax vuv"}
+    rows = [(i, " ".join(random.Random(i).choices(sound[lang].split(), k=8)), lang) for lang, n in (("aa", 6000), ("bb", 3000), ("cc", 3)) for i in range(n)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), fit_rows=300)
+    assert model.predict(["sor lim tok", "üir ñau", "zzu vuv wyx"])["lang_pred"].tolist() == ["aa", "bb", "cc"]
+
+
 def test_quality_held_out():
     texts = [prose(i, 60 + i % 50) for i in range(1200)]
     bad = [" | ".join(prose(i, 40).upper().split()) + "!!" for i in range(300)]
