@@ -15,11 +15,13 @@ from rivulet.session import scratch_path
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language, and record the language found for the others.
+    """Drop documents without a letter, and record the language found for the others.
 
-    A language that the model could not learn stays as given.
+    A language that the model could not learn stays as given; without any labelled document to learn from, all do.
     """
     model = language.fit(docs.filter(~held_out(F.col("doc_id"))))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("__found", language.identify(model)).filter(F.col("__found.lang_pred") != language.UNDETERMINED)
     unknown = F.col("lang").isNotNull() & ~F.col("lang").isin(model.languages)
     return found.withColumn("lang", F.when(unknown, F.col("lang")).otherwise(F.col("__found.lang_pred"))).select(docs.columns)

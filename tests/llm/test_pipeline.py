@@ -36,6 +36,13 @@ def test_a_filter_does_not_repeat_the_prediction(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    rows = [(1, LINES[0], None), (2, LINES[1], None), (3, "12 !?", None), (4, None, None), (5, "\u6cb3", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.with_known_language(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(1, None), (2, None), (5, None)}
+
+
 def test_a_language_that_was_not_learned_stays_as_given(spark):
     ids = spark.range(100).select("id", held_out(F.col("id")).alias("apart")).collect()
     apart, learned = [r.id for r in ids if r.apart], [r.id for r in ids if not r.apart]
