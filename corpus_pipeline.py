@@ -28,11 +28,13 @@ def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each component of near duplicates."""
-    found = simhash.near_duplicates(docs)
-    stays = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(stays.withColumnRenamed("doc_id", "__stays"), F.col("doc_id").eqNullSafe(F.col("__stays")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keep one document of each component of near duplicates: that with the smallest id, or without an id where none has one.
+
+    Different texts under one id, or without an id, are told apart by a hash of the text.
+    """
+    keyed = docs.withColumn("__row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    stays = simhash.near_duplicates(keyed, "__row").filter(F.col("__row") == F.col("component_id")).select("__row").distinct()
+    return keyed.join(stays, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

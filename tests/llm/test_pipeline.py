@@ -50,3 +50,11 @@ def test_a_language_that_was_not_learned_stays_as_given(spark):
     kept = corpus_pipeline.with_known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
     found = {r.doc_id: r.lang for r in kept}
     assert found[apart[0]] == "cc" and found[apart[1]] == "en" and len(found) == len(rows)
+
+
+def test_different_texts_stay_under_missing_and_repeated_ids(spark):
+    texts = [" ".join(f"{w}{i * 13 + k}" for k, w in enumerate(LINES[i % 2].split() * 3)) for i in range(7)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[3]), (None, texts[4]), (9, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4])], key=str)
