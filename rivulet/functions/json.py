@@ -98,9 +98,31 @@ def as_double(value: Column) -> Column:
     return F.try_variant_get(value, "$", "double")
 
 
-def text_or_number(value: Column) -> Column:
-    """Text of a JSON string, or the digits of a JSON number; NULL for other kinds."""
-    return F.when(is_text(value) | is_number(value), as_text(value))
+_TOKEN = r'"[^"]*"|[{}\[\]:]|[^\s{}\[\]:,"]+'
+
+
+def literal(payload: Column, key: str) -> Column:
+    """The last number, true, false or null under ``key`` in the text of a JSON object, with the very characters it is written in.
+
+    Members of nested objects and what merely looks like a member inside a text are passed over.
+    """
+    # Escaped quotes and backslashes would hide where a text ends; no other escape can.
+    tokens = F.regexp_extract_all(F.regexp_replace(payload, r'\\["\\]', "__"), F.lit(_TOKEN), F.lit(0))
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("name"), F.lit("").alias("last"), F.lit(None).cast("string").alias("found"))
+
+    def step(state: Column, token: Column) -> Column:
+        name = F.when(state["name"].contains("\\"), as_text(F.try_parse_json(state["name"]))).otherwise(F.btrim(state["name"], F.lit('"')))
+        here = (state["depth"] == 1) & (state["last"] == ":") & (name == key)
+        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        return F.struct(depth.alias("depth"), state["last"].alias("name"), token.alias("last"), F.when(here, token).otherwise(state["found"]).alias("found"))
+
+    return F.aggregate(tokens, start, step, lambda state: state["found"])
+
+
+def text_or_number_as_written(obj: Column, payload: Column, key: str) -> Column:
+    """Text of the JSON string under ``key``, or a number with all its digits, sign and exponent; NULL for other kinds."""
+    value = member(obj, key)
+    return F.when(is_text(value), as_text(value)).when(is_number(value), literal(payload, key))
 
 
 def number_or_numeric_text(value: Column) -> Column:

@@ -68,8 +68,9 @@ def _is_integer(k: Column) -> Column:
     return J.kind_is_integer(k)
 
 
-def _text_or_number(v: Column, k: Column) -> Column:
-    return F.when(_is_text(k) | _is_number(k), J.as_text(v))
+def _sensor_id(v: Column, k: Column, payload: Column) -> Column:
+    """The id under ``n``: a text, or a number as written."""
+    return F.when(_is_text(k), J.as_text(v)).when(_is_number(k), J.literal(payload, "n"))
 
 
 def decode_readings(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -95,7 +96,7 @@ def decode_readings(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         *keep,
         F.col("seq"),
-        _text_or_number(m["n"], k["n"]).alias("sensor_id"),
+        _sensor_id(m["n"], k["n"], F.col("payload")).alias("sensor_id"),
         ts.alias("ts"),
         value.alias("raw_value"),
         F.coalesce(J.as_text(m["g"]), F.lit(UNKNOWN)).alias("location"),
@@ -150,7 +151,7 @@ def decode_updates(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         *keep,
         F.col("seq"),
-        _text_or_number(m["n"], k["n"]).alias("sensor_id"),
+        _sensor_id(m["n"], k["n"], F.col("payload")).alias("sensor_id"),
         ts.alias("ts"),
         F.when(_is_text(k["p"]), J.as_text(m["p"])).alias("parameter"),
         F.when(_is_text(k["v"]), J.as_text(m["v"])).alias("value"),
@@ -197,7 +198,7 @@ def decode_alerts(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         *keep,
         F.col("seq"),
-        _text_or_number(m["n"], k["n"]).alias("sensor_id"),
+        _sensor_id(m["n"], k["n"], repaired).alias("sensor_id"),
         ts.alias("ts"),
         F.when(_is_number(k["v"]), J.as_double(m["v"])).alias("value"),
         F.when(_is_number(k["min"]), J.as_double(m["min"])).alias("lower"),

@@ -14,7 +14,8 @@ as-of join, expressed as one sorted timeline per (sensor, time slice):
 
 Then the values are applied: type, unit and location are copied, the grid cell is
 derived from a valid location (else a cell attribute, else 999) and the raw value
-is calibrated with the curve in force.
+is calibrated with the curve in force.  Curves and cells are read from an update's
+text once, before the join, and not again for every reading the update governs.
 """
 
 from __future__ import annotations
@@ -36,16 +37,18 @@ def _value_column(name: str) -> str:
 def asof_attributes(readings: DataFrame, updates: DataFrame, names: list[str] = EFFECTIVE_ATTRIBUTES,
                     seeds: DataFrame | None = None, global_seeds: dict | None = None,
                     slice_seconds: int = SLICE_SECONDS, drop_copies: bool = False) -> DataFrame:
-    """Readings with one column per attribute name: the value text in force strictly before the reading.
+    """Readings with one column per attribute name: the value in force strictly before the reading.
 
     ``readings`` needs seq, sensor_id and ts (other columns are carried along);
     ``updates`` needs seq, sensor_id, ts, parameter and value.  ``seeds`` are
     per-sensor initial values (sensor_id, ts, parameter, value) that act as
-    updates and win over an update at the same ts.  ``global_seeds`` maps a name
+    updates and win over an update at the same ts.  Values may be of any type that
+    can be ordered, the same for updates and seeds.  ``global_seeds`` maps a name
     to (value, ts) used when nothing else is in force and ts is earlier.
     ``drop_copies`` keeps one reading per (seq, sensor_id), on the same shuffle.
     """
     carried = [c for c in readings.columns if c not in ("seq", "sensor_id", "ts")]
+    kind = updates.schema["value"].dataType
     spark_cols = ["seq", "sensor_id", "ts", "side", *carried, *[_value_column(n) for n in names]]
 
     def timeline_rows(df: DataFrame, side: int) -> DataFrame:
@@ -56,7 +59,7 @@ def asof_attributes(readings: DataFrame, updates: DataFrame, names: list[str] =
 
     reading_rows = readings.select(
         "seq", "sensor_id", "ts", F.lit(READING).alias("side"), *carried,
-        *[F.lit(None).cast("string").alias(_value_column(n)) for n in names])
+        *[F.lit(None).cast(kind).alias(_value_column(n)) for n in names])
     timeline = reading_rows.unionByName(timeline_rows(updates, UPDATE))
     if seeds is not None:
         timeline = timeline.unionByName(timeline_rows(seeds.withColumn("seq", F.lit(0).cast("long")), SEED))
@@ -78,7 +81,7 @@ def asof_attributes(readings: DataFrame, updates: DataFrame, names: list[str] =
                  .agg(*[F.max(order_key(n))["v"].alias(_value_column(n)) for n in names])
                  .withColumn("kind", F.lit(1)))
     markers = (spread.filter(F.col("side") == READING).select("sensor_id", "slice").distinct()
-               .select("sensor_id", "slice", *[F.lit(None).cast("string").alias(_value_column(n)) for n in names])
+               .select("sensor_id", "slice", *[F.lit(None).cast(kind).alias(_value_column(n)) for n in names])
                .withColumn("kind", F.lit(0)))
     # What is in force when a slice starts: the newest summary of an earlier slice.
     earlier = Window.partitionBy("sensor_id").orderBy("slice", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -144,22 +147,33 @@ def add_cell_choice(df: DataFrame, geolocation: str = "geolocation", cell: str =
             .drop("_cell_from_location", "_cell_from_attribute"))
 
 
-def apply_attributes(with_values: DataFrame, resolution: int = geo.DEFAULT_RESOLUTION) -> DataFrame:
-    """Readings with attribute texts to enriched readings.
+def parsed_updates(updates: DataFrame, resolution: int = geo.DEFAULT_RESOLUTION) -> DataFrame:
+    """Updates whose value holds its text, the calibration curve (if it is a valid one) and the grid cell it names (if any)."""
+    value = F.col("value")
+    located = updates.withColumn("_location", F.when(F.col("parameter") == "geolocation", value))
+    located = geo.add_location_cell(located, "_location", "_cell", resolution)
+    knots = F.when(F.col("parameter") == "conversion", curves.parse_curve(value))
+    cell = F.coalesce(F.col("_cell"), F.when(F.col("parameter") == "cell", geo.integer_cell(value)))
+    parsed = F.struct(value.alias("text"), F.when(curves.curve_is_valid(knots), knots).alias("curve"), cell.alias("cell"))
+    return located.withColumn("value", parsed).select(updates.columns)
+
+
+def apply_attributes(with_values: DataFrame) -> DataFrame:
+    """Readings with attribute values of ``parsed_updates`` to enriched readings.
 
     type, unit and location copy the text (even when malformed) or UNKNOWN;
     con_value calibrates raw_value with the curve in force (-99 when there is no
     valid curve covering it); grid_cell as in ``add_cell_choice``.  Each
     attribute applies on its own.
     """
-    df = curves.add_calibration(with_values, "raw_value", "conversion", "con_value")
-    df = add_cell_choice(df, "geolocation", "cell", resolution)
-    return df.select(
+    curve = F.col("conversion.curve")
+    return with_values.select(
         "seq", "sensor_id", "ts", "raw_value",
-        F.coalesce(F.col("geolocation"), F.lit(UNKNOWN)).alias("location"),
-        F.coalesce(F.col("type"), F.lit(UNKNOWN)).alias("type"),
-        F.coalesce(F.col("unit"), F.lit(UNKNOWN)).alias("unit"),
-        "con_value", "grid_cell",
+        F.coalesce(F.col("geolocation.text"), F.lit(UNKNOWN)).alias("location"),
+        F.coalesce(F.col("type.text"), F.lit(UNKNOWN)).alias("type"),
+        F.coalesce(F.col("unit.text"), F.lit(UNKNOWN)).alias("unit"),
+        curves.calibrate(F.col("raw_value"), curve, curve.isNotNull()).alias("con_value"),
+        F.coalesce(F.col("geolocation.cell"), F.col("cell.cell"), F.lit(POOLED_CELL).cast("long")).alias("grid_cell"),
     )
 
 

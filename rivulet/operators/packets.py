@@ -63,12 +63,12 @@ def parse_all(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     device_of = F.lit(None).cast("string")
     channels_of = F.lit(None).cast("map<string,variant>")
     for name, (id_key, map_key, _) in MULTI_CHANNEL_FORMATS.items():
-        device_of = F.when(fmt == name, F.lower(J.text_or_number(J.member(obj, id_key)))).otherwise(device_of)
+        device_of = F.when(fmt == name, F.lower(J.text_or_number_as_written(obj, F.col("payload"), id_key))).otherwise(device_of)
         channels_of = F.when(fmt == name, J.object_entries(J.member(obj, map_key))).otherwise(channels_of)
     stamp = J.member(obj, "timestamp")
-    n, t, v = (J.member(obj, k) for k in ("n", "t", "v"))
+    t, v = (J.member(obj, k) for k in ("t", "v"))
     df = df.withColumns({
-        "_senml_id": F.when(fmt == SENML, F.lower(J.text_or_number(n))),
+        "_senml_id": F.when(fmt == SENML, F.lower(J.text_or_number_as_written(obj, F.col("payload"), "n"))),
         "_senml_ts": F.when(fmt == SENML, times.from_epoch_seconds(F.when(J.is_integer(t), J.as_long(t)))),
         "_senml_value": F.when(fmt == SENML, J.number_or_numeric_text(v)),
         "_device": device_of,

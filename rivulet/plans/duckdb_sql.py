@@ -265,6 +265,40 @@ ASOF_ATTRIBUTES = "WITH " + ASOF_VALUES + """
 SELECT seq, sensor_id, ts, geolocation, cell, type, unit, conversion FROM with_values
 """
 
+def _value_before_reading(arrived: str) -> str:
+    """The newest update of each reading and attribute strictly before the reading, among those that ``arrived`` admits."""
+    return f"""
+  SELECT r.seq, r.sensor_id, u.parameter, max(r.arrival_ts) AS reading_arrival,
+         arg_max({{'value': u.value, 'seq': u.seq, 'arrival_ts': u.arrival_ts}}, (u.ts, u.seq)) AS newest
+  FROM timed_readings r JOIN timed_updates u ON u.sensor_id = r.sensor_id AND u.ts < r.ts AND {arrived}
+  GROUP BY ALL"""
+
+
+REENRICHMENT_JOB = "WITH " + PACKET_OUTCOMES + "," + DECODED_UPDATES + """,
+timed_readings AS (
+  SELECT DISTINCT p.seq, p.sensor_id, p.ts, m.arrival_ts FROM packet_readings p JOIN raw_packets m USING (seq)
+),
+timed_updates AS (
+  SELECT DISTINCT u.*, m.arrival_ts FROM updates u JOIN update_messages m USING (seq)
+  WHERE u.parameter IN ('geolocation', 'cell', 'type', 'unit', 'conversion')
+),
+after_all AS (""" + _value_before_reading("true") + """),
+on_arrival AS (""" + _value_before_reading("u.arrival_ts <= r.arrival_ts") + """)
+SELECT seq, sensor_id, r.ts, parameter, o.newest.value AS old_value, n.newest.value AS new_value, n.newest.seq AS update_seq,
+       epoch_us(n.newest.arrival_ts) / 1e6 - epoch_us(n.reading_arrival) / 1e6 AS delay
+FROM after_all n LEFT JOIN on_arrival o USING (seq, sensor_id, parameter) JOIN timed_readings r USING (seq, sensor_id)
+WHERE o.newest.value IS DISTINCT FROM n.newest.value
+"""
+
+LIVE_ENRICHMENT_JOB = "WITH " + PACKET_OUTCOMES + """,
+quarantine AS (""" + REJECTED_PACKETS.removeprefix("WITH " + PACKET_OUTCOMES) + """),
+written AS (SELECT seq, 1 AS published, 0 AS quarantined FROM packet_readings UNION ALL SELECT seq, 0, 1 FROM quarantine)
+SELECT seq, any_value(broker_partition) AS broker_partition, coalesce(any_value(published), 0)::BIGINT AS published,
+       coalesce(any_value(quarantined), 0)::BIGINT AS quarantined
+FROM raw_packets LEFT JOIN (SELECT seq, sum(published) AS published, sum(quarantined) AS quarantined FROM written GROUP BY seq) USING (seq)
+GROUP BY seq
+"""
+
 SEED_ATTRIBUTES = "WITH " + PACKET_OUTCOMES + "," + DECODED_UPDATES + r""",
 seeds AS (
   SELECT sensor_id, parameter,

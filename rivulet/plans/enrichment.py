@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions import curves, geo
-from rivulet.operators import codecs, enrich, packets
+from rivulet.operators import codecs, corrections, enrich, packets
 from rivulet.schemas import EFFECTIVE_ATTRIBUTES
 from rivulet.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def _with_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location, type, unit and calibrated value of each reading from the attributes in force."""
-    return enrich.apply_attributes(_with_values(spark, data_dir)).drop("grid_cell")
+    return enrichment_job(spark, data_dir).drop("grid_cell")
 
 
 def cell_override(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,4 +127,12 @@ def hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw packets and attribute updates to enriched readings, attributes as of each reading's time."""
-    return enrich.apply_attributes(_with_values(spark, data_dir))
+    readings = packet_readings(spark, data_dir, distinct=False).select("seq", "sensor_id", "ts", "raw_value")
+    return enrich.apply_attributes(enrich.asof_attributes(readings, enrich.parsed_updates(updates(spark, data_dir)), drop_copies=True))
+
+
+def reenrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute values that readings should have had but for an update that arrived after them."""
+    raw = packets.parse_all(read_table(spark, data_dir, "raw_packets"), keep=("arrival_ts",))
+    readings = packets.parsed_readings(raw, distinct=False, keep=("arrival_ts",)).select("seq", "sensor_id", "ts", "arrival_ts")
+    return corrections.outdated_attributes(readings, codecs.decoded_updates(read_table(spark, data_dir, "update_messages"), keep=("arrival_ts",)))

@@ -16,6 +16,7 @@ from rivulet.operators import neighbourhood as nb
 from rivulet.operators.enrich import constant_enrich
 from rivulet.sources import archive as store
 from rivulet.sources import topics
+from rivulet.sources.topics import publish
 from rivulet.sources.tables import read_table
 
 
@@ -25,17 +26,6 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def publish(records: DataFrame, path: str, run: str) -> DataFrame:
-    """Write topic records (seq, payload) as JSON lines, the payload being the message text; return them as read back.
-
-    A run has a folder of its own, which a repeated run replaces, so every record is published once.
-    """
-    folder = f"{path}/run={run}"
-    records.select(F.col("payload").alias("value"), F.col("seq").cast("string").alias("key")).write.mode("overwrite").json(folder)
-    written = records.sparkSession.read.schema("value string, key string").json(folder)
-    return written.select(F.col("key").cast("long").alias("seq"), F.col("value").alias("payload"))
-
-
 def run_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str, mode: str = topics.EARLIEST,
                        start_time=None, run: str = "full") -> DataFrame:
     """Raw packets and updates to enriched readings; rejects quarantined, readings published as JSON."""
@@ -46,7 +36,7 @@ def run_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str, mode: s
     updates = codecs.decode_updates(upd)
     codecs.rejects(updates).write.mode("overwrite").parquet(f"{out_dir}/quarantine/updates")
     readings = packets.parsed_readings(outcomes, distinct=False).select("seq", "sensor_id", "ts", "raw_value")
-    values = enrich.asof_attributes(readings, codecs.good(updates).drop("payload").dropDuplicates(["seq"]), drop_copies=True)
+    values = enrich.asof_attributes(readings, enrich.parsed_updates(codecs.good(updates).drop("payload").dropDuplicates(["seq"])), drop_copies=True)
     enriched = _stage(enrich.apply_attributes(values), f"{out_dir}/enriched")
     publish(codecs.encode_readings(enriched), f"{out_dir}/topics/rich", run)
     return enriched

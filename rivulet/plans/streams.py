@@ -6,29 +6,29 @@ Streaming state, sinks and checkpoints live under ``spark.checkpoint.dir``; ever
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from rivulet import session
 from rivulet.functions import json as J
-from rivulet.operators import codecs, enrich, packets
+from rivulet.operators import codecs
 from rivulet.operators import neighbourhood as nb
-from rivulet.schemas import TOPIC_LOG
+from rivulet.sources import archive as store
 from rivulet.sources.tables import read_table
+from rivulet.sources.topics import EARLIEST, after_start, published
+from rivulet.streaming import archive as live_archive
+from rivulet.streaming import copies
 from rivulet.streaming import enrichment as se
 from rivulet.streaming import neighbourhood as sn
-from rivulet.streaming.replay import arrival_slices, replay_topic
+from rivulet.streaming.replay import arrival_slices
 
 REPLAY_SLICES = 4
 
 
-def _distinct_records(topic_stream: DataFrame) -> DataFrame:
-    """Each record once, however late its copy or the record itself arrives; state holds every seq."""
-    return topic_stream.dropDuplicates(["seq"])
-
-
 def _decoded(topic_stream: DataFrame) -> DataFrame:
     rows = codecs.good(codecs.decode_readings(topic_stream, keep=("broker_partition",)))
     return rows.select("seq", "broker_partition", "sensor_id", "ts", "grid_cell", "type", "raw_value",
@@ -69,9 +69,9 @@ def resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_stream(spark, data_dir, increments=REPLAY_SLICES)
 
 
-def live_neighbor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_neighbor_job(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
     """Follow the rich topic as it grows and publish each alert once as a JSON record, shown with what it reads back as."""
-    records = codecs.encode_alerts(neighbor_stream(spark, data_dir))
+    records = published(spark, f"{_followed(spark, data_dir, 'live-neighbor', increments)}/topics/alarms")
     return codecs.good(codecs.decode_alerts(records)).select("seq", "payload", "sensor_id", "ts", "value", "lower", "upper")
 
 
@@ -93,51 +93,76 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sn.alerts(spark, root)
 
 
-def update_stream_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def _started_again(spark: SparkSession, source: DataFrame, increments: int, folder: str) -> Iterator[DataFrame]:
+    """Let a topic grow in ``folder``; after each increment yields it as a new stream, as a restarted job sees it."""
+    for part in arrival_slices(source, increments) or [source]:
+        part.write.mode("append").parquet(folder)
+        yield spark.readStream.schema(source.schema).parquet(folder)
+
+
+def _take_in(query: DataStreamWriter) -> None:
+    """Run a query over what its sources hold by now, and stop it."""
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
+def update_stream_copy(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
     """A typed view (n, t, p, v) over the update topic stream, copied continuously into a derived stream."""
     root = session.scratch_path(spark, "update-stream")
-    source = replay_topic(read_table(spark, data_dir, "update_messages"), f"{root}/source", REPLAY_SLICES)
-    stream = _distinct_records(spark.readStream.schema(TOPIC_LOG).option("maxFilesPerTrigger", 1).parquet(source))
-    parsed = J.with_parsed_object(stream, F.col("payload")).filter(F.col("obj").isNotNull())
-    obj = F.col("obj")
-    typed = parsed.select(
-        "seq",
-        J.text_or_number(J.member(obj, "n")).alias("n"),
-        F.when(J.is_integer(J.member(obj, "t")), J.as_long(J.member(obj, "t"))).alias("t"),
-        J.text_or_number(J.member(obj, "p")).alias("p"),
-        J.text_or_number(J.member(obj, "v")).alias("v"))
-    view = f"update_stream_{abs(hash(root)) % 10**8}"
-    typed.createOrReplaceTempView(view)
-    copy = spark.sql(f"SELECT seq, CAST(n AS STRING) AS n, CAST(t AS BIGINT) AS t, CAST(p AS STRING) AS p, CAST(v AS STRING) AS v FROM {view}")
-    query = (copy.writeStream.format("parquet").option("path", f"{root}/copy").option("checkpointLocation", f"{root}/copy-checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/copy")
-
-
-def enrichment_stream(spark: SparkSession, data_dir: str, stop_first_after: int | None = None) -> DataFrame:
-    """Readings enriched as they arrive with the attribute updates already received.
-
-    With ``stop_first_after`` the query is stopped after that many micro-batches
-    and started again from its checkpoint, as after a crash.
-    """
-    root = session.scratch_path(spark, "enrichment-stream")
-    raw = replay_topic(read_table(spark, data_dir, "raw_packets"), f"{root}/raw", REPLAY_SLICES)
-    upd = replay_topic(read_table(spark, data_dir, "update_messages"), f"{root}/updates", REPLAY_SLICES)
-
-    def start(trigger: dict):
-        raw_stream = _distinct_records(spark.readStream.schema(TOPIC_LOG).option("maxFilesPerTrigger", 1).parquet(raw))
-        upd_stream = _distinct_records(spark.readStream.schema(TOPIC_LOG).option("maxFilesPerTrigger", 1).parquet(upd))
-        readings = packets.parsed_readings(packets.parse_all(raw_stream, keep=("arrival_ts",)), distinct=False, keep=("arrival_ts",))
-        updates = codecs.good(codecs.decode_updates(upd_stream, keep=("arrival_ts",))).drop("payload")
-        enriched = enrich.apply_attributes(se.enrich_stream(se.timeline_stream(readings, updates)))
-        return (enriched.writeStream.format("parquet").option("path", f"{root}/enriched")
-                .option("checkpointLocation", f"{root}/enriched-checkpoint").trigger(**trigger).start())
-
-    if stop_first_after:
-        query = start({"processingTime": "0 seconds"})
-        while query.isActive and len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0]) < stop_first_after:
-            query.awaitTermination(0.2)
-        query.stop()
-    start({"availableNow": True}).awaitTermination()
-    return spark.read.parquet(f"{root}/enriched")
+    for topic in _started_again(spark, read_table(spark, data_dir, "update_messages"), increments, f"{root}/source"):
+        parsed = J.with_parsed_object(topic, F.col("payload")).filter(F.col("obj").isNotNull())
+
+        def text(key: str) -> Column:
+            return J.text_or_number_as_written(F.col("obj"), F.col("payload"), key).alias(key)
+
+        time = J.member(F.col("obj"), "t")
+        typed = parsed.select("seq", text("n"), F.when(J.is_integer(time), J.as_long(time)).alias("t"), text("p"), text("v"))
+        typed.createOrReplaceTempView("update_stream")
+        _take_in(copies.follow(spark.table("update_stream"), root))
+    return copies.copied(spark, root, "seq long, n string, t long, p string, v string")
+
+
+def _follow_enrichment(spark: SparkSession, data_dir: str, increments: int, mode: str = EARLIEST, start_time=None, saved: DataFrame | None = None) -> str:
+    root = session.scratch_path(spark, "live-enrichment")
+    raw, upd = (_started_again(spark, read_table(spark, data_dir, name), increments, f"{root}/source/{name}") for name in ("raw_packets", "update_messages"))
+    packet_topic = update_topic = None
+    for newer_packets, newer_updates in zip_longest(raw, upd):
+        packet_topic, update_topic = newer_packets or packet_topic, newer_updates or update_topic
+        _take_in(se.follow(after_start(packet_topic, mode, start_time, saved), after_start(update_topic, mode, start_time, saved), root))
+    return root
+
+
+def enrichment_stream(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
+    """Readings enriched as they arrive with the attribute updates already received; the job restarts after each increment."""
+    return se.enriched_readings(spark, _follow_enrichment(spark, data_dir, increments))
+
+
+def live_enrichment_job(spark: SparkSession, data_dir: str, mode: str = EARLIEST, start_time=None, saved: DataFrame | None = None,
+                        increments: int = 2) -> DataFrame:
+    """Continuous enrichment from a start position: how many readings each packet had published, and how much was quarantined."""
+    return se.packet_accounts(spark, _follow_enrichment(spark, data_dir, increments, mode, start_time, saved))
+
+
+ARCHIVED_TOPICS = {"measurements": "rich_messages", "parameters": "update_messages", "alarms": "alert_messages"}
+
+
+def live_archive_job(spark: SparkSession, data_dir: str, increments: int = 2, fresh: bool = False) -> DataFrame:
+    """The three archive tables after following their topics to the end, one row per archived key, stored rows included."""
+    root = session.scratch_path(spark, "live-archive")
+    store.create_archive(spark, f"{root}/archive", fresh)
+    for table, name in ARCHIVED_TOPICS.items():
+        stored = read_table(spark, data_dir, f"stored_{table}").withColumn("seq", F.lit(-1).cast("long"))
+        store.append_new(spark, f"{root}/archive", table, stored)
+        for topic in _started_again(spark, read_table(spark, data_dir, name), increments, f"{root}/source/{name}"):
+            _take_in(live_archive.follow(topic, table, f"{root}/archive", f"{root}/checkpoint"))
+    return archived_rows(spark, f"{root}/archive")
+
+
+def archived_rows(spark: SparkSession, archive_root: str) -> DataFrame:
+    """All three archive tables in one: archive_table, sensor_id, parameter, ts, raw_value, content."""
+    own = {"parameter": F.lit(None).cast("string"), "raw_value": F.lit(None).cast("double"), "content": F.lit(None).cast("string")}
+    columns = {"measurements": {"raw_value": F.col("raw_value")}, "parameters": {"parameter": F.col("parameter"), "content": F.col("value")},
+               "alarms": {"content": F.col("message")}}
+    tables = [store.read_archive(spark, archive_root, table).select(
+        F.lit(table).alias("archive_table"), "sensor_id", (own | there)["parameter"].alias("parameter"), "ts",
+        (own | there)["raw_value"].alias("raw_value"), (own | there)["content"].alias("content")) for table, there in columns.items()]
+    return tables[0].union(tables[1]).union(tables[2])

@@ -18,11 +18,16 @@ def start_position(topic: DataFrame, mode: str = EARLIEST, start_time=None, save
     ``earliest`` yields everything and ``latest`` only records that arrive after
     ``start_time``.  The saved table has one row per broker partition.
     """
+    return after_start(topic, mode, start_time, saved).dropDuplicates(["seq"])
+
+
+def after_start(topic: DataFrame, mode: str = EARLIEST, start_time=None, saved: DataFrame | None = None) -> DataFrame:
+    """As ``start_position``, with copies of records left in; ``topic`` may be a stream."""
     if mode not in (EARLIEST, LATEST):
         raise ValueError(f"unknown start mode {mode!r}")
     if mode == LATEST and start_time is None:
         raise ValueError("mode 'latest' needs start_time")
-    records = topic.select("seq", "broker_partition", "arrival_ts", "payload").dropDuplicates(["seq"])
+    records = topic.select("seq", "broker_partition", "arrival_ts", "payload")
     default = F.lit(True) if mode == EARLIEST else (F.col("arrival_ts") > F.lit(start_time))
     if saved is None:
         return records.filter(default)
@@ -77,3 +82,19 @@ def read_kafka_topic(spark, servers: str, topic_name: str, mode: str = EARLIEST,
 def to_kafka_records(records: DataFrame) -> DataFrame:
     """Encoded records (seq, payload) as Kafka sink rows: no key, as the jobs publish unkeyed JSON."""
     return records.select(F.lit(None).cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"))
+
+
+def publish(records: DataFrame, path: str, run: str) -> DataFrame:
+    """Write topic records (seq, payload) as JSON lines, the payload being the message text; return them as read back.
+
+    A run has a folder of its own, which a repeated run replaces, so every record is published once.
+    """
+    folder = f"{path}/run={run}"
+    records.select(F.col("payload").alias("value"), F.col("seq").cast("string").alias("key")).write.mode("overwrite").json(folder)
+    return published(records.sparkSession, folder)
+
+
+def published(spark, path: str) -> DataFrame:
+    """Records (seq, payload) published to ``path`` by one or all runs."""
+    written = spark.read.schema("value string, key string").json(path)
+    return written.select(F.col("key").cast("long").alias("seq"), F.col("value").alias("payload"))

@@ -26,8 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rivulet.operators import codecs
 from rivulet.operators import neighbourhood as nb
 from rivulet.operators.audits import ALLOWED_DISORDER_SECONDS, late_readings
+from rivulet.sources import topics
+from rivulet.streaming.tables import remove, written
 
 READING = "seq long, sensor_id string, ts timestamp, grid_cell long, type string, raw_value double, average double"
 ALERT = "seq long, sensor_id string, ts timestamp, value double, lower double, upper double"
@@ -47,21 +50,17 @@ def _carried(spark: SparkSession, root: str, version: int, name: str) -> DataFra
     return spark.read.schema(CARRIED[name]).parquet(f"{root}/carried/{version}/{name}")
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _release(spark: SparkSession, root: str, version: int, label: str, released: DataFrame, averaged_input: bool) -> DataFrame:
-    """Average the released readings and write them and their alerts; returns deviations that may open a pair."""
+    """Average the released readings, write them and their alerts and publish these; returns deviations that may open a pair."""
     if averaged_input:
         averaged = released.dropDuplicates(["seq"])
     else:
         averaged = nb.neighborhood_ewma(released, carried=_carried(spark, root, version, "averages"))
-    averaged = _written(averaged.select(READING_COLUMNS), f"{root}/averaged/batch={label}")
+    averaged = written(averaged.select(READING_COLUMNS), f"{root}/averaged/batch={label}")
     before = _carried(spark, root, version, "open")
     deviating = before.unionByName(nb.deviating_readings(averaged).select(before.columns))
-    nb.rising_alerts(nb.deviation_pairs(deviating)).write.mode("overwrite").parquet(f"{root}/alerts/batch={label}")
+    raised = written(nb.rising_alerts(nb.deviation_pairs(deviating)), f"{root}/alerts/batch={label}")
+    topics.publish(codecs.encode_alerts(raised), f"{root}/topics/alarms", label)
     return deviating
 
 
@@ -72,8 +71,8 @@ def process_batch(readings: DataFrame, root: str, batch_id: int, partitions: int
     reached = _carried(spark, root, before, "reached")
     checked = late_readings(readings, drop_copies=True, reached=reached,
                             keep=("grid_cell", "type", "raw_value", "average"))
-    arrived = _written(checked.filter(~F.col("late")).select("broker_partition", *READING_COLUMNS), f"{here}/arrived")
-    reached = _written(reached.unionByName(arrived.select("broker_partition", "ts"))
+    arrived = written(checked.filter(~F.col("late")).select("broker_partition", *READING_COLUMNS), f"{here}/arrived")
+    reached = written(reached.unionByName(arrived.select("broker_partition", "ts"))
                        .groupBy("broker_partition").agg(F.max("ts").alias("ts")), f"{here}/reached")
     # One row per broker partition.
     lowest = reached.agg(F.count(F.lit(1)).alias("partitions"), F.min("ts").alias("ts")).collect()[0]
@@ -85,12 +84,12 @@ def process_batch(readings: DataFrame, root: str, batch_id: int, partitions: int
         passed = F.col("ts") <= bound
         closed = F.col("ts") + F.make_dt_interval(secs=F.lit(nb.PAIR_WITHIN_SECONDS)) <= bound
     pool = _carried(spark, root, before, "waiting").unionByName(arrived.select(READING_COLUMNS))
-    _written(pool.filter(~passed).dropDuplicates(["seq"]), f"{here}/waiting")
+    written(pool.filter(~passed).dropDuplicates(["seq"]), f"{here}/waiting")
 
     deviating = _release(spark, root, before, str(batch_id), pool.filter(passed), averaged_input)
     averaged = spark.read.schema(READING).parquet(f"{root}/averaged/batch={batch_id}")
-    _written(_newest(_carried(spark, root, before, "averages").unionByName(averaged), nb.GROUP), f"{here}/averages")
-    _written(_newest(deviating, ["sensor_id"]).filter(~closed), f"{here}/open")
+    written(_newest(_carried(spark, root, before, "averages").unionByName(averaged), nb.GROUP), f"{here}/averages")
+    written(_newest(deviating, ["sensor_id"]).filter(~closed), f"{here}/open")
 
 
 def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -113,16 +112,11 @@ def follow(readings: DataFrame, root: str, partitions: int, averaged_input: bool
         process_batch(batch, root, batch_id, partitions, averaged_input)
         versions.append(batch_id)
         if len(versions) > 2:
-            _remove(batch.sparkSession, f"{root}/carried/{versions.pop(0)}")
+            remove(batch.sparkSession, f"{root}/carried/{versions.pop(0)}")
 
     return readings.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{root}/checkpoint")
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def close(spark: SparkSession, root: str, last_batch: int, averaged_input: bool = False) -> None:
     """Release what still waits after ``last_batch``, once the topic has ended for good."""
     _release(spark, root, last_batch, AT_END, _carried(spark, root, last_batch, "waiting"), averaged_input)

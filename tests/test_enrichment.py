@@ -51,7 +51,7 @@ def test_equal_time_updates_largest_seq_wins(spark):
 
 
 def test_defaults_without_updates(spark, unit_updates):
-    values = enrich.asof_attributes(_readings(spark, TIMES), unit_updates)
+    values = enrich.asof_attributes(_readings(spark, TIMES), enrich.parsed_updates(unit_updates))
     out = enrich.apply_attributes(values).filter("sensor_id = 's2'").collect()[0]
     assert (out["location"], out["type"], out["unit"], out["con_value"], out["grid_cell"]) == ("UNKNOWN", "UNKNOWN", "UNKNOWN", -99.0, 999)
 
@@ -128,3 +128,12 @@ def test_snapshot_round_trips_into_seeds(spark, unit_updates):
     snap = enrich.attribute_snapshot(unit_updates)
     seeds = enrich.seeds_from_snapshot(snap).collect()
     assert sorted((r["parameter"], r["value"], r["ts"].timestamp()) for r in seeds) == [("firmware", "x", 300.0), ("unit", "C", 300.0)]
+
+
+def test_curves_and_cells_are_parsed_before_the_join(spark, small_dir):
+    """No pattern is left above the as-of step, where it would run once per reading."""
+    from rivulet.plans import enrichment
+
+    plan = enrichment.enrichment_job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[:plan.index("Union")]
+    assert "regexp_extract" in plan and "regexp_extract" not in above and "RLIKE" not in above

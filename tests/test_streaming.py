@@ -71,19 +71,9 @@ def test_update_stream_copy_holds_each_record_once(spark, small_dir):
     assert set(got.columns) == {"seq", "n", "t", "p", "v"}
 
 
-def test_enrichment_stream_emits_each_reading_once(spark, small_dir):
-    from rivulet.plans import enrichment
-
-    got = streams.enrichment_stream(spark, small_dir)
-    assert got.count() == enrichment.packet_readings(spark, small_dir).count()
-
-
-def test_enrichment_stream_restart_neither_loses_nor_repeats(spark, small_dir):
-    from rivulet.plans import enrichment
-
-    got = streams.enrichment_stream(spark, small_dir, stop_first_after=1)
-    keys = got.select("seq", "sensor_id")
-    assert keys.count() == keys.distinct().count() == enrichment.packet_readings(spark, small_dir).count()
+def test_live_neighbor_job_publishes_each_alert_once(spark, small_dir):
+    expected = nb.neighbourhood_alerts(_kept(spark, small_dir)).select("seq", "sensor_id", "ts", "value", "lower", "upper").toPandas()
+    assert not compare_frames(streams.live_neighbor_job(spark, small_dir, increments=3).drop("payload").toPandas(), expected)
 
 
 def test_stream_alerts_equal_batch_over_on_time_averages(spark, small_dir):
