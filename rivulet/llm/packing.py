@@ -22,11 +22,19 @@ from rivulet.llm.common import read_table
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KEPT_WORDS = 1 << 20  # token ids of so many distinct words are kept per worker
+KEPT_WORDS = 1 << 19  # token ids of so many distinct words are kept per worker
+KEPT_PIECES = 1 << 20  # and of so many pieces that words are made of
 PIECE = 1 << 20  # characters split into words at once
 # The tokenizer starts a new word at every blank before a visible character, so ids do not depend on what surrounds it.
 _WORD = re.compile(r"(?= \S)")
 _WIDE = re.compile(r" \s| \Z|\0")
+# How the tokenizer cuts words into pieces, for texts of letters, digits and signs that all Unicode versions class alike.
+_LETTER = "A-Za-zªµºÀ-ÖØ-öø-ʯ"
+_CLEAR = re.compile(rf"[\t\n\r -~{_LETTER}]+")
+_PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[0-9]+| ?[^\s{_LETTER}0-9]+|\s+(?!\S)|\s+")
+# The letter that stands for each byte: printable bytes stand for themselves, the others for 256 and up.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_LETTERS = {byte: chr(256 + number) for number, byte in enumerate(sorted({*range(256)} - _PRINTED))}
 
 
 def _words(text: str) -> list[str]:
@@ -41,7 +49,11 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merges = self.tokenizer.model
+        self.special = re.compile("|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
 
     def encode(self, text: str) -> bytes:
         parts, start = [], 0
@@ -54,12 +66,29 @@ class Encoder:
                 if len(self.known) + len(new) > KEPT_WORDS:
                     self.known.clear()
                     new = list(set(words))
-                for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    self.known[word] = pack_ids(f"<{len(found)}I", *found.ids)
+                self.learn(new)
             parts += map(self.known.__getitem__, words)
             start = end
         return b"".join(parts)
 
+    def learn(self, words: list[str]) -> None:
+        """Find the ids of new words: from pieces met before where possible, as words mostly differ in the signs around them."""
+        other = []
+        if len(self.pieces) > KEPT_PIECES:
+            self.pieces.clear()
+        for word in words:
+            if _CLEAR.fullmatch(word) and not self.special.search(word):
+                self.known[word] = b"".join([self.pieces.get(piece) or self.merged(piece) for piece in _PIECES.findall(word)])
+            else:
+                other.append(word)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self.known[word] = pack_ids(f"<{len(found)}I", *found.ids)
+
+    def merged(self, piece: str) -> bytes:
+        tokens = self.merges.tokenize(piece.encode().decode("latin-1").translate(_LETTERS))
+        self.pieces[piece] = ids = pack_ids(f"<{len(tokens)}I", *[token.id for token in tokens])
+        return ids
+
 
 @cache
 def encoder(tokenizer_file: str) -> Encoder:
@@ -84,7 +113,6 @@ def pack(documents: DataFrame, tokenizer_file: str, key: str = "doc_id", text: s
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = encoder(tokenizer_file).encode
         for batch in batches:
             rows, starts, lengths, ids, totals, held = [], [], [], [], [], 0

@@ -222,3 +222,17 @@ def test_token_rollup(spark, tmp_path):
     assert token_counts.commit(spark, rollup, "2", token_counts.signed(longer, counted.filter("source = 'a' or source = 'b'").dropDuplicates(["source"])))
     after = {(r.source, r.lang): (r.n_docs, r.n_tokens) for r in token_counts.totals(spark, rollup).collect()}
     assert after == {("a", "en"): (2, 11), (None, "en"): (1, 1)}
+
+
+def test_word_by_word_encoding_equals_the_tokenizer():
+    """Made-up texts of signs, digits, letters and blanks in any order, with special tokens and letters of many scripts."""
+    import os
+    import random
+
+    from rivulet.llm.packing import TOKENIZER_FILE, Encoder
+
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    parts = [*"aZé7 .,'$\n\t-_", "'s", "'ll", "  ", "\r\n", "ß", "ʯ", "²", "×", "<|endoftext|>", "\x1c", "日本", "\xa0", "don't"]
+    texts = ["".join(random.Random(n).choices(parts, k=40)) for n in range(3000)]
+    for text, found in zip(texts, encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+        assert encoder.encode(text) == b"".join(token.to_bytes(4, "little") for token in found.ids)
