@@ -7,6 +7,7 @@ all versions that hold the content. All of it is DataFrame expressions; no Pytho
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,19 +39,30 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+RUN = 256  # matches put together at once
 SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint>"
 LEDGER = "blob binary, kind string, version int, spans array<struct<start:bigint,end:bigint>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out a single time."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_runs(items: Column) -> Column:
+    """An array cut into runs. Adding to an array copies it, so long results are put together run by run."""
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / RUN).cast("int")), lambda i: F.slice(items, i * RUN + 1, RUN))
+    return F.when(F.size(items) > 0, runs).otherwise(F.slice(F.array(items), 1, 0))
+
+
 def matched_spans(text: Column, rule: Rule) -> Column:
     """Spans (start, end exclusive, in code points) of a rule's leftmost non-overlapping matches.
 
     Start and end come from the lengths of the matches and of the text between them.
     """
-    pattern = F.lit(rule.pattern)
-    found = F.regexp_extract_all(text, pattern, 0)
+    found = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
     between = F.split(text, rule.pattern, -1)
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)").alias("spans"))
+    none = F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["0"])
@@ -59,9 +71,13 @@ def matched_spans(text: Column, rule: Rule) -> Column:
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(kept, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
+    def add_run(state: Column, run: Column) -> Column:
+        spans = F.aggregate(run, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+        return _once(spans, lambda new: F.struct(new["at"].alias("at"), F.concat(state["runs"], F.array(new["spans"])).alias("runs")))
+
     parts = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("0"), found.alias("1"))
-    none = F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)")
-    return F.when(text.rlike(rule.pattern), F.aggregate(parts, begin, step, lambda state: state["spans"])).otherwise(none)
+    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.expr("cast(array() as array<array<struct<start:bigint,end:bigint>>>)").alias("runs"))
+    return F.when(text.rlike(rule.pattern), _once(parts, lambda p: F.aggregate(_in_runs(p), begin, add_run, lambda state: F.flatten(state["runs"])))).otherwise(none)
 
 
 def scan(versions: DataFrame, ledger: str, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -120,18 +136,29 @@ def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """``text`` with every span replaced by ``mask``; overlapping and touching spans share one mask."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+    none = F.expr("cast(array() as array<string>)")
+
+    def mask_run(state: Column, run: Column) -> Column:
+        """The text from where the last run ended to where this one ends, as one string."""
+        base = F.greatest(state["at"], F.lit(0))
+        last = F.greatest(F.array_max(F.transform(run, lambda span: span["end"])), base)
+
+        def step(inner: Column, span: Column, stretch: Column) -> Column:
+            at = F.greatest(inner["at"], F.lit(0))
+            gap = F.substring(stretch, (at - base + 1).cast("int"), F.greatest(span["start"] - at, F.lit(0)).cast("int"))
+            parts = F.when(span["start"] > inner["at"], F.concat(inner["parts"], F.array(F.concat(gap, F.lit(mask))))).otherwise(inner["parts"])
+            return F.struct(F.greatest(span["end"], inner["at"]).alias("at"), parts.alias("parts"))
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
-        apart = (span["start"] > state["at"]) | (F.size(state["parts"]) == 0)
-        parts = F.when(apart, F.concat(state["parts"], F.array(F.concat(gap, F.lit(mask))))).otherwise(state["parts"])
-        return F.struct(F.greatest(span["end"], state["at"]).alias("at"), parts.alias("parts"))
+        stretch = F.substring(text, (base + 1).cast("int"), (last - base).cast("int"))
+        masked = _once(stretch, lambda held: F.aggregate(run, F.struct(state["at"].alias("at"), none.alias("parts")), lambda inner, span: step(inner, span, held)))
+        return _once(masked, lambda new: F.struct(new["at"].alias("at"), F.concat(state["parts"], F.array(F.array_join(new["parts"], ""))).alias("parts")))
 
     def finish(state: Column) -> Column:
         return F.concat(F.array_join(state["parts"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    # No span ends before the text starts, so the first one never touches another.
+    start = F.struct(F.lit(-1).cast("bigint").alias("at"), none.alias("parts"))
+    return F.when(F.size(spans) > 0, F.aggregate(_in_runs(spans), start, mask_run, finish)).otherwise(text)
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Secret scans: spans against plain regular expressions, the ledger, redaction. All credentials here are made up."""
 
+import hashlib
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.llm.secrets import RULES, Rule, redact, scan
+from rivulet.llm.secrets import RULES, Rule, matched_spans, redact, scan
 
 KEY = "AKIA" + "Q7" * 8
 TEXTS = [
@@ -71,3 +72,18 @@ def test_redaction_covers_every_span(versions, tmp_path):
 def test_empty_table(spark, tmp_path):
     nothing = spark.createDataFrame([], "text string")
     assert scan(nothing, f"{tmp_path}/ledger").count() == 0
+
+
+def test_texts_full_of_secrets_take_time_in_proportion(spark):
+    """100,000 made-up tokens in one text, and masks where spans touch, overlap and begin the text."""
+    import time
+
+    text = "".join(f"token=abc{n:06d};\n" for n in range(100_000))
+    began = time.monotonic()
+    table = spark.createDataFrame([(text,)], "text string").withColumn("spans", matched_spans(F.col("text"), RULES[0]))
+    found = table.select(F.size("spans").alias("n"), F.element_at("spans", -1)["end"].alias("end"), F.md5(redact(F.col("text"), F.col("spans"))).alias("masked")).first()
+    assert (found["n"], found["end"]) == (100_000, len(text) - 2)
+    assert found["masked"] == hashlib.md5(("[secret];\n" * 100_000).encode()).hexdigest()
+    assert time.monotonic() - began < 60
+    spans = "array(struct(0L as start, 3L as end), struct(2L as start, 5L as end), struct(5L as start, 6L as end), struct(8L as start, 9L as end))"
+    assert spark.range(1).select(redact(F.lit("éabcdefghij"), F.expr(spans))).first()[0] == "[secret]fg[secret]ij"
