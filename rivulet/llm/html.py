@@ -34,6 +34,8 @@ SIDE_NAMES = frozenset(
     "navbar navigation newsletter notice pagination popup promo promotion related replies reply search share sidebar social sponsor sponsored subscribe "
     "toolbar widget complementary contentinfo".split()
 )
+# Words that only say how a part is laid out: with them, a name still tells a purpose ("comment-list", but not "related-work").
+LAYOUT_NAMES = frozenset("area bar block body bottom box col column container content group inner item items left list outer panel right row slot text top unit wrap wrapper".split())
 # A start tag of the first set ends an open element of the second.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
@@ -41,11 +43,54 @@ CLOSES = {
 }
 HOLDS_OPEN = frozenset("ul ol dl table tbody thead tfoot article section div main aside nav header footer form blockquote body html".split())
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.S)
+_TAG = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/><]*)|<[!?/]")
+_QUOTE_OR_END = re.compile("""["'>]""")
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NAMED = re.compile("class|id|role", re.I)
 UNNAMED = frozenset("html body h1 h2 h3 h4 h5 h6".split())  # their names tell of the page or the topic, not of a purpose
 
 
+class TagEnds:
+    """Where tags end, quotes respected. A tag that never ends is looked through once, however many others start inside it."""
+
+    def __init__(self, source: str) -> None:
+        self.source = source
+        self.endless: set[int] = set()  # opening quotes from which no end is reached
+        self.nothing_from = self.unclosed_from = len(source)
+
+    def plain(self, at: int) -> int:
+        """The next ``>``, quoted or not, as it ends declarations; -1 where there is none."""
+        if at >= self.unclosed_from:
+            return -1
+        end = self.source.find(">", at)
+        if end < 0:
+            self.unclosed_from = at
+        return end
+
+    def after(self, at: int) -> int:
+        """The place of the ``>`` that ends the tag open at ``at``; -1 where there is none."""
+        end = self.plain(at)
+        if end < 0 or end - at < 1000 and not _QUOTE_OR_END.search(self.source, at, end):
+            return end
+        passed = []
+        while at < self.nothing_from:
+            found = _QUOTE_OR_END.search(self.source, at)
+            if not found:
+                self.nothing_from = at
+                break
+            if found[0] == ">":
+                return found.start()
+            if found.start() in self.endless:
+                break
+            passed.append(found.start())
+            closed = self.source.find(found[0], found.end())
+            if closed < 0:
+                break
+            at = closed + 1
+        self.endless.update(passed)
+        return -1
+
+
 @dataclass
 class Page:
     """Elements in page order (role, parent, own text) and the text nodes with the element and block each belongs to."""
@@ -65,22 +110,36 @@ class Page:
 
 
 def role_of(tag: str, attributes: str) -> str:
-    """What an element's tag, class, id and role say it is for: ``main``, ``side``, or its tag.
+    """What an element's tag, class, id and role say it is for: ``main``, ``side``, ``header``, or its tag.
 
-    Only a whole class or role makes an element ``side``: parts of longer names, and ids, often tell the topic of a section.
+    A name counts as a purpose if it has no words beside those for purposes and layout; others often tell a section's topic.
     """
     if tag in UNNAMED:
         return tag
-    given = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in _ATTRIBUTE.finditer(attributes)] if attributes.strip() else []
-    purposes = {name for key, value in given if key in ("class", "role") for name in value.split()}
-    if tag in SIDE_TAGS and tag != "form" or (purposes - {tag}) & SIDE_NAMES:
+    given = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in _ATTRIBUTE.finditer(attributes)] if _NAMED.search(attributes) else []
+    names = [set(re.split(r"[^a-z]+", name)) - {""} for key, value in given if key in ("class", "id", "role") for name in value.split()]
+    purposes = set().union(*(name & SIDE_NAMES for name in names if name <= SIDE_NAMES | LAYOUT_NAMES)) - ({tag} if tag == "form" else set())
+    if purposes == {"header"} or tag == "header" and not purposes:
+        return "header"
+    if tag in SIDE_TAGS and tag != "form" or purposes:
         return "side"
     words = {word for key, value in given if key in ("class", "id", "role") for word in re.split(r"[^a-z]+", value)}
     return "main" if tag in MAIN_TAGS or words & MAIN_TAGS and not words & SIDE_NAMES else tag
 
 
-def _settle_forms(page: Page) -> None:
-    """Make forms ``side``, except one that holds half of the page's text or more: some sites put a form around everything."""
+def _settle_roles(page: Page) -> None:
+    """Make forms and headers ``side``, except those that belong to the text.
+
+    These are a form with half of the page's text or more, as some sites put one around everything, and an article's own
+    header with its headline.
+    """
+    headed, inside = [role == "h1" for role in page.roles], [role == "main" for role in page.roles]
+    for i in range(len(headed) - 1, 0, -1):
+        headed[page.parents[i]] |= headed[i]
+    for i in range(1, len(inside)):
+        inside[i] |= inside[page.parents[i]]
+        if page.roles[i] == "header":
+            page.roles[i] = "div" if headed[i] and inside[i] else "side"
     held = [0 if hidden else n for hidden, n in zip(page.hidden, page.letters, strict=True)]
     for i in range(len(held) - 1, 0, -1):
         if page.roles[i] != "side":
@@ -95,7 +154,7 @@ def parse(source: str | None) -> Page:
     source = source or ""
     page = Page()
     stack = [("", page.add("page", -1, False))]
-    block, at = 0, 0
+    block, at, ends_of = 0, 0, TagEnds(source)
 
     def text(until: int) -> None:
         if until > at:
@@ -104,11 +163,21 @@ def parse(source: str | None) -> Page:
             page.letters[element] += len(value.strip())
             page.texts.append((element, block, value))
 
-    while found := _TAG.search(source, at):
+    search_from = 0
+    while found := _TAG.search(source, search_from):
+        if found[0] == "<!--":
+            end = source.find("-->", found.end())
+            end = end + 2 if end >= 0 else len(source)
+        else:
+            end = ends_of.after(found.end()) if found[2] else ends_of.plain(found.end())
+            if end < 0:  # no tag after all
+                search_from = found.end()
+                continue
         text(found.start())
-        at = found.end()
+        at = search_from = end + 1
         if not found[2]:
             continue
+        attributes = source[found.end() : end]
         tag = found[2].lower()
         if found[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
@@ -127,15 +196,15 @@ def parse(source: str | None) -> Page:
                 if stack[depth][0] in HOLDS_OPEN:
                     break
             parent = stack[-1][1]
-            stack.append((tag, page.add(role_of(tag, found[3]), parent, page.hidden[parent] or tag in HIDDEN)))
+            stack.append((tag, page.add(role_of(tag, attributes), parent, page.hidden[parent] or tag in HIDDEN)))
             if tag in ("script", "style", "textarea", "title", "noscript", "iframe"):
                 end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
-                at = end.end() if end else len(source)
+                at = search_from = end.end() if end else len(source)
                 stack.pop()
         if tag not in INLINE:
             block += 1
     text(len(source))
-    _settle_forms(page)
+    _settle_roles(page)
     return page
 
 
@@ -181,8 +250,11 @@ class ContentModel:
             before: min(0.98, max(0.02, (seen["step", before, True] + 1) / (seen["step", before, True] + seen["step", before, False] + 2))) for before in (False, True)
         }
 
-    def marginals(self, page: Page) -> list[float]:
-        """Chance that each element is content, by one sweep of messages up the tree and one down."""
+    def marginals(self, page: Page, whole: float = -3.0) -> list[float]:
+        """Chance that each element is content, by one sweep of messages up the tree and one down.
+
+        ``whole`` is how far the odds speak for the page as a whole to be content.
+        """
         # What lies in an area named as a menu, notice or the like is hardly ever content, and in an article hardly ever not.
         areas = [""] * len(page.roles)
         stays, turns = [self.steps[True]] * len(page.roles), [self.steps[False]] * len(page.roles)
@@ -193,7 +265,7 @@ class ContentModel:
             elif areas[i] == "main":
                 stays[i] = 1 - 1e-6
         odds = [self.roles.get(r, 0.0) + self.sizes[_size(n)] for r, n in zip(page.roles, page.letters, strict=True)]
-        odds[0] = -3.0
+        odds[0] = whole
         sent = [0.0] * len(odds)
         for i in range(len(odds) - 1, 0, -1):
             # Hidden elements and those named for their purpose stand anywhere, so they say nothing about their parent. Nor does
@@ -210,9 +282,15 @@ class ContentModel:
         return [_chance(o) for o in odds]
 
     def extract(self, source: str | None) -> str:
-        """Main text: blocks in page order, joined by one space, as is white space inside them."""
+        """Main text: blocks in page order, joined by one space, as is white space inside them.
+
+        A page too short for its text to speak for itself is taken as content, apart from menus, notices and the like.
+        """
         page = parse(source)
-        content = self.marginals(page)
+        return self.chosen(page, self.marginals(page)) or self.chosen(page, self.marginals(page, whole=1.0))
+
+    @staticmethod
+    def chosen(page: Page, content: list[float]) -> str:
         blocks: dict[int, list[str]] = {}
         for element, block, value in page.texts:
             if content[element] >= 0.5 and not page.hidden[element]:
