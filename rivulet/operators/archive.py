@@ -8,7 +8,7 @@ anti/semi joins on the key, so a replay of the same batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import times
@@ -107,6 +107,34 @@ def hourly_summary(measurements: DataFrame) -> DataFrame:
         F.avg(converted).alias("mean_con_value"))
 
 
+def compared_with_topic(batch: DataFrame, stored: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """One row per key on either side: its day (UTC), an ``outcome``, and both versions of its other columns.
+
+    The topic's version is the one ``insert_if_absent`` would store. Outcomes are missing (never stored), conflicting
+    (stored with other content), matching, and stored_only. Nulls equal nulls only, and NaN equals NaN.
+    """
+    others = [c for c in columns if c not in key]
+    topic = first_per_key(batch.select("seq", *columns), key).select(*key, F.struct(*others).alias("topic"))
+    both = topic.join(stored.select(*key, F.struct(*others).alias("stored")), on=key, how="full")
+    same = F.lit(True)
+    for c in others:
+        same = same & F.col(f"topic.{c}").eqNullSafe(F.col(f"stored.{c}"))
+    outcome = (F.when(F.col("stored").isNull(), "missing").when(F.col("topic").isNull(), "stored_only")
+               .when(same, "matching").otherwise("conflicting"))
+    day = F.date_from_unix_date(times.bucket(F.col("ts"), 86400).cast("int"))
+    return both.select(*key, day.alias("day"), outcome.alias("outcome"), "topic", "stored")
+
+
+def audit_counts(compared: DataFrame) -> DataFrame:
+    """Keys per day and outcome of ``compared_with_topic``."""
+    def keys(*outcomes: str) -> Column:
+        return F.count_if(F.col("outcome").isin(*outcomes))
+
+    return compared.groupBy("day").agg(
+        keys("missing", "conflicting", "matching").alias("topic_keys"), keys("stored_only", "conflicting", "matching").alias("stored_keys"),
+        keys("missing").alias("missing"), keys("conflicting").alias("conflicting"), keys("matching").alias("matching"))
+
+
 def storage_counts(name: str, stored: DataFrame, added: DataFrame) -> DataFrame:
     """One row: archive_table, rows_before, rows_added, rows_after (counted in a single aggregate)."""
     tagged = (stored.select(F.lit(1).alias("b"), F.lit(0).alias("a"))

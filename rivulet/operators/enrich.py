@@ -103,6 +103,26 @@ def asof_attributes(readings: DataFrame, updates: DataFrame, names: list[str] =
     return out.filter(F.col("side") == READING).drop("side")
 
 
+def update_effects(readings: DataFrame, updates: DataFrame, names: list[str] = EFFECTIVE_ATTRIBUTES) -> DataFrame:
+    """Per update of an attribute in ``names``: the readings it governs, their first and last ts, or why there are none.
+
+    Causes, the first that holds: unknown_sensor, other_case (readings write the sensor in other case only),
+    no_later_reading, and superseded (another update took over before the next reading).
+    """
+    updates = updates.filter(F.col("parameter").isin(*names))
+    readings = readings.select("seq", "sensor_id", "ts")
+    governed = asof_attributes(readings, updates.withColumn("value", F.struct("seq")), names, drop_copies=True)
+    effects = (governed.select("ts", F.explode(F.array(*[F.col(n)["seq"] for n in names])).alias("seq")).filter("seq is not null")
+               .groupBy("seq").agg(F.count(F.lit(1)).alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    newest = readings.groupBy("sensor_id").agg(F.max("ts").alias("newest"))
+    known = newest.select(F.lower("sensor_id").alias("any_case")).distinct()
+    cause = (F.when(F.col("readings").isNotNull(), None).when(F.col("any_case").isNull(), "unknown_sensor").when(F.col("newest").isNull(), "other_case")
+             .when(F.col("newest") <= F.col("ts"), "no_later_reading").otherwise("superseded"))
+    return (updates.join(effects, "seq", "left").join(newest, "sensor_id", "left").join(known, F.lower("sensor_id") == F.col("any_case"), "left")
+            .select("seq", "sensor_id", "ts", "parameter", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"), "first_ts", "last_ts",
+                    cause.alias("cause")))
+
+
 def attribute_versions(updates: DataFrame) -> DataFrame:
     """The last two values by arrival (seq) of every (sensor, attribute): current and previous."""
     newest_first = Window.partitionBy("sensor_id", "parameter").orderBy(F.col("seq").desc())

@@ -9,10 +9,10 @@ no window aggregate expresses.  It runs as a chunked parallel scan so that a hot
 group, such as the pooled cell 999, never lands whole in one task:
 
 1. rows are hash-partitioned by (cell, type, time chunk) - one shuffle of the data;
-2. each chunk is folded once to a two-number summary (its length and its fold from 0);
+2. each chunk is reduced to a two-number summary (its length and its fold from 0) by a weighted sum;
 3. per (cell, type), the summaries - one per chunk, bounded by the time span - are
    chained into the exact value each chunk starts from;
-4. each chunk is folded again from its start, streaming over Arrow batches.
+4. each chunk is folded from its start, streaming over Arrow batches.
 
 The deviation pairing needs each deviating reading's successor of the same sensor
 within 15 minutes.  Rows are grouped by (sensor, 15-minute slice) and every row is
@@ -22,6 +22,7 @@ group then sees the true successor without ever loading a sensor's whole history
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,15 +43,6 @@ BEFORE_ALL_CHUNKS = -(1 << 62)
 GROUP = ["grid_cell", "type"]
 AVERAGED_COLUMNS = ["seq", "sensor_id", "ts", "grid_cell", "type", "raw_value", "average"]
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("grid_cell", T.LongType()),
-    T.StructField("type", T.StringType()),
-    T.StructField("chunk", T.LongType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("seeded_end", T.DoubleType()),
-    T.StructField("zero_end", T.DoubleType()),
-])
-
 _START_SCHEMA = T.StructType([
     T.StructField("grid_cell", T.LongType()),
     T.StructField("type", T.StringType()),
@@ -69,35 +61,19 @@ _AVERAGED_SCHEMA = T.StructType([
 ])
 
 
-def _summarise_chunks(alpha: float):
-    """Fold each chunk of a partition sorted by (cell, type, chunk, ts, seq, sensor_id) to its summary."""
+def _chunk_summaries(rows: DataFrame, alpha: float) -> DataFrame:
+    """Per chunk: its length, and where its fold ends when it starts from its first value or from 0.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        rows = 0
-        seeded = zero = 0.0
-        out: list[tuple] = []
-        for pdf in batches:
-            for cell, typ, chunk, v in zip(pdf["grid_cell"].tolist(), pdf["type"].tolist(),
-                                            pdf["chunk"].tolist(), pdf["raw_value"].tolist()):
-                key = (cell, typ, chunk)
-                if key != current:
-                    if current is not None:
-                        out.append((*current, rows, seeded, zero))
-                    current, rows, seeded, zero = key, 1, v, v * alpha
-                else:
-                    rows += 1
-                    seeded = seeded + (v - seeded) * alpha
-                    zero = zero + (v - zero) * alpha
-            if len(out) >= 8192:
-                yield pd.DataFrame(out, columns=_SUMMARY_SCHEMA.names)
-                out = []
-        if current is not None:
-            out.append((*current, rows, seeded, zero))
-        if out:
-            yield pd.DataFrame(out, columns=_SUMMARY_SCHEMA.names)
-
-    return run
+    A value that k others follow adds ``alpha * (1 - alpha)^k`` of itself to the end, so a sum gives the fold.
+    """
+    newest_first = Window.partitionBy(*GROUP, "chunk").orderBy(F.desc("ts"), F.desc("seq"), F.desc("sensor_id"))
+    ranked = rows.withColumn("followers", F.row_number().over(newest_first) - 1)
+    folded = ranked.groupBy(*GROUP, "chunk").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("raw_value") * alpha * F.pow(F.lit(1.0 - alpha), F.col("followers"))).alias("zero_end"),
+        F.max_by("raw_value", "followers").alias("first_value"))
+    seeded = F.col("zero_end") + F.col("first_value") * F.pow(F.lit(1.0 - alpha), F.col("rows"))
+    return folded.select(*GROUP, "chunk", "rows", seeded.alias("seeded_end"), "zero_end")
 
 
 def _chain_chunk_starts(alpha: float):
@@ -171,7 +147,7 @@ def neighborhood_ewma(readings: DataFrame, alpha: float = ALPHA, chunk_seconds:
         spread = spread.distinct()
     # Channels of one packet share ts and seq, so the sensor decides between them.
     order = ["grid_cell", "type", "chunk", "ts", "seq", "sensor_id"]
-    summaries = spread.sortWithinPartitions(*order).mapInPandas(_summarise_chunks(alpha), _SUMMARY_SCHEMA)
+    summaries = _chunk_summaries(spread, alpha)
     if carried is not None:
         # An average reached earlier is the summary of one more chunk, before all others.
         summaries = summaries.unionByName(carried.select(
@@ -188,27 +164,29 @@ def deviating_readings(averaged: DataFrame, threshold: float = THRESHOLD) -> Dat
     return averaged.withColumn("deviation", deviation).filter(F.col("deviation") > F.lit(threshold))
 
 
-def deviation_pairs(deviating: DataFrame, within_seconds: int = PAIR_WITHIN_SECONDS) -> DataFrame:
+def deviation_pairs(deviating: DataFrame, within_seconds: int = PAIR_WITHIN_SECONDS, apart: tuple[str, ...] = (),
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Pair each deviating reading with the same sensor's next one, if strictly under ``within_seconds`` later.
 
     Readings in between that do not deviate play no part; matches overlap
     (a, b, c give (a, b) and (b, c)).  ``rising`` tells whether the second
-    deviation is strictly larger.
+    deviation is strictly larger.  Rows that differ in a column of ``apart`` never
+    pair; ``keep`` names more columns of the first reading to return.
     """
-    cols = ["sensor_id", "seq", "ts", "deviation", "raw_value", "average"]
+    cols = [*apart, *keep, "sensor_id", "seq", "ts", "deviation", "raw_value", "average"]
     # Every row sits in its own slice and is also offered, as a look-ahead, to the
     # previous slice, so the last row of a slice sees its successor.
     rows = (deviating.select(*cols)
             .withColumn("shift", F.explode(F.array(F.lit(0), F.lit(1))))
             .withColumn("slice", times.bucket(F.col("ts"), within_seconds) - F.col("shift"))
             .withColumn("own", F.col("shift") == 0))
-    window = Window.partitionBy("sensor_id", "slice").orderBy("ts", "seq")
+    window = Window.partitionBy(*apart, "sensor_id", "slice").orderBy("ts", "seq")
     nxt = F.lead(F.struct("seq", "ts", "deviation")).over(window)
     paired = (rows.withColumn("next", nxt)
               .filter(F.col("own") & F.col("next").isNotNull()))
     gap_ok = F.col("next.ts") < F.col("ts") + F.make_dt_interval(secs=F.lit(within_seconds))
     return paired.filter(gap_ok).select(
-        "sensor_id",
+        *apart, *keep, "sensor_id",
         F.col("seq").alias("first_seq"),
         F.col("ts").alias("first_ts"),
         F.col("deviation").alias("first_deviation"),
@@ -243,6 +221,33 @@ def neighbourhood_alerts(readings: DataFrame, alpha: float = ALPHA, threshold: f
     return rising_alerts(pairs, band=threshold)
 
 
+def alerts_by_setting(readings: DataFrame, alphas: list[float], thresholds: list[float],
+                      within_seconds: int = PAIR_WITHIN_SECONDS) -> DataFrame:
+    """Per smoothing factor, threshold and sensor type: readings, deviations, alerts and sensors with alerts.
+
+    Every factor averages the readings once, whatever the number of thresholds. An alert counts for the type of
+    the reading it describes; types without deviations have a row too.
+    """
+    checkpoint_root(readings.sparkSession)
+    averaged = [neighborhood_ewma(readings, alpha).withColumn("alpha", F.lit(float(alpha))) for alpha in sorted(set(alphas))]
+    deviation = F.abs(F.col("raw_value") - F.col("average"))
+    averaged = functools.reduce(DataFrame.unionByName, averaged).withColumn("deviation", deviation).checkpoint()
+    limits = [float(t) for t in sorted(set(thresholds))]
+
+    counts = averaged.groupBy("alpha", "type").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.array(*[F.struct(F.lit(t).alias("threshold"), F.count_if(F.col("deviation") > t).alias("deviations")) for t in limits]).alias("s"))
+    counts = counts.select("alpha", "type", "readings", F.inline("s"))
+    setting = ["alpha", "threshold"]
+    deviating = (averaged.filter(F.col("deviation") > limits[0])
+                 .withColumn("threshold", F.explode(F.filter(F.array(*map(F.lit, limits)), lambda t: t < F.col("deviation")))))
+    raised = deviation_pairs(deviating, within_seconds, apart=("alpha", "threshold"), keep=("type",)).filter("rising")
+    alerts = raised.groupBy(*setting, "type").agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("sensor_id").alias("sensors"))
+    joined = counts.join(alerts, [*setting, "type"], "left")
+    return joined.select(*setting, "type", "readings", "deviations", F.coalesce("alerts", F.lit(0)).cast("long").alias("alerts"),
+                         F.coalesce("sensors", F.lit(0)).cast("long").alias("sensors"))
+
+
 def sensor_alert_summary(readings: DataFrame, alpha: float = ALPHA, threshold: float = THRESHOLD,
                          within_seconds: int = PAIR_WITHIN_SECONDS) -> DataFrame:
     """Per sensor: readings, deviations, alerts, first and last alert time, largest deviation.

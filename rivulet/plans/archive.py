@@ -10,6 +10,7 @@ from rivulet.operators import archive as A
 from rivulet.operators import audits, codecs, sketches
 from rivulet.operators.enrich import constant_enrich
 from rivulet.schemas import ALARM_COLUMNS, MEASUREMENT_COLUMNS, PARAMETER_COLUMNS
+from rivulet.session import scratch_path
 from rivulet.sources import topics
 from rivulet.sources.tables import read_table
 
@@ -61,14 +62,36 @@ def upsert_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.upsert(_rich_by_key(spark, data_dir), stored, A.MEASUREMENT_KEY, MEASUREMENT_COLUMNS)
 
 
+def _topics_and_stored(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """What each archive table takes from its topic, and what it holds."""
+    batches = {"measurements": _rich_by_key(spark, data_dir), "parameters": _updates(spark, data_dir), "alarms": _alarms(spark, data_dir)}
+    return {name: (batch, read_table(spark, data_dir, f"stored_{name}")) for name, batch in batches.items()}
+
+
+def archive_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per archive table and day: topic records never stored, stored with other content, or stored as sent.
+
+    Missing and conflicting keys go to ``repairs/<table>`` under ``out_dir`` (default: a new folder under the checkpoint
+    folder), each with the version of the topic and the stored one. The archive itself stays as it is.
+    """
+    out_dir = out_dir or scratch_path(spark, "archive-audit")
+    counts = []
+    for name, (batch, stored) in _topics_and_stored(spark, data_dir).items():
+        columns, key = A.TABLES[name]
+        compared = A.compared_with_topic(batch, stored, key, columns)
+        # The join runs once: outcomes of all keys are written, and both results read them.
+        compared.write.partitionBy("outcome").parquet(f"{out_dir}/compared/{name}")
+        compared = spark.read.schema(compared.schema).parquet(f"{out_dir}/compared/{name}")
+        compared.filter(F.col("outcome").isin("missing", "conflicting")).write.parquet(f"{out_dir}/repairs/{name}")
+        counts.append(A.audit_counts(compared).select(F.lit(name).alias("archive_table"), "*"))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
 def storage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before, added and after for each of the three archive tables."""
     parts = []
-    for name, batch, stored_name in (("measurements", _rich_by_key(spark, data_dir), "stored_measurements"),
-                                     ("parameters", _updates(spark, data_dir), "stored_parameters"),
-                                     ("alarms", _alarms(spark, data_dir), "stored_alarms")):
+    for name, (batch, stored) in _topics_and_stored(spark, data_dir).items():
         columns, key = A.TABLES[name]
-        stored = read_table(spark, data_dir, stored_name)
         parts.append(A.storage_counts(name, stored, A.new_rows(batch, stored, key, columns)))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

@@ -633,3 +633,53 @@ REJECTED_UPDATES = _rejects("update_messages", [
     ("json_type(j, '$.p') = 'VARCHAR'", "bad_parameter"),
     ("json_type(j, '$.v') = 'VARCHAR'", "bad_value"),
 ])
+
+# ------------------------------------------------------------------ sensors among their neighbours
+
+def _levels(seconds: int) -> str:
+    return f"""levels AS (
+  SELECT lower(sensor_id) AS sensor_id, grid_cell, type, CAST(floor(epoch_us(ts) / {seconds}e6) AS BIGINT) AS slice, avg(raw_value) AS level
+  FROM rich WHERE grid_cell <> 999 GROUP BY ALL
+)"""
+
+
+SENSOR_DRIFT_JOB = "WITH " + DECODED_RICH_READINGS + "," + _levels(3600) + """,
+differences AS (
+  SELECT a.sensor_id, a.grid_cell, a.type, a.slice, any_value(a.level) - median(b.level) AS difference
+  FROM levels a JOIN levels b ON a.grid_cell = b.grid_cell AND a.type = b.type AND a.slice = b.slice AND a.sensor_id <> b.sensor_id
+  GROUP BY ALL
+),
+days AS (
+  SELECT sensor_id, grid_cell, type, DATE '1970-01-01' + CAST(floor(slice / 24) AS INTEGER) AS day, count(*) AS hours, median(difference) AS bias
+  FROM differences GROUP BY ALL
+)
+SELECT d.*, d.bias - p.bias AS drift
+FROM days d LEFT JOIN days p ON p.sensor_id = d.sensor_id AND p.grid_cell = d.grid_cell AND p.type = d.type AND p.day = d.day - 1
+"""
+
+EVENT_RESPONSE_JOB = "WITH " + DECODED_RICH_READINGS + "," + _levels(900) + """,
+changes AS (
+  SELECT l.*, p.level AS previous_level, l.level - p.level AS change
+  FROM levels l JOIN levels p ON p.sensor_id = l.sensor_id AND p.grid_cell = l.grid_cell AND p.type = l.type AND p.slice = l.slice - 1
+),
+cells AS (SELECT grid_cell, type, slice, median(change) AS cell_change, count(*) AS sensors FROM changes GROUP BY ALL)
+SELECT sensor_id, grid_cell, type, make_timestamp(slice * 900000000) AS window_start, previous_level, level, cell_change, sensors
+FROM changes JOIN cells USING (grid_cell, type, slice) WHERE abs(change - cell_change) > 10
+"""
+
+ATTRIBUTE_EFFECT_JOB = "WITH " + PACKET_OUTCOMES + "," + DECODED_UPDATES + """,
+effective AS (SELECT DISTINCT * FROM updates WHERE parameter IN ('geolocation', 'cell', 'type', 'unit', 'conversion')),
+readings AS (SELECT DISTINCT seq, sensor_id, ts FROM packet_readings),
+governing AS (
+  SELECT r.seq AS reading, r.sensor_id, r.ts, u.parameter, arg_max(u.seq, (u.ts, u.seq)) AS seq
+  FROM readings r JOIN effective u ON u.sensor_id = r.sensor_id AND u.ts < r.ts GROUP BY ALL
+),
+effects AS (SELECT seq, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts FROM governing GROUP BY seq)
+SELECT u.seq, u.sensor_id, u.ts, u.parameter, coalesce(e.readings, 0) AS readings, e.first_ts, e.last_ts,
+       CASE WHEN e.readings > 0 THEN NULL
+            WHEN lower(u.sensor_id) NOT IN (SELECT lower(sensor_id) FROM readings) THEN 'unknown_sensor'
+            WHEN u.sensor_id NOT IN (SELECT sensor_id FROM readings) THEN 'other_case'
+            WHEN NOT EXISTS (SELECT 1 FROM readings r WHERE r.sensor_id = u.sensor_id AND r.ts > u.ts) THEN 'no_later_reading'
+            ELSE 'superseded' END AS cause
+FROM effective u LEFT JOIN effects e USING (seq)
+"""

@@ -37,6 +37,11 @@ def asof_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.asof_attributes(readings, updates(spark, data_dir), drop_copies=True)
 
 
+def attribute_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many packet readings every attribute update governs, and for those without effect, why."""
+    return enrich.update_effects(packet_readings(spark, data_dir, distinct=False), updates(spark, data_dir))
+
+
 def seed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``asof_attributes``, starting from the initial attribute values."""
     readings = packet_readings(spark, data_dir, distinct=False).select("seq", "sensor_id", "ts")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.operators import codecs
 from rivulet.operators import neighbourhood as nb
+from rivulet.operators import peers
 from rivulet.sources.tables import read_table
 
 
@@ -50,6 +51,22 @@ def sensor_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb.sensor_alert_summary(rich_readings(spark, data_dir, distinct=False))
 
 
+def alert_tuning_job(spark: SparkSession, data_dir: str, alphas: tuple[float, ...] = (0.05, 0.1, 0.2),
+                     thresholds: tuple[float, ...] = (5.0, 10.0, 20.0, 40.0)) -> DataFrame:
+    """Fault detection replayed over the whole topic with several settings, counted per sensor type."""
+    return nb.alerts_by_setting(rich_readings(spark, data_dir, distinct=False), list(alphas), list(thresholds))
+
+
+def sensor_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that move away from their neighbours over days, too slowly to raise an alert."""
+    return peers.sensor_drift(rich_readings(spark, data_dir))
+
+
+def event_response_job(spark: SparkSession, data_dir: str, window_seconds: int = peers.WINDOW_SECONDS, threshold: float = peers.THRESHOLD) -> DataFrame:
+    """Sensors that stay put when their cell moves, or move when it does not."""
+    return peers.unlike_cell(rich_readings(spark, data_dir), window_seconds, threshold)
+
+
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rich reading with its sensor's ARIMA(1,1,0) forecast, flagged when far from it."""
     from rivulet.operators.forecast import arima_forecast as forecast

@@ -3,7 +3,7 @@
 What one micro-batch leaves for the next is kept in small tables under the job's
 folder, one version per batch id:
 
-* ``reached``: the greatest event time of every broker partition;
+* ``reached``: the greatest event time of every broker partition, and for how many micro-batches it has been silent;
 * ``waiting``: on-time readings that an earlier one may still precede;
 * ``averages``: the moving average of every (cell, type);
 * ``open``: the last deviation of every sensor, while a second one can still follow in time.
@@ -14,6 +14,10 @@ every partition's watermark has passed it: no reading on time can precede it the
 so averages fold in event-time order however far one partition lags.  A copy of a
 record is either late by then or meets its original among the waiting readings.
 
+A partition can be given up waiting for: after ``idle_batches`` micro-batches without
+a reading, the others go on without it. When it speaks again it is waited for again, and
+its readings, still judged by its own watermark, are averaged after those released meanwhile.
+
 A micro-batch reads the version before its own and writes its outputs to folders
 named by its id, so one that runs again after a crash repeats nothing.
 """
@@ -35,7 +39,7 @@ from rivulet.streaming.tables import remove, written
 READING = "seq long, sensor_id string, ts timestamp, grid_cell long, type string, raw_value double, average double"
 ALERT = "seq long, sensor_id string, ts timestamp, value double, lower double, upper double"
 CARRIED = {
-    "reached": "broker_partition int, ts timestamp",
+    "reached": "broker_partition int, ts timestamp, silent int",
     "waiting": READING,
     "averages": READING,
     "open": "sensor_id string, seq long, ts timestamp, deviation double, raw_value double, average double",
@@ -64,7 +68,17 @@ def _release(spark: SparkSession, root: str, version: int, label: str, released:
     return deviating
 
 
-def process_batch(readings: DataFrame, root: str, batch_id: int, partitions: int, averaged_input: bool = False) -> None:
+def _lowest_reached(reached: DataFrame, batch_id: int, partitions: int, idle_batches: int | None) -> dt.datetime | None:
+    """The event time that every partition waited for has reached; None while one of them has sent nothing."""
+    waited_for = F.lit(True) if idle_batches is None else F.col("silent") < idle_batches
+    # One row per broker partition.
+    seen = reached.agg(F.count(F.lit(1)).alias("partitions"), F.min(F.when(waited_for, F.col("ts"))).alias("ts")).collect()[0]
+    given_up = idle_batches is not None and batch_id + 1 >= idle_batches
+    return seen["ts"] if seen["partitions"] >= partitions or given_up else None
+
+
+def process_batch(readings: DataFrame, root: str, batch_id: int, partitions: int, averaged_input: bool = False,
+                  idle_batches: int | None = None) -> None:
     """Take in one micro-batch of decoded readings and write the averages and alerts that are now certain."""
     spark = readings.sparkSession
     before, here = batch_id - 1, f"{root}/carried/{batch_id}"
@@ -72,15 +86,15 @@ def process_batch(readings: DataFrame, root: str, batch_id: int, partitions: int
     checked = late_readings(readings, drop_copies=True, reached=reached,
                             keep=("grid_cell", "type", "raw_value", "average"))
     arrived = written(checked.filter(~F.col("late")).select("broker_partition", *READING_COLUMNS), f"{here}/arrived")
-    reached = written(reached.unionByName(arrived.select("broker_partition", "ts"))
-                       .groupBy("broker_partition").agg(F.max("ts").alias("ts")), f"{here}/reached")
-    # One row per broker partition.
-    lowest = reached.agg(F.count(F.lit(1)).alias("partitions"), F.min("ts").alias("ts")).collect()[0]
-    if lowest["partitions"] < partitions or lowest["ts"] is None:
+    heard = arrived.select("broker_partition", "ts", F.lit(0).alias("silent"))
+    reached = written(reached.withColumn("silent", F.col("silent") + 1).unionByName(heard)
+                      .groupBy("broker_partition").agg(F.max("ts").alias("ts"), F.min("silent").alias("silent")), f"{here}/reached")
+    lowest = _lowest_reached(reached, batch_id, partitions, idle_batches)
+    if lowest is None:
         passed = F.lit(False)
         closed = F.lit(False)
     else:
-        bound = F.lit(lowest["ts"] - dt.timedelta(seconds=ALLOWED_DISORDER_SECONDS))
+        bound = F.lit(lowest - dt.timedelta(seconds=ALLOWED_DISORDER_SECONDS))
         passed = F.col("ts") <= bound
         closed = F.col("ts") + F.make_dt_interval(secs=F.lit(nb.PAIR_WITHIN_SECONDS)) <= bound
     pool = _carried(spark, root, before, "waiting").unionByName(arrived.select(READING_COLUMNS))
@@ -88,7 +102,8 @@ def process_batch(readings: DataFrame, root: str, batch_id: int, partitions: int
 
     deviating = _release(spark, root, before, str(batch_id), pool.filter(passed), averaged_input)
     averaged = spark.read.schema(READING).parquet(f"{root}/averaged/batch={batch_id}")
-    written(_newest(_carried(spark, root, before, "averages").unionByName(averaged), nb.GROUP), f"{here}/averages")
+    untouched = _carried(spark, root, before, "averages").join(averaged.select(nb.GROUP).distinct(), nb.GROUP, "left_anti")
+    written(untouched.unionByName(_newest(averaged, nb.GROUP)), f"{here}/averages")
     written(_newest(deviating, ["sensor_id"]).filter(~closed), f"{here}/open")
 
 
@@ -98,18 +113,19 @@ def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
     return last.select("last.*")
 
 
-def follow(readings: DataFrame, root: str, partitions: int, averaged_input: bool = False) -> DataStreamWriter:
+def follow(readings: DataFrame, root: str, partitions: int, averaged_input: bool = False, idle_batches: int | None = None) -> DataStreamWriter:
     """A streaming query over decoded ``readings``; start it again on the same ``root`` to go on where it stopped.
 
     ``partitions`` is the number of broker partitions of the topic: nothing is
-    released before each has sent a reading.  Every partition must be read in seq
+    released before each has sent a reading, or has been silent for ``idle_batches``
+    micro-batches (None: wait for good).  Every partition must be read in seq
     order.  With ``averaged_input`` the readings carry their averages already.
     A version of the carried tables is removed two batches later by the run that wrote it.
     """
     versions: list[int] = []
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, root, batch_id, partitions, averaged_input)
+        process_batch(batch, root, batch_id, partitions, averaged_input, idle_batches)
         versions.append(batch_id)
         if len(versions) > 2:
             remove(batch.sparkSession, f"{root}/carried/{versions.pop(0)}")

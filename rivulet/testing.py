@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -35,7 +36,9 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _plain(v):
-    """Rows, dicts and arrays as plain tuples so Spark and DuckDB values compare alike."""
+    """Rows, dicts and arrays as plain tuples, and dates as times, so Spark and DuckDB values compare alike."""
+    if type(v) is dt.date:
+        return pd.Timestamp(v)
     if hasattr(v, "asDict"):
         return tuple(_plain(x) for x in v)
     if isinstance(v, dict):

@@ -48,6 +48,30 @@ def test_lagging_partition_loses_nothing(spark, tmp_path, batches):
     assert not compare_frames(live.alerts(spark, str(tmp_path)).toPandas(), expected)
 
 
+def test_silent_partition_does_not_hold_back_alerts(spark, tmp_path):
+    # Made up: partition 1 falls silent after the first batch, and wakes with readings of the time it missed.
+    rows = [r for r in _lagging_topic() if r[1] == 0]
+    silent = [(1000 + i, 1, "t", START - dt.timedelta(minutes=5 - i), 9, "level", 1.0 + 40 * (i % 3), None) for i in range(6)]
+    batches = [rows[:15] + silent[:2], rows[15:30], rows[30:45], rows[45:], silent[2:]]
+    alerts = []
+    for b, part in enumerate(batches):
+        live.process_batch(spark.createDataFrame(part, READING), str(tmp_path), b, partitions=2, idle_batches=2)
+        alerts.append(live.alerts(spark, str(tmp_path)).count())
+    assert alerts[1] == 0 < alerts[2] < alerts[3]
+    live.close(spark, str(tmp_path), len(batches) - 1)
+    readings = spark.createDataFrame(rows + silent, READING).drop("average")
+    averaged = live.averaged_readings(spark, str(tmp_path)).toPandas()
+    assert not compare_frames(averaged, nb.neighborhood_ewma(readings).toPandas())
+    assert not compare_frames(live.alerts(spark, str(tmp_path)).toPandas(), nb.neighbourhood_alerts(readings).toPandas())
+
+
+def test_partition_that_never_spoke_is_given_up(spark, tmp_path):
+    rows = [r for r in _lagging_topic() if r[1] == 0]
+    for b in range(3):
+        live.process_batch(spark.createDataFrame(rows[b * 20:(b + 1) * 20], READING), str(tmp_path), b, partitions=2, idle_batches=3)
+        assert (live.averaged_readings(spark, str(tmp_path)).count() > 0) == (b == 2)
+
+
 def _kept(spark, data_dir):
     on_time = archive.late_readings(spark, data_dir).filter(~F.col("late")).select("seq")
     return neighbourhood.rich_readings(spark, data_dir).join(on_time, "seq", "left_semi")
