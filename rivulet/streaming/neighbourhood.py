@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -68,13 +68,19 @@ def _release(spark: SparkSession, root: str, version: int, label: str, released:
     return deviating
 
 
-def _lowest_reached(reached: DataFrame, batch_id: int, partitions: int, idle_batches: int | None) -> dt.datetime | None:
-    """The event time that every partition waited for has reached; None while one of them has sent nothing."""
+def _passed(ts: dt.datetime | None, event_time: Column) -> Column:
+    """Whether the watermark of partitions that have all reached ``ts`` lies at or behind ``event_time``."""
+    return F.lit(False) if ts is None else event_time <= F.lit(ts - dt.timedelta(seconds=ALLOWED_DISORDER_SECONDS))
+
+
+def _lowest_reached(reached: DataFrame, batch_id: int, partitions: int, idle_batches: int | None) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """The event time reached by every partition that is waited for, and by every partition; None while one has sent nothing."""
     waited_for = F.lit(True) if idle_batches is None else F.col("silent") < idle_batches
     # One row per broker partition.
-    seen = reached.agg(F.count(F.lit(1)).alias("partitions"), F.min(F.when(waited_for, F.col("ts"))).alias("ts")).collect()[0]
+    seen = reached.agg(F.count(F.lit(1)).alias("partitions"), F.min(F.when(waited_for, F.col("ts"))).alias("active"), F.min("ts").alias("all")).collect()[0]
+    complete = seen["partitions"] >= partitions
     given_up = idle_batches is not None and batch_id + 1 >= idle_batches
-    return seen["ts"] if seen["partitions"] >= partitions or given_up else None
+    return seen["active"] if complete or given_up else None, seen["all"] if complete else None
 
 
 def process_batch(readings: DataFrame, root: str, batch_id: int, partitions: int, averaged_input: bool = False,
@@ -89,14 +95,10 @@ def process_batch(readings: DataFrame, root: str, batch_id: int, partitions: int
     heard = arrived.select("broker_partition", "ts", F.lit(0).alias("silent"))
     reached = written(reached.withColumn("silent", F.col("silent") + 1).unionByName(heard)
                       .groupBy("broker_partition").agg(F.max("ts").alias("ts"), F.min("silent").alias("silent")), f"{here}/reached")
-    lowest = _lowest_reached(reached, batch_id, partitions, idle_batches)
-    if lowest is None:
-        passed = F.lit(False)
-        closed = F.lit(False)
-    else:
-        bound = F.lit(lowest - dt.timedelta(seconds=ALLOWED_DISORDER_SECONDS))
-        passed = F.col("ts") <= bound
-        closed = F.col("ts") + F.make_dt_interval(secs=F.lit(nb.PAIR_WITHIN_SECONDS)) <= bound
+    active, slowest = _lowest_reached(reached, batch_id, partitions, idle_batches)
+    passed = _passed(active, F.col("ts"))
+    # A silent partition may still bring the second deviation of a pair.
+    closed = _passed(slowest, F.col("ts") + F.make_dt_interval(secs=F.lit(nb.PAIR_WITHIN_SECONDS)))
     pool = _carried(spark, root, before, "waiting").unionByName(arrived.select(READING_COLUMNS))
     written(pool.filter(~passed).dropDuplicates(["seq"]), f"{here}/waiting")
 

@@ -50,7 +50,7 @@ def test_lagging_partition_loses_nothing(spark, tmp_path, batches):
 
 def test_silent_partition_does_not_hold_back_alerts(spark, tmp_path):
     # Made up: partition 1 falls silent after the first batch, and wakes with readings of the time it missed.
-    rows = [r for r in _lagging_topic() if r[1] == 0]
+    rows = [(*r[:6], float(37 * r[0] % 91), None) for r in _lagging_topic() if r[1] == 0]
     silent = [(1000 + i, 1, "t", START - dt.timedelta(minutes=5 - i), 9, "level", 1.0 + 40 * (i % 3), None) for i in range(6)]
     batches = [rows[:15] + silent[:2], rows[15:30], rows[30:45], rows[45:], silent[2:]]
     alerts = []
