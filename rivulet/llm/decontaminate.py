@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from rivulet.llm.common import read_table, staged
 from rivulet.llm.rolling import Rolling
 
 WINDOW = 10  # words that must agree; shorter items must agree as a whole
-BLOCK_BYTES = 16 << 20  # benchmark text searched in one pass and sent to every task
+BLOCK_BYTES = 8 << 20  # benchmark text searched in one pass; some 3 bytes are sent to every worker for each byte of it
 SHARD_BYTES = 4 << 20  # document text per suffix array
 FOUND = "struct<n_words:bigint,hits:array<struct<start:bigint,end:bigint>>,items:array<struct<item:string,words:bigint,at:bigint>>>"
 
@@ -46,15 +46,18 @@ class Words:
 
 @dataclass
 class Benchmark:
-    """A block of benchmark items: the vocabulary, and every suffix cut to the window, in word numbers (from 1)."""
+    """A block of benchmark items in word numbers (from 1), with each different suffix, cut to the window, once.
+
+    ``words`` holds all items, each followed by a 0; item i starts at ``begins[i]``. Suffix s occurs at the places
+    ``place[first[s] : first[s + 1]]`` of ``words``. The search keys are made where they are used, once per worker.
+    """
 
     vocabulary: np.ndarray
-    likely: np.ndarray
-    suffixes: np.ndarray
-    lengths: np.ndarray
+    words: np.ndarray
+    begins: np.ndarray
+    place: np.ndarray
+    first: np.ndarray
     items: list[str | None]
-    item_of: np.ndarray
-    word_of: np.ndarray
     window: int
 
     @classmethod
@@ -62,20 +65,40 @@ class Benchmark:
         reader = Words()
         texts = [reader.read((text or "").encode("utf-8", "replace"))[0] for _, text in items]
         vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *texts]))
-        likely = np.zeros(1 << 22, bool)
-        likely[vocabulary >> np.uint64(42)] = True
-        suffixes, lengths, item_of, word_of = [], [], [], []
-        for i, words in enumerate(texts):
-            if not len(words):
-                continue
-            size = min(window, len(words))
-            rows = np.lib.stride_tricks.sliding_window_view(np.searchsorted(vocabulary, words) + 1, size)
-            suffixes.append(np.pad(rows, ((0, 0), (0, window - size))))
-            lengths += [size] * len(rows)
-            item_of += [i] * len(rows)
-            word_of += range(len(rows))
-        table = np.concatenate([np.empty((0, window), np.int64), *suffixes])
-        return cls(vocabulary, likely, table, np.array(lengths, np.int64), [k for k, _ in items], np.array(item_of, np.int64), np.array(word_of, np.int64), window)
+        numbered = [np.append(np.searchsorted(vocabulary, words) + 1, 0).astype(np.uint32) for words in texts]
+        begins = np.cumsum([0, *[len(words) for words in numbered]])
+        words = np.concatenate([np.empty(0, np.uint32), *numbered])
+        place = [begin + np.arange(max(len(words) - window, min(len(words) - 1, 1))) for begin, words in zip(begins, numbered, strict=False)]
+        place = np.concatenate([np.empty(0, np.int64), *place]).astype(np.uint32)
+        block = cls(vocabulary, words, begins, place, np.empty(0, np.int64), [k for k, _ in items], window)
+        keys = _sortable(block.suffixes(place))
+        order = np.argsort(keys, kind="stable")
+        differs = np.ones(len(keys), bool)
+        differs[1:] = keys[order][1:] != keys[order][:-1]
+        block.place, block.first = place[order], np.append(np.flatnonzero(differs), len(keys))
+        return block
+
+    def suffixes(self, places: np.ndarray) -> np.ndarray:
+        """The words from each place on, as many as the window has, 0 after the end of an item."""
+        rows = np.concatenate([self.words, np.zeros(self.window, np.uint32)])[places[:, None] + np.arange(self.window)]
+        return np.where(np.minimum.accumulate(rows > 0, axis=1), rows, 0)
+
+    @cached_property
+    def keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per different suffix: its length, and bounds of the document suffixes that start with it."""
+        rows = self.suffixes(self.place[self.first[:-1]])
+        return (rows > 0).sum(axis=1), _sortable(rows), _sortable(np.where(rows > 0, rows, 0xFFFFFFFF))
+
+    @cached_property
+    def likely(self) -> np.ndarray:
+        out = np.zeros(1 << 22, bool)
+        out[self.vocabulary >> np.uint64(42)] = True
+        return out
+
+    def items_with(self, suffixes: np.ndarray) -> np.ndarray:
+        """Items in which any of the (different) suffixes occurs."""
+        places = [self.place[self.first[s] : self.first[s + 1]] for s in suffixes]
+        return np.unique(np.searchsorted(self.begins, np.concatenate(places), "right") - 1)
 
     def numbers(self, words: np.ndarray) -> np.ndarray:
         """Vocabulary number of each word, 0 for words that no item has."""
@@ -93,14 +116,16 @@ def _sortable(rows: np.ndarray) -> np.ndarray:
 
 
 def search(benchmark: Benchmark, words: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All (word position, benchmark suffix) where a window of the benchmark occurs inside one document.
+    """All (word position, different benchmark suffix) where a window of the benchmark occurs inside one document.
 
+    A position has at most one full window and one shorter item of each length, so the result grows with the text alone.
     Only suffixes that start with enough words known to the benchmark can match, so only those enter the suffix array.
     """
     none = np.empty(0, np.int64)
-    if not len(words) or not len(benchmark.suffixes):
+    lengths, low, high = benchmark.keys
+    if not len(words) or not len(lengths):
         return none, none
-    window, least = benchmark.window, int(benchmark.lengths.min())
+    window, least = benchmark.window, int(lengths.min())
     known = benchmark.numbers(words)
     stop = np.flatnonzero(np.r_[(known[:-1] == 0) | (document[1:] != document[:-1]), True])
     stop = np.where(known[stop] == 0, stop, stop + 1)  # the first position that no match may cover
@@ -114,15 +139,33 @@ def search(benchmark: Benchmark, words: np.ndarray, document: np.ndarray) -> tup
     keys = _sortable(rows)
     order = np.argsort(keys, kind="stable")  # the suffix array
     array, starts = keys[order], starts[order]
-    past = np.where(reach < benchmark.lengths[:, None], benchmark.suffixes, 0xFFFFFFFF)
-    first = np.searchsorted(array, _sortable(benchmark.suffixes), "left")
-    count = np.searchsorted(array, _sortable(past), "right") - first
-    count = np.maximum(count, 0)
+    first = np.searchsorted(array, low, "left")
+    count = np.searchsorted(array, high, "right") - first
     each = np.repeat(np.arange(len(count)), count)
     at = np.repeat(first, count) + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
     return starts[at], each
 
 
+def _longest(rolling: Rolling, passages: np.ndarray, item: np.ndarray, least: int) -> tuple[int, int]:
+    """(words, first position) of the longest run that both share, found by halving; they share one of ``least`` words."""
+    n = len(passages)
+    rolling.read_codes(np.concatenate([passages, item]))
+
+    def shared(length: int) -> np.ndarray:
+        ours = rolling.of(slice(0, n - length + 1), slice(length, n + 1))
+        theirs = rolling.of(slice(n, n + len(item) - length + 1), slice(n + length, n + len(item) + 1))
+        return np.flatnonzero(np.isin(ours, theirs))
+
+    most = min(n, len(item))
+    while least < most:
+        middle = (least + most + 1) // 2
+        if len(shared(middle)):
+            least = middle
+        else:
+            most = middle - 1
+    return least, int(shared(least)[0])
+
+
 def _matches(benchmark: Benchmark, texts: list[str | None], reader: Words) -> list[dict]:
     """What ``find`` returns, for the texts of one shard."""
     encoded = [(text or "").encode("utf-8", "replace") for text in texts]
@@ -132,18 +175,23 @@ def _matches(benchmark: Benchmark, texts: list[str | None], reader: Words) -> li
     first = np.searchsorted(document, np.arange(len(texts) + 1))
     out = [{"n_words": int(first[i + 1] - first[i]), "hits": [], "items": []} for i in range(len(texts))]
     at, suffix = search(benchmark, words, document)
-    if not len(at):
-        return out
-    hits = pd.DataFrame({"document": document[at], "start": at, "end": at + benchmark.lengths[suffix], "item": benchmark.item_of[suffix], "word": benchmark.word_of[suffix]})
-    for i, group in hits.groupby("document"):
-        # Windows that follow each other in both the document and the item are one longer match.
-        group = group.assign(shift=group["start"] - group["word"]).sort_values(["item", "shift", "start"])
-        same = (group["item"].diff() == 0) & (group["shift"].diff() == 0) & (group["start"].diff() == 1)
-        matches = group.groupby((~same).cumsum()).agg(item=("item", "first"), start=("start", "first"), end=("end", "max"))
-        matches["words"] = matches["end"] - matches["start"]
-        longest = matches.sort_values(["words", "start"], ascending=[False, True]).groupby("item", sort=True).first()
-        out[i]["items"] = [{"item": benchmark.items[k], "words": int(m.words), "at": int(m.start - first[i])} for k, m in longest.iterrows()]
-        out[i]["hits"] = [{"start": int(s - first[i]), "end": int(e - first[i])} for s, e in matches[["start", "end"]].itertuples(index=False)]
+    order = np.argsort(at, kind="stable")
+    at, suffix = at[order], suffix[order]
+    reached = np.maximum.accumulate(at + benchmark.keys[0][suffix]) if len(at) else at
+    edges = np.searchsorted(at, first)
+    rolling = Rolling()
+    for i in np.flatnonzero(edges[1:] > edges[:-1]):
+        mine = slice(edges[i], edges[i + 1])
+        opens = np.flatnonzero(np.r_[True, at[mine][1:] > reached[mine][:-1]])
+        spans = list(zip(at[mine][opens], reached[mine][np.append(opens[1:], len(at[mine])) - 1], strict=True))
+        out[i]["hits"] = [{"start": int(s - first[i]), "end": int(e - first[i])} for s, e in spans]
+        # The hit passages alone, each followed by a code that no word has.
+        passages = np.concatenate([np.append(words[s:e], np.uint64(1)) for s, e in spans])
+        places = np.concatenate([np.arange(s, e + 1) for s, e in spans]) - first[i]
+        for k in benchmark.items_with(np.unique(suffix[mine])):
+            item = benchmark.vocabulary[benchmark.words[benchmark.begins[k] : benchmark.begins[k + 1] - 1] - 1]
+            length, where = _longest(rolling, passages, item, min(benchmark.window, len(item)))
+            out[i]["items"].append({"item": benchmark.items[k], "words": length, "at": int(places[where])})
     return out
 
 

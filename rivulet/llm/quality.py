@@ -82,14 +82,16 @@ def _minimise(slope, size: int, steps: int = 600, rate: float = 0.05) -> np.ndar
 def estimated_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     """Share of good text among the unlabelled, from scores that tell trusted from unlabelled text.
 
-    Above any threshold the unlabelled hold at least their share of good text, so the lowest ratio of the two tails
-    bounds the share; thresholds that leave few trusted rows are too noisy to count.
+    Above any threshold the unlabelled hold at least their share of good text, so the ratio of the two tails is the share
+    or more. The threshold is that with the lowest ratio after allowing for noise; the noise only helps to choose it and is
+    not part of the estimate, which would otherwise call everything good where labels are few.
     """
     cuts = np.quantile(trusted, np.linspace(0, 0.7, 71))
     good = np.array([(trusted >= c).mean() for c in cuts])
     some = np.array([(unlabelled >= c).mean() for c in cuts])
     noise = np.sqrt(some * (1 - some) / len(unlabelled)) + np.sqrt(good * (1 - good) / len(trusted))
-    return float(np.clip(((some + noise) / good).min(), 0.02, 0.98))
+    best = np.argmin((some + noise) / good)
+    return float(np.clip(some[best] / good[best], 0.02, 0.98))
 
 
 def fit(trusted: np.ndarray, unlabelled: np.ndarray, penalty: float = 1e-2) -> QualityModel:

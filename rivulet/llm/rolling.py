@@ -21,10 +21,14 @@ class Rolling:
         self.up = self.down = self.total = np.empty(0, np.uint64)
 
     def read(self, data: np.ndarray) -> None:
-        if len(data) >= len(self.up):
-            self.up, self.down = _powers(_BASE, len(data) + 1), _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
-        self.total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODES[data] * self.up[: len(data)], out=self.total[1:])
+        self.read_codes(_CODES[data])
+
+    def read_codes(self, codes: np.ndarray) -> None:
+        """Take in symbols of any alphabet, each given as a random 64-bit number of its own."""
+        if len(codes) >= len(self.up):
+            self.up, self.down = _powers(_BASE, len(codes) + 1), _powers(pow(_BASE, -1, 1 << 64), len(codes) + 1)
+        self.total = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * self.up[: len(codes)], out=self.total[1:])
 
     def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         mixed = (self.total[ends] - self.total[starts]) * self.down[: len(self.total)][starts]

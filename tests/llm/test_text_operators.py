@@ -152,6 +152,49 @@ def test_a_rare_language_is_learned(spark):
     assert model.predict(["sor lim tok", "üir ñau", "zzu vuv wyx"])["lang_pred"].tolist() == ["aa", "bb", "cc"]
 
 
+def _matches_by_comparison(items, text, window):
+    """(words, hit positions, items with their longest match), by comparing every pair of positions."""
+    words, hit, found = (text or "").split(), set(), []
+    for name, item in items:
+        other = (item or "").split()
+        best = (0, 0)
+        for i in range(len(words)):
+            for j in range(len(other)):
+                n = 0
+                while i + n < len(words) and j + n < len(other) and words[i + n] == other[j + n]:
+                    n += 1
+                if n >= min(window, len(other)):
+                    hit |= set(range(i, i + n))
+                    best = max(best, (n, i), key=lambda b: (b[0], -b[1]))
+        if best[0]:
+            found.append((name, *best))
+    return len(words), hit, found
+
+
+def test_benchmark_matches_equal_plain_comparison():
+    for seed in range(60):
+        pick = random.Random(seed)
+        texts = [None, *(" ".join(pick.choices("abcdef"[: 2 + seed % 5], k=pick.randrange(30))) for _ in range(7))]
+        items = [(str(i), t) for i, t in enumerate(texts[:4])]
+        block = decontaminate.Benchmark.of(items, 4)
+        for text, got in zip(texts[3:], decontaminate._matches(block, texts[3:], decontaminate.Words()), strict=True):
+            hit = {p for h in got["hits"] for p in range(h["start"], h["end"])}
+            assert (got["n_words"], hit, [(i["item"], i["words"], i["at"]) for i in got["items"]]) == _matches_by_comparison(items, text, 4)
+
+
+def test_repetitive_text_against_repetitive_item():
+    block = decontaminate.Benchmark.of([("a", "x " * 2000), ("b", "x " * 9 + "y")], 10)
+    found = decontaminate._matches(block, ["x " * 100_000], decontaminate.Words())[0]
+    assert found == {"n_words": 100_000, "hits": [{"start": 0, "end": 100_000}], "items": [{"item": "a", "words": 2000, "at": 0}]}
+
+
+def test_share_of_good_text_with_few_labels():
+    pick = np.random.default_rng(1)
+    for trusted in (60, 300, 3000):
+        shares = [quality.estimated_prior(pick.normal(2, 1, trusted), np.r_[pick.normal(2, 1, 850), pick.normal(-3, 1, 150)]) for _ in range(20)]
+        assert abs(np.mean(shares) - 0.85) < 0.1
+
+
 def test_quality_held_out():
     texts = [prose(i, 60 + i % 50) for i in range(1200)]
     bad = [" | ".join(prose(i, 40).upper().split()) + "!!" for i in range(300)]
