@@ -20,6 +20,7 @@ from rivulet.llm.common import held_out, read_table, staged
 
 TRUSTED_ROWS, UNLABELLED_ROWS = 8192, 16384  # about so many rows fit the weights
 BINS = 12
+PARTS = 4  # the rows in so many parts estimate the share of good text
 THRESHOLD = 0.7
 MEASURES = (
     "upper", "digits", "symbols", "exclamations", "bars", "blanks", "beyond_ascii", "words", "word_length", "distinct", "repeated", "commonest",
@@ -104,14 +105,18 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, penalty: float = 1e-2) -> Q
     def chance(x: np.ndarray, w: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(x @ w)))
 
-    # Half of the rows learn to tell trusted from unlabelled text, the other half measure the share with it.
-    half_good, half_some = good[::2], some[::2]
+    # Every part of the rows is scored by weights that the other parts taught to tell trusted from unlabelled text.
+    good_scores, some_scores = np.empty(len(good)), np.empty(len(some))
+    for part in range(PARTS):
+        out_good, out_some = np.arange(len(good)) % PARTS == part, np.arange(len(some)) % PARTS == part
+        taught_good, taught_some = good[~out_good], some[~out_some]
 
-    def apart(w: np.ndarray) -> np.ndarray:
-        return half_good.T @ (chance(half_good, w) - 1) / len(half_good) + half_some.T @ chance(half_some, w) / len(half_some) + penalty * w
+        def apart(w: np.ndarray, good: np.ndarray = taught_good, some: np.ndarray = taught_some) -> np.ndarray:
+            return good.T @ (chance(good, w) - 1) / max(len(good), 1) + some.T @ chance(some, w) / max(len(some), 1) + penalty * w
 
-    w = _minimise(apart, good.shape[1], 300)
-    prior = estimated_prior((good[1::2] if len(good) > 1 else good) @ w, (some[1::2] if len(some) > 1 else some) @ w)
+        w = _minimise(apart, good.shape[1], 300)
+        good_scores[out_good], some_scores[out_some] = good[out_good] @ w, some[out_some] @ w
+    prior = estimated_prior(good_scores, some_scores)
 
     def risk(w: np.ndarray) -> np.ndarray:
         # Logistic loss. What the unlabelled cost as bad text, less what good text among them would cost, can't be negative.
