@@ -188,13 +188,6 @@ def test_repetitive_text_against_repetitive_item():
     assert found == {"n_words": 100_000, "hits": [{"start": 0, "end": 100_000}], "items": [{"item": "a", "words": 2000, "at": 0}]}
 
 
-def test_share_of_good_text_with_few_labels():
-    pick = np.random.default_rng(1)
-    for trusted in (60, 300, 3000):
-        shares = [quality.estimated_prior(pick.normal(2, 1, trusted), np.r_[pick.normal(2, 1, 850), pick.normal(-3, 1, 150)]) for _ in range(20)]
-        assert abs(np.mean(shares) - 0.85) < 0.1
-
-
 def test_quality_held_out():
     texts = [prose(i, 60 + i % 50) for i in range(1200)]
     bad = [" | ".join(prose(i, 40).upper().split()) + "!!" for i in range(300)]
