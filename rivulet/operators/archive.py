@@ -62,9 +62,12 @@ def insert_if_absent(batch: DataFrame, stored: DataFrame, key: list[str], column
 
 
 def upsert(batch: DataFrame, stored: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
-    """The table after a last-writer-wins write: touched keys take the batch's latest row."""
+    """The table after a last-writer-wins write: touched keys take the batch's latest row.
+
+    A batch decoded from JSON is estimated far too small, so its keys are merged and never broadcast.
+    """
     latest = last_per_key(batch.select("seq", *columns), key).select(*columns)
-    untouched = stored.select(*columns).join(latest.select(*key), on=key, how="left_anti")
+    untouched = stored.select(*columns).join(latest.select(*key).hint("merge"), on=key, how="left_anti")
     return untouched.unionByName(latest)
 
 

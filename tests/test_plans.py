@@ -1,5 +1,7 @@
 """Physical plans have the shape the design relies on."""
 
+import pytest
+
 from rivulet.plans import archive, enrichment, monitoring
 
 
@@ -21,3 +23,8 @@ def test_top_n_is_limited_before_the_shuffle(spark, small_dir):
 def test_metric_filters_reach_the_scan(spark, small_dir):
     plan = _plan(monitoring.latency_by_operator(spark, small_dir))
     assert "(metric#" in plan and "= operator_latency_ms)" in plan.split("FileScan")[1]
+
+
+@pytest.mark.parametrize("query", [archive.upsert_measurements])
+def test_keys_of_written_readings_are_not_broadcast(spark, small_dir, query):
+    assert "Broadcast" not in _plan(query(spark, small_dir))
