@@ -25,6 +25,6 @@ def test_metric_filters_reach_the_scan(spark, small_dir):
     assert "(metric#" in plan and "= operator_latency_ms)" in plan.split("FileScan")[1]
 
 
-@pytest.mark.parametrize("query", [archive.upsert_measurements])
+@pytest.mark.parametrize("query", [archive.upsert_measurements, archive.passthrough_job])
 def test_keys_of_written_readings_are_not_broadcast(spark, small_dir, query):
     assert "Broadcast" not in _plan(query(spark, small_dir))
