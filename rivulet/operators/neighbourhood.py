@@ -77,25 +77,24 @@ def _chunk_summaries(rows: DataFrame, alpha: float) -> DataFrame:
 
 
 def _chain_chunk_starts(alpha: float):
-    """For one (cell, type): the average each chunk starts from (NULL: seed with its first value)."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("chunk")
-        starts = []
-        end = None
-        for rows, seeded_end, zero_end in zip(pdf["rows"].tolist(), pdf["seeded_end"].tolist(), pdf["zero_end"].tolist()):
-            if end is None:
-                starts.append(None)
-                end = seeded_end
-            else:
-                starts.append(end)
-                end = end * (1.0 - alpha) ** rows + zero_end
-        return pd.DataFrame({
-            "grid_cell": pdf["grid_cell"].to_numpy(),
-            "type": pdf["type"].to_numpy(),
-            "chunk": pdf["chunk"].to_numpy(),
-            "chunk_start": pd.array(starts, dtype="Float64"),
-        })
+    """The average each chunk starts from (NULL: seed with its first value), over rows sorted by (cell, type, chunk)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = end = None
+        for pdf in batches:
+            starts = []
+            for cell, typ, rows, seeded_end, zero_end in zip(pdf["grid_cell"].tolist(), pdf["type"].tolist(), pdf["rows"].tolist(),
+                                                             pdf["seeded_end"].tolist(), pdf["zero_end"].tolist()):
+                if (cell, typ) != current:
+                    current = (cell, typ)
+                    starts.append(None)
+                    end = seeded_end
+                else:
+                    starts.append(end)
+                    end = end * (1.0 - alpha) ** rows + zero_end
+            out = pdf[["grid_cell", "type", "chunk"]].copy()
+            out["chunk_start"] = pd.array(starts, dtype="Float64")
+            yield out
 
     return run
 
@@ -153,8 +152,10 @@ def neighborhood_ewma(readings: DataFrame, alpha: float = ALPHA, chunk_seconds:
         summaries = summaries.unionByName(carried.select(
             *GROUP, F.lit(BEFORE_ALL_CHUNKS).alias("chunk"), F.lit(1).cast("long").alias("rows"),
             F.col("average").alias("seeded_end"), F.lit(0.0).alias("zero_end")))
-    starts = summaries.groupBy(*GROUP).applyInPandas(_chain_chunk_starts(alpha), _START_SCHEMA)
-    with_starts = spread.join(starts, on=["grid_cell", "type", "chunk"], how="left")
+    in_order = summaries.repartition(*GROUP).sortWithinPartitions(*GROUP, "chunk")
+    starts = in_order.mapInPandas(_chain_chunk_starts(alpha), _START_SCHEMA)
+    # Starts grow with cells and hours: each task looks up those of its own chunks, and none pass through the driver.
+    with_starts = spread.join(starts.hint("shuffle_hash"), on=["grid_cell", "type", "chunk"], how="left")
     return with_starts.sortWithinPartitions(*order).mapInPandas(_fold_chunks(alpha), _AVERAGED_SCHEMA)
 
 

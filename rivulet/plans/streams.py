@@ -25,6 +25,7 @@ from rivulet.streaming import copies
 from rivulet.streaming import enrichment as se
 from rivulet.streaming import neighbourhood as sn
 from rivulet.streaming.replay import arrival_slices
+from rivulet.streaming.tables import written
 
 REPLAY_SLICES = 4
 
@@ -80,13 +81,19 @@ def stream_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     return sn.averaged_readings(spark, _followed(spark, data_dir, "ewma-stream", increments=2))
 
 
+def averaged_arrivals(rich: DataFrame) -> DataFrame:
+    """Readings with their moving averages, broker partition and arrival time."""
+    # As many arrivals as readings: merged, as a broadcast would grow with the topic.
+    arrivals = rich.select("seq", "broker_partition", "arrival_ts").dropDuplicates(["seq"]).hint("merge")
+    return nb.neighborhood_ewma(rich).join(arrivals, on="seq")
+
+
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pattern stage as a stream over averaged readings (averages over all rows), late rows dropped first."""
     root = session.scratch_path(spark, "alert-stream")
-    rich = codecs.good(codecs.decode_readings(read_table(spark, data_dir, "rich_messages"),
-                                              keep=("broker_partition", "arrival_ts"))).drop("payload")
-    arrivals = rich.select("seq", "broker_partition", "arrival_ts").dropDuplicates(["seq"])
-    nb.neighborhood_ewma(rich).join(arrivals, on="seq").write.parquet(f"{root}/readings")
+    decoded = codecs.decode_readings(read_table(spark, data_dir, "rich_messages"), keep=("broker_partition", "arrival_ts"))
+    rich = written(codecs.good(decoded).drop("payload"), f"{root}/decoded")
+    averaged_arrivals(rich).write.parquet(f"{root}/readings")
     readings = spark.read.parquet(f"{root}/readings")
     follow_to_end(spark, arrival_slices(readings, 2), root, _partitions(readings),
                   decode=lambda stream: stream.drop("arrival_ts"), averaged_input=True)

@@ -105,3 +105,10 @@ def test_stream_alerts_equal_batch_over_on_time_averages(spark, small_dir):
     averaged = nb.neighborhood_ewma(neighbourhood.rich_readings(spark, small_dir)).join(on_time, "seq", "left_semi")
     expected = nb.rising_alerts(nb.deviation_pairs(nb.deviating_readings(averaged))).toPandas()
     assert not compare_frames(streams.stream_alerts(spark, small_dir).toPandas(), expected)
+
+
+def test_arrivals_of_averaged_readings_are_not_broadcast(spark):
+    readings = spark.createDataFrame(_lagging_topic(), READING).drop("average").withColumn("arrival_ts", F.col("ts"))
+    joined = streams.averaged_arrivals(readings)
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == readings.count()
