@@ -41,7 +41,8 @@ def follow_to_end(spark: SparkSession, increments: list[DataFrame], root: str, p
     """Let a topic grow by ``increments``; after each the job starts from its checkpoint, takes in what is new and stops."""
     last = -1
     for part in increments:
-        part.write.mode("append").parquet(f"{root}/source")
+        # Records that arrive together lie in few files of a log; spread, every task of the job gets its share.
+        part.repartition("seq").write.mode("append").parquet(f"{root}/source")
         topic = spark.readStream.schema(part.schema).parquet(f"{root}/source")
         query = sn.follow(decode(topic), root, partitions, averaged_input).trigger(availableNow=True).start()
         query.awaitTermination()

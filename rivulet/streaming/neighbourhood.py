@@ -88,6 +88,8 @@ def process_batch(readings: DataFrame, root: str, batch_id: int, partitions: int
     """Take in one micro-batch of decoded readings and write the averages and alerts that are now certain."""
     spark = readings.sparkSession
     before, here = batch_id - 1, f"{root}/carried/{batch_id}"
+    # The lateness check reads the micro-batch twice; its records are decoded once.
+    readings = written(readings.select("broker_partition", *READING_COLUMNS), f"{here}/decoded")
     reached = _carried(spark, root, before, "reached")
     checked = late_readings(readings, drop_copies=True, reached=reached,
                             keep=("grid_cell", "type", "raw_value", "average"))

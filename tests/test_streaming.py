@@ -112,3 +112,17 @@ def test_arrivals_of_averaged_readings_are_not_broadcast(spark):
     joined = streams.averaged_arrivals(readings)
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == readings.count()
+
+
+def test_micro_batch_is_decoded_once(spark, tmp_path):
+    rows = _lagging_topic()
+    decoded = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        decoded.add(1)
+        return value
+
+    readings = spark.createDataFrame(rows, READING).withColumn("raw_value", counted("raw_value"))
+    live.process_batch(readings, str(tmp_path), 0, partitions=2)
+    assert decoded.value == len(rows)
