@@ -129,6 +129,29 @@ def test_repeated_passages(spark, full_bucket):
         assert repeats.without_spans(text, spans.get(i), length) == (left, len(covered), runs)
 
 
+def test_a_very_common_value_is_shared_out(spark):
+    """Half of the rows have one value; the join that keeps repeated values must not put them all in one task."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = spark.range(0, 40000, 1, 8).select("id", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 30000).alias("gram"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = repeats._shared(rows, "gram").select((F.col("gram") == -1).alias("common"), F.spark_partition_id().alias("task"))
+        counts = found.groupBy("common", "task").count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    common = [r["count"] for r in counts if r.common]
+    assert sum(common) == 20000 and sum(r["count"] for r in counts) == 30000
+    assert len(common) > 1
+
+
 def test_repeats_of_an_empty_table(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
